@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oreline.operators import forecast as fc
 from oreline.operators import production as prod
-from oreline.operators import reports
+from oreline.operators import quality, reports
 from oreline.schemas import DEFAULT_AS_OF
+from oreline.session import run_folder
+from oreline.sources.store import stage, write_parquet
 from oreline.sources.tables import Tables
 
 
@@ -133,3 +135,82 @@ def publish_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
 def forecast_backtest(spark: SparkSession, source_dir: str, from_date="2025-10-01",
                       to_date="2025-11-15") -> DataFrame:
     return fc.forecast_backtest(Tables(spark, source_dir).production_daily, from_date, to_date)
+
+
+# ---- loading and data quality ---------------------------------------------------
+
+def _stored_tables(t: Tables) -> dict[str, DataFrame]:
+    names = ["mine_site", "equipment", "crew", "public_holidays", "extraction_event", "lab_sample",
+             "anomaly_log", "production_daily", "forecast_7day"]
+    return {n: t.read(n) for n in names}
+
+
+def conform_extraction_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.conform_extraction_requests(Tables(spark, source_dir).extraction_request)
+
+
+def validate_extraction_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return quality.validate_extraction_requests(t.extraction_request, t.mine_site, t.equipment, t.crew)
+
+
+def validate_extraction_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_extraction_events(Tables(spark, source_dir).extraction_event)
+
+
+def validate_lab_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_lab_samples(Tables(spark, source_dir).lab_sample)
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_stored_tables(Tables(spark, source_dir)))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_stored_tables(Tables(spark, source_dir)))
+
+
+def blocked_event_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return quality.blocked_event_deletes(t.event_change, t.lab_sample)
+
+
+def dedupe_extraction_events(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    out = quality.dedupe_extraction_events(Tables(spark, source_dir).extraction_event)
+    return stage(out, "extraction_event_unique") if write else out
+
+
+def dedupe_lab_samples(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    out = quality.dedupe_lab_samples(Tables(spark, source_dir).lab_sample)
+    return stage(out, "lab_sample_unique") if write else out
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return quality.data_quality_report(t.extraction_request, _stored_tables(t))
+
+
+def load_master_data(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    """Rule breaks of the master tables; with ``write``, also stores the conformed
+    tables and the violating rows under a new run folder."""
+    t = Tables(spark, source_dir)
+    violations = quality.master_data_violations(t.mine_site, t.equipment, t.crew, t.public_holidays)
+    if not write:
+        return violations
+    folder = run_folder(spark, "master_data")
+    for name in ["mine_site", "equipment", "crew", "public_holidays"]:
+        write_parquet(quality.conformed_master(t.read(name), name), f"{folder}/{name}")
+    return spark.read.parquet(write_parquet(violations, f"{folder}/quarantine")).select(*violations.columns)
+
+
+def load_extraction_history(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    """Clean stored events once each, written partitioned by event date; breaking
+    rows go to a quarantine folder with their rules."""
+    t = Tables(spark, source_dir)
+    ok, bad = quality.load_extraction_history(t.extraction_event, t.mine_site, t.equipment, t.crew)
+    if not write:
+        return ok
+    folder = run_folder(spark, "extraction_history")
+    write_parquet(bad, f"{folder}/quarantine")
+    write_parquet(ok, f"{folder}/extraction_event", partition_by=["event_date"])
+    return spark.read.parquet(f"{folder}/extraction_event").select(*ok.columns)
