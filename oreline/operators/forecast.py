@@ -126,3 +126,15 @@ def forecast_backtest(daily: DataFrame, from_date="2025-10-01", to_date="2025-11
                           F.col("total_tonnes").cast(DAILY_TONNES).alias("actual"))
     return (rows.join(actual, ["site_id", "forecast_date"], "left")
             .select("issue_date", "site_id", "forecast_date", "predicted_tonnes", "actual"))
+
+
+def nightly_cycle(events: DataFrame, samples: DataFrame, daily: DataFrame, stored_forecast: DataFrame,
+                  as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """(summary, forecasts) after one night: yesterday's summary rebuilt (sites
+    without events cleared), then every site with history forecast and published."""
+    from oreline.operators.production import daily_production, replace_daily_slice
+
+    yesterday = today_of(as_of) - dt.timedelta(days=1)
+    summary = replace_daily_slice(daily, daily_production(events, samples, as_of, yesterday),
+                                  yesterday, yesterday)
+    return summary, publish_forecast(stored_forecast, forecast_7day(summary, as_of), summary, as_of)

@@ -153,3 +153,23 @@ def reconcile_production_daily(stored: DataFrame, events: DataFrame, samples: Da
                     F.col("stored_total").cast(T.DecimalType(14, 3)),
                     F.col("fresh_total").cast(T.DecimalType(14, 3)),
                     F.col("stored_grade").cast(GRADE), F.col("fresh_grade").cast(GRADE)))
+
+
+def judge_lab_samples(samples: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per distinct sample with status, first failing reason, and the
+    event's day and site for accepted samples."""
+    s = unique_samples(samples)
+    ev = unique_events(events.select("event_id", "site_id", "event_time")) \
+        .select("event_id", F.col("site_id").alias("ev_site"), F.to_date("event_time").alias("ev_date"),
+                F.lit(True).alias("known"))
+    s = s.join(ev, "event_id", "left")
+    grade = F.col("assay_grade")
+    reason = (F.when(F.col("known").isNull(), F.lit("UNKNOWN_EVENT"))
+              .when(F.coalesce((grade < 0) | (grade > 100), F.lit(False)), F.lit("GRADE_RANGE"))
+              .when(F.coalesce(F.octet_length("lab_technician") > 100, F.lit(False)), F.lit("TOO_LONG")))
+    ok = reason.isNull()
+    return s.select("sample_id", "event_id", "assay_grade", "moisture_pct", "received_time", "lab_technician",
+                    F.when(ok, F.lit("ACCEPTED")).otherwise(F.lit("REJECTED")).alias("status"),
+                    reason.alias("reason"),
+                    F.when(ok, F.col("ev_date")).alias("event_date"),
+                    F.when(ok, F.col("ev_site")).alias("site_id"))

@@ -7,14 +7,19 @@ lazy DataFrame (write-path jobs return their written output read back).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oreline.functions.columns import today_of
+from oreline.operators import anomalies, control, ids, ingest, quality, reports
 from oreline.operators import forecast as fc
 from oreline.operators import production as prod
-from oreline.operators import quality, reports
-from oreline.schemas import DEFAULT_AS_OF
+from oreline.operators.ids import next_id
+from oreline.schemas import DEFAULT_AS_OF, EVENT_COLUMNS, FIRST_IDS, SAMPLE_COLUMNS
 from oreline.session import run_folder
-from oreline.sources.store import stage, write_parquet
+from oreline.sources.store import stage, write_and_read, write_parquet
 from oreline.sources.tables import Tables
 
 
@@ -214,3 +219,157 @@ def load_extraction_history(spark: SparkSession, source_dir: str, write: bool =
     write_parquet(bad, f"{folder}/quarantine")
     write_parquet(ok, f"{folder}/extraction_event", partition_by=["event_date"])
     return spark.read.parquet(f"{folder}/extraction_event").select(*ok.columns)
+
+
+# ---- anomalies ------------------------------------------------------------------
+
+def volume_anomalies(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                     write: bool = True) -> DataFrame:
+    """Flag stored events against the current seven-day mean; with ``write`` the
+    flags are appended as anomaly log rows with new log ids."""
+    t = Tables(spark, source_dir)
+    flagged = anomalies.volume_anomalies(t.extraction_event, as_of)
+    if not write:
+        return flagged
+    staged = stage(flagged, "volume_anomalies")
+    first = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
+    write_parquet(anomalies.with_log_ids(staged, first), run_folder(spark, "anomaly_log_append"))
+    return staged
+
+
+def volume_anomalies_on_arrival(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return anomalies.volume_anomalies_on_arrival(Tables(spark, source_dir).extraction_event, as_of)
+
+
+def volume_anomalies_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return anomalies.volume_anomalies_replay(Tables(spark, source_dir).extraction_event)
+
+
+# ---- ids, ingest and alerts ------------------------------------------------------
+
+def assign_event_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return ids.assign_event_ids(t.extraction_request, t.extraction_event)
+
+
+def _record(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, source_dir)
+    return ingest.record_extractions(t.extraction_request, t.extraction_event, t.mine_site, t.equipment,
+                                     t.crew, t.public_holidays)
+
+
+def record_extractions(spark: SparkSession, source_dir: str, username: str = "svc_ingest",
+                       write: bool = True) -> DataFrame:
+    """Judge and store extraction calls. With ``write``, the new events (by
+    event date), the rejects, one audit entry per call that reached the
+    calendar and the anomaly rows of flagged events go to a new run folder."""
+    out = _record(spark, source_dir)
+    if not write:
+        return out["result"]
+    folder = run_folder(spark, "record_extractions")
+    new_events = stage(out["events"], "record_extractions_events")
+    write_parquet(ingest.event_rows(new_events), f"{folder}/extraction_event", partition_by=["event_date"])
+    write_parquet(out["rejects"], f"{folder}/rejected_requests")
+    write_parquet(ingest.request_audit(out["judged"], username), f"{folder}/audit_log")
+    first_log = next_id(spark, Tables(spark, source_dir).anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
+    write_parquet(anomalies.with_log_ids(ingest.call_anomalies(new_events), first_log), f"{folder}/anomaly_log")
+    return write_and_read(out["result"], f"{folder}/result")
+
+
+def request_audit(spark: SparkSession, source_dir: str, username: str = "svc_ingest") -> DataFrame:
+    t = Tables(spark, source_dir)
+    judged = ingest.judge_requests(t.extraction_request, t.mine_site, t.equipment, t.crew, t.public_holidays)
+    return ingest.request_audit(judged, username)
+
+
+def site_alerts(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    """Manual alerts as anomaly log rows; with ``write`` the rows and the
+    rejected requests are stored under a new run folder."""
+    t = Tables(spark, source_dir)
+    first = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
+    rows, rejected = ingest.site_alerts(t.alert_request, first)
+    if not write:
+        return rows
+    folder = run_folder(spark, "site_alerts")
+    write_parquet(rejected, f"{folder}/rejected_alerts")
+    return write_and_read(rows, f"{folder}/anomaly_log")
+
+
+def load_lab_samples(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    """Judge lab samples; with ``write`` store accepted and rejected samples and
+    the summary with refreshed grades of the touched site-days."""
+    t = Tables(spark, source_dir)
+    judged = prod.judge_lab_samples(t.lab_sample, t.extraction_event)
+    result = judged.select("sample_id", "status", "reason", "event_date", "site_id")
+    if not write:
+        return result
+    folder = run_folder(spark, "load_lab_samples")
+    staged = write_and_read(judged, f"{folder}/judged")
+    accepted = staged.where(F.col("status") == "ACCEPTED").select(*SAMPLE_COLUMNS)
+    write_parquet(accepted, f"{folder}/lab_sample")
+    write_parquet(staged.where(F.col("status") == "REJECTED"), f"{folder}/rejected_samples")
+    write_parquet(prod.refresh_grades(t.production_daily, accepted, t.extraction_event),
+                  f"{folder}/production_daily")
+    return staged.select(*result.columns)
+
+
+# ---- change control -----------------------------------------------------------
+
+def _resolve(spark: SparkSession, source_dir: str):
+    t = Tables(spark, source_dir)
+    st, rows = control.resolve_statements(t.event_change, t.extraction_event, t.lab_sample, t.mine_site,
+                                          t.equipment, t.crew, t.public_holidays)
+    return t, st, rows
+
+
+def calendar_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return control.calendar_gate(t.event_change, t.public_holidays)
+
+
+def apply_event_changes(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    """Apply change statements; with ``write`` the new event table (by event
+    date), the audit entries and the refused statements are stored."""
+    t, st, rows = _resolve(spark, source_dir)
+    result = control.applied_events(t.extraction_event, rows)
+    if not write:
+        return result
+    folder = run_folder(spark, "apply_event_changes")
+    write_parquet(control.statement_audit(st), f"{folder}/audit_log")
+    write_parquet(control.refused_statements(st), f"{folder}/refused_statements")
+    write_parquet(result.withColumn("event_date", F.to_date("event_time")), f"{folder}/extraction_event",
+                  partition_by=["event_date"])
+    return spark.read.parquet(f"{folder}/extraction_event").select(*EVENT_COLUMNS)
+
+
+def statement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, st, _ = _resolve(spark, source_dir)
+    return control.statement_audit(st)
+
+
+def refused_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, st, _ = _resolve(spark, source_dir)
+    return control.refused_statements(st)
+
+
+def recent_audit(spark: SparkSession, source_dir: str, limit: int = 50) -> DataFrame:
+    _, st, _ = _resolve(spark, source_dir)
+    return control.recent_audit(control.statement_audit(st), limit)
+
+
+# ---- nightly run ----------------------------------------------------------------
+
+def nightly_cycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True) -> DataFrame:
+    """Rebuild yesterday's summary, then forecast and publish; with ``write`` both
+    resulting tables are stored (the summary is staged before forecasting)."""
+    t = Tables(spark, source_dir)
+    if not write:
+        return fc.nightly_cycle(t.extraction_event, t.lab_sample, t.production_daily, t.forecast_7day, as_of)[1]
+    folder = run_folder(spark, "nightly_cycle")
+    yesterday = today_of(as_of) - dt.timedelta(days=1)
+    summary = prod.replace_daily_slice(
+        t.production_daily, prod.daily_production(t.extraction_event, t.lab_sample, as_of, yesterday),
+        yesterday, yesterday)
+    summary = write_and_read(summary, f"{folder}/production_daily")
+    published = fc.publish_forecast(t.forecast_7day, fc.forecast_7day(summary, as_of), summary, as_of)
+    return write_and_read(published, f"{folder}/forecast_7day")

@@ -45,3 +45,9 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None,
     write_parquet(df, path, partition_by)
     back = spark.read.parquet(path)
     return back.select(*df.columns)
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and return the written table, columns in order."""
+    write_parquet(df, path, partition_by)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
