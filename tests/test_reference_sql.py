@@ -1,0 +1,17 @@
+"""Every job that has a reference statement returns the same rows as DuckDB."""
+
+import inspect
+
+import pytest
+
+from oreline.plans import queries, reference_sql, reference_sql_names
+from tests.compare import assert_same, duck, rows_of
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql(spark, data_dir, name):
+    folder = data_dir / "sf0.01"
+    job = getattr(queries, name)
+    kwargs = {"write": False} if "write" in inspect.signature(job).parameters else {}
+    df = job(spark, str(folder), **kwargs)
+    assert_same(rows_of(df), duck(folder, reference_sql(name)))
