@@ -39,12 +39,16 @@ REASONS = ["GATE_CLOSED", "REPEATED_ID", "DUPLICATE_KEY", "NOT_NULL", "UNKNOWN_R
 
 
 def statements(changes: DataFrame, holidays: DataFrame) -> DataFrame:
-    """One row per statement: submission, user, op, distinct rows and gate verdict."""
+    """One row per statement: submission, user, op, distinct rows and gate verdict.
+
+    A statement's rows share submission time, user and op; should a feed
+    disagree, the earliest non-NULL value stands for the statement.
+    """
     rows = changes.distinct()
     per = (rows.groupBy("statement_id")
-           .agg(F.first("submitted_at", ignorenulls=True).alias("submitted_at"),
-                F.first("username", ignorenulls=True).alias("username"),
-                F.first("op", ignorenulls=True).alias("op"),
+           .agg(F.min("submitted_at").alias("submitted_at"),
+                F.min("username").alias("username"),
+                F.min("op").alias("op"),
                 F.count(F.lit(1)).alias("rows")))
     per = with_holiday_flag(per, "submitted_at", holidays)
     return per.withColumn("gate", gate_reason(F.col("submitted_at"), F.col("is_holiday"))).drop("is_holiday")

@@ -8,9 +8,10 @@ from oreline.plans import queries, reference_sql, reference_sql_names
 from tests.compare import assert_same, duck, rows_of
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
+def test_job_matches_reference_sql(spark, data_dir, name, folder_name):
+    folder = data_dir / folder_name
     job = getattr(queries, name)
     kwargs = {"write": False} if "write" in inspect.signature(job).parameters else {}
     df = job(spark, str(folder), **kwargs)
