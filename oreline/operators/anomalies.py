@@ -125,3 +125,48 @@ def with_log_ids(flagged: DataFrame, first_id: int) -> DataFrame:
     return dense_ids(rows, minute_bucket(F.col("log_time")),
                      [F.col("log_time").asc_nulls_first(), F.col("event_id").asc()], first_id, "log_id") \
         .select("log_id", "event_id", "log_time", "anomaly_type", "details")
+
+
+def arrival_window_totals(ev: DataFrame, days: int = 7) -> DataFrame:
+    """For each row e of ``ev`` (event_id, site_id, day, quantity_tonnes, all
+    non-NULL, ids unique): S and n over rows x of the same site with
+    x.event_id <= e.event_id and x.day >= e.day - days.
+
+    Arrival order and the event's own date are independent, so this is a
+    two-dimensional dominance sum. It is computed exactly over the binary
+    digits of the id: for every pair x < e there is exactly one bit level L at
+    which their ids first differ, x having 0 and e having 1 there. At each
+    level, the "0" half of every id block is aggregated per day and the "1"
+    half asks for a suffix sum over days -- a window over at most a few
+    hundred (site, level, block) rows per key. Work is O(N log(id range)),
+    with no pair expansion and no partition larger than the number of days.
+    """
+    span = ev.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
+    if span["lo"] is None:
+        return ev.withColumn("S", F.lit(None).cast("decimal(22,3)")).withColumn("N", F.lit(0).cast("bigint"))
+    lo, hi = int(span["lo"]), int(span["hi"])
+    levels = max(1, (hi - lo).bit_length())
+    rel = F.col("event_id") - F.lit(lo)
+    x = (ev.withColumn("rel", rel)
+         .withColumn("L", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+         .withColumn("node", F.expr("shiftright(rel, L + 1)"))
+         .withColumn("side", F.expr("shiftright(rel, L) & 1")))
+    contrib = (x.where(F.col("side") == 0).groupBy("site_id", "L", "node", "day")
+               .agg(F.sum("quantity_tonnes").alias("cs"), F.count(F.lit(1)).alias("cn"))
+               .withColumn("kind", F.lit(0)))
+    queries = x.where(F.col("side") == 1).select("event_id", "site_id", "L", "node",
+                                                 F.date_sub("day", days).alias("day"))
+    markers = (queries.select("site_id", "L", "node", "day").distinct()
+               .withColumn("cs", F.lit(None).cast(contrib.schema["cs"].dataType))
+               .withColumn("cn", F.lit(None).cast("bigint")).withColumn("kind", F.lit(1)))
+    upto = (Window.partitionBy("site_id", "L", "node").orderBy(F.col("day").desc(), F.col("kind"))
+            .rowsBetween(Window.unboundedPreceding, 0))
+    suffix = (contrib.unionByName(markers)
+              .withColumn("ss", F.sum("cs").over(upto)).withColumn("sn", F.sum("cn").over(upto))
+              .where(F.col("kind") == 1).select("site_id", "L", "node", "day", "ss", "sn"))
+    earlier = (queries.join(suffix, ["site_id", "L", "node", "day"], "inner")
+               .groupBy("event_id").agg(F.sum("ss").alias("es"), F.sum("sn").alias("en")))
+    return (ev.join(earlier, "event_id", "left")
+            .withColumn("S", F.col("quantity_tonnes") + F.coalesce(F.col("es"), F.lit(0)))
+            .withColumn("N", F.lit(1) + F.coalesce(F.col("en"), F.lit(0)))
+            .drop("es", "en"))

@@ -20,7 +20,8 @@ from oreline.operators.ids import next_id
 from oreline.schemas import DEFAULT_AS_OF, EVENT_COLUMNS, FIRST_IDS, SAMPLE_COLUMNS
 from oreline.session import run_folder
 from oreline.sources.store import stage, write_and_read, write_parquet
-from oreline.sources.tables import Tables
+from oreline.sources.tables import Tables, table_path
+from oreline.streaming import jobs as sj
 
 
 # ---- dashboards -------------------------------------------------------------
@@ -373,3 +374,39 @@ def nightly_cycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, wri
     summary = write_and_read(summary, f"{folder}/production_daily")
     published = fc.publish_forecast(t.forecast_7day, fc.forecast_7day(summary, as_of), summary, as_of)
     return write_and_read(published, f"{folder}/forecast_7day")
+
+
+# ---- continuous forms -------------------------------------------------------------
+
+def stream_anomaly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sj.run_anomaly_summary(spark, table_path(source_dir, "anomaly_log"), run_folder(spark, "stream_anomaly_summary"))
+
+
+def stream_site_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sj.run_site_alerts(spark, table_path(source_dir, "alert_request"), source_dir,
+                              run_folder(spark, "stream_site_alerts"))
+
+
+def stream_extractions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sj.run_extractions(spark, table_path(source_dir, "extraction_request"), source_dir,
+                              run_folder(spark, "stream_extractions"))
+
+
+def stream_grade_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sj.run_grade_refresh(spark, table_path(source_dir, "lab_sample"), source_dir,
+                                run_folder(spark, "stream_grade_refresh"))
+
+
+def stream_daily_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sj.run_daily_production(spark, table_path(source_dir, "extraction_event"),
+                                   table_path(source_dir, "lab_sample"), run_folder(spark, "stream_daily_production"))
+
+
+def stream_event_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sj.run_event_changes(spark, table_path(source_dir, "event_change"), source_dir,
+                                run_folder(spark, "stream_event_changes"))
+
+
+def stream_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sj.run_volume_anomalies(spark, table_path(source_dir, "extraction_event"),
+                                   run_folder(spark, "stream_volume_anomalies"))

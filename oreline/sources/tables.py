@@ -23,11 +23,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The table as a file stream, in file order, with its batch schema."""
-    schema = read_table(spark, source_dir, name).schema
+    return read_stream_path(spark, table_path(source_dir, name), max_files_per_trigger)
+
+
+def read_stream_path(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over a folder of files, or over one file (its
+    folder filtered to that name)."""
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(source_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).load(p.getParent().toString())
     return reader.load(path)
 
 
