@@ -138,3 +138,112 @@ def nightly_cycle(events: DataFrame, samples: DataFrame, daily: DataFrame, store
     summary = replace_daily_slice(daily, daily_production(events, samples, as_of, yesterday),
                                   yesterday, yesterday)
     return summary, publish_forecast(stored_forecast, forecast_7day(summary, as_of), summary, as_of)
+
+
+def nightly_cycle_replay(events: DataFrame, samples: DataFrame, daily: DataFrame, stored_forecast: DataFrame,
+                         from_date="2025-11-01", to_date="2025-11-15", run_hour: int = 6,
+                         history: int = HISTORY, horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """(summary, forecasts) after running the nightly cycle for every night of a range.
+
+    Night d (clock d 06:00) replaces summary day d - 1 by a fresh summary and
+    republishes forecasts after d. Rather than looping over nights, each
+    night's newest-``history`` rows are assembled from three bounded sets per
+    site: the newest stored rows (those dated d or later survive night d),
+    the fresh rows of the range (each eligible for the nights whose window it
+    can reach) and the newest stored rows before the range. The final table
+    follows from the last night with history before each forecast date.
+    """
+    from oreline.operators.production import summarise_days
+
+    lo, hi = parse_day(from_date), parse_day(to_date)
+    first_fresh, last_fresh = lo - dt.timedelta(days=1), hi - dt.timedelta(days=1)
+    fresh = summarise_days(events, samples, dt.datetime.combine(lo, dt.time(run_hour)), first_fresh, last_fresh)
+    fresh_rows = fresh.select("site_id", "report_date", "total_tonnes")
+    # Nights for every site that has stored or fresh rows.
+    nights = (daily.select("site_id").unionByName(fresh_rows.select("site_id")).distinct()
+              .withColumn("night", F.explode(F.sequence(date_literal(lo), date_literal(hi)))))
+    newest = Window.partitionBy("site_id").orderBy(F.col("report_date").desc())
+    top_stored = (daily.select("site_id", "report_date", "total_tonnes")
+                  .withColumn("r", F.row_number().over(newest)).where(F.col("r") <= history).drop("r"))
+    piece_a = (top_stored.join(nights, "site_id")
+               .where(F.col("report_date") >= F.col("night")))
+    old_stored = (daily.where(F.col("report_date") < date_literal(first_fresh))
+                  .select("site_id", "report_date", "total_tonnes")
+                  .withColumn("r", F.row_number().over(newest)).where(F.col("r") <= history).drop("r"))
+    piece_c = old_stored.join(nights, "site_id")
+    # Fresh row p reaches nights after its date up to the date of fresh row p + history.
+    asc = Window.partitionBy("site_id").orderBy("report_date")
+    fr = fresh_rows.withColumn("until", F.lead("report_date", history).over(asc))
+    last_night = F.least(F.coalesce(F.col("until"), date_literal(hi)), date_literal(hi))
+    piece_b = (fr.withColumn("night", F.explode(F.sequence(F.date_add("report_date", 1), last_night)))
+               .where(F.col("night") > F.col("report_date"))
+               .select("site_id", "report_date", "total_tonnes", "night"))
+    cand = piece_a.unionByName(piece_c).unionByName(piece_b)
+    per_night = Window.partitionBy("site_id", "night").orderBy(F.col("report_date").desc())
+    ranked = cand.withColumn("i", F.row_number().over(per_night)).where(F.col("i") <= history)
+    ranked = ranked.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("site_id", "night")))
+    weighted = F.col("total_tonnes") * (F.col("n") - F.col("i") + F.lit(1))
+    values = (ranked.groupBy("site_id", "night")
+              .agg(F.sum(weighted).alias("wsum"), F.first("n").alias("n"), F.count("total_tonnes").alias("nn"))
+              .select("site_id", "night", weighted_value(F.col("wsum"), F.col("n"), F.col("nn")).alias("v")))
+    # For each forecast date: the last night with history before it.
+    new_rows = values.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(horizon)))) \
+        .withColumn("forecast_date", F.date_add("night", F.col("k")))
+    dates = (new_rows.select("site_id", "forecast_date")
+             .unionByName(stored_forecast.select("site_id", "forecast_date")).distinct()
+             .select("site_id", F.col("forecast_date").alias("d"), F.lit(1).alias("kind")))
+    marks = values.select("site_id", F.col("night").alias("d"), F.lit(0).alias("kind"))
+    order = (Window.partitionBy("site_id").orderBy("d", F.col("kind").desc())
+             .rowsBetween(Window.unboundedPreceding, 0))
+    last_before = (dates.unionByName(marks)
+                   .withColumn("last_night", F.max(F.when(F.col("kind") == 0, F.col("d"))).over(order))
+                   .where(F.col("kind") == 1)
+                   .select("site_id", F.col("d").alias("forecast_date"), "last_night"))
+    generated = F.to_timestamp(F.concat(F.col("night").cast("string"), F.lit(f" {run_hour:02d}:00:00"))) \
+        .cast(T.TimestampNTZType())
+    replaced = (new_rows.join(last_before, ["site_id", "forecast_date"])
+                .where(F.col("night") == F.col("last_night"))
+                .select("forecast_date", "site_id", F.col("v").cast(DAILY_TONNES).alias("predicted_tonnes"),
+                        generated.alias("prediction_generated_at")))
+    kept = (stored_forecast.join(last_before, ["site_id", "forecast_date"], "left")
+            .where(F.col("last_night").isNull()).select(*FORECAST_COLUMNS))
+    from oreline.operators.production import replace_daily_slice
+
+    summary = replace_daily_slice(daily, fresh, first_fresh, last_fresh)
+    return summary, kept.unionByName(replaced)
+
+
+def learned_site_forecast(daily: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = HORIZON,
+                          min_rows: int = 3) -> DataFrame:
+    """Seven-day forecast per site from a model fitted to its stored history.
+
+    The model is a least-squares linear trend over the day number plus a
+    weekday effect (the mean residual of that weekday), fitted with grouped
+    sums only -- one pass per site group, any number of sites. Predictions are
+    floored at zero; sites with fewer than ``min_rows`` totals get none.
+    """
+    today = today_of(as_of)
+    base = date_literal(today)
+    hist = (daily.where(F.col("total_tonnes").isNotNull() & (F.col("report_date") <= base))
+            .select("site_id", F.datediff("report_date", base).cast("double").alias("x"),
+                    F.col("total_tonnes").cast("double").alias("y"), F.weekday("report_date").alias("wd")))
+    fit = (hist.groupBy("site_id")
+           .agg(F.count(F.lit(1)).alias("m"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+                F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
+           .where(F.col("m") >= min_rows))
+    denom = F.col("m") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(denom != 0, (F.col("m") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("m"))
+    resid = (hist.join(fit.select("site_id", "slope", "intercept"), "site_id")
+             .withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")))
+             .groupBy("site_id", "wd").agg(F.avg("r").alias("effect")))
+    future = (fit.select("site_id", "slope", "intercept", "m")
+              .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+              .withColumn("forecast_date", F.date_add(base, F.col("k")))
+              .withColumn("wd", F.weekday("forecast_date")))
+    pred = F.greatest(F.col("intercept") + F.col("slope") * F.col("k").cast("double")
+                      + F.coalesce(F.col("effect"), F.lit(0.0)), F.lit(0.0))
+    return (future.join(resid, ["site_id", "wd"], "left")
+            .select("site_id", "forecast_date", F.round(pred, 3).cast(DAILY_TONNES).alias("predicted_tonnes"),
+                    F.col("slope").alias("trend_per_day"), F.col("m").alias("training_rows"),
+                    as_of_literal(as_of).alias("prediction_generated_at")))

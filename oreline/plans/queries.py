@@ -410,3 +410,21 @@ def stream_event_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return sj.run_volume_anomalies(spark, table_path(source_dir, "extraction_event"),
                                    run_folder(spark, "stream_volume_anomalies"))
+
+
+def nightly_cycle_replay(spark: SparkSession, source_dir: str, from_date="2025-11-01", to_date="2025-11-15",
+                         write: bool = True) -> DataFrame:
+    """The nightly cycle for each night of a range; with ``write`` the final
+    summary and forecast tables are stored."""
+    t = Tables(spark, source_dir)
+    summary, forecasts = fc.nightly_cycle_replay(t.extraction_event, t.lab_sample, t.production_daily,
+                                                 t.forecast_7day, from_date, to_date)
+    if not write:
+        return forecasts
+    folder = run_folder(spark, "nightly_cycle_replay")
+    write_parquet(summary, f"{folder}/production_daily")
+    return write_and_read(forecasts, f"{folder}/forecast_7day")
+
+
+def learned_site_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return fc.learned_site_forecast(Tables(spark, source_dir).production_daily, as_of)
