@@ -130,33 +130,43 @@ def arrival_flags(accepted: DataFrame, stored: DataFrame, days: int = WINDOW_DAY
                                                  F.col("S")))
 
 
+def number_and_score(judged: DataFrame, events: DataFrame, first_event_id: int) -> DataFrame:
+    """Accepted calls with dense new event ids, ``flagged`` and anomaly ``details``."""
+    accepted = judged.where(F.col("reason").isNull())
+    numbered = dense_ids(accepted, minute_bucket(F.col("submitted_at")),
+                         [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()],
+                         first_event_id, "event_id")
+    scored = arrival_flags(numbered, events)
+    return scored.select("event_id", "site_id", "equip_id", "crew_id", "event_time", "quantity_tonnes",
+                         "material_type", F.lit(None).cast("bigint").alias("sample_id"), "recorded_by",
+                         "request_seq", "submitted_at", "flagged", "details")
+
+
+def call_results(judged: DataFrame, scored: DataFrame) -> DataFrame:
+    """One row per call: status, first failing reason, new event id and flag."""
+    rejected = (judged.where(F.col("reason").isNotNull())
+                .select("request_seq", F.lit("REJECTED").alias("status"), "reason",
+                        F.lit(None).cast("bigint").alias("event_id"), F.lit(None).cast("boolean").alias("flagged")))
+    accepted = scored.select("request_seq", F.lit("ACCEPTED").alias("status"),
+                             F.lit(None).cast("string").alias("reason"), "event_id", "flagged")
+    return rejected.unionByName(accepted)
+
+
 def record_extractions(requests: DataFrame, events: DataFrame, sites: DataFrame, equipment: DataFrame,
                        crew: DataFrame, holidays: DataFrame, first_event_id: int | None = None) -> dict[str, DataFrame]:
     """Judge, number and score extraction calls.
 
     Returns ``result`` (request_seq, status, reason, event_id, flagged),
-    ``events`` (new event rows), ``rejects`` (requests with reasons) and
-    ``flagged`` (accepted events that break the volume rule, with details).
+    ``events`` (accepted calls as new event rows with flag and details),
+    ``rejects`` (requests with reasons) and ``judged`` (every distinct call).
     """
     judged = judge_requests(requests, sites, equipment, crew, holidays)
     if first_event_id is None:
         first_event_id = next_id(requests.sparkSession, events, "event_id", 1000)
-    accepted = judged.where(F.col("reason").isNull())
-    numbered = dense_ids(accepted, minute_bucket(F.col("submitted_at")),
-                         [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()],
-                         first_event_id, "event_id")
-    scored = arrival_flags(numbered, events)
-    result = (judged.where(F.col("reason").isNotNull())
-              .select("request_seq", F.lit("REJECTED").alias("status"), "reason",
-                      F.lit(None).cast("bigint").alias("event_id"), F.lit(None).cast("boolean").alias("flagged"))
-              .unionByName(scored.select("request_seq", F.lit("ACCEPTED").alias("status"),
-                                         F.lit(None).cast("string").alias("reason"), "event_id", "flagged")))
-    new_events = scored.select("event_id", "site_id", "equip_id", "crew_id", "event_time", "quantity_tonnes",
-                               "material_type", F.lit(None).cast("bigint").alias("sample_id"), "recorded_by",
-                               "request_seq", "submitted_at", "flagged", "details")
+    scored = number_and_score(judged, events, first_event_id)
     return {
-        "result": result,
-        "events": new_events,
+        "result": call_results(judged, scored),
+        "events": scored,
         "rejects": judged.where(F.col("reason").isNotNull()),
         "judged": judged,
     }

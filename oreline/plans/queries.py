@@ -261,20 +261,24 @@ def _record(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def record_extractions(spark: SparkSession, source_dir: str, username: str = "svc_ingest",
                        write: bool = True) -> DataFrame:
-    """Judge and store extraction calls. With ``write``, the new events (by
-    event date), the rejects, one audit entry per call that reached the
-    calendar and the anomaly rows of flagged events go to a new run folder."""
-    out = _record(spark, source_dir)
+    """Judge and store extraction calls. With ``write``, the judged calls and the
+    scored accepted calls are staged once; the new events (by event date), the
+    rejects, one audit entry per call that reached the calendar and the anomaly
+    rows of flagged events are derived from them into a new run folder."""
     if not write:
-        return out["result"]
+        return _record(spark, source_dir)["result"]
+    t = Tables(spark, source_dir)
     folder = run_folder(spark, "record_extractions")
-    new_events = stage(out["events"], "record_extractions_events")
-    write_parquet(ingest.event_rows(new_events), f"{folder}/extraction_event", partition_by=["event_date"])
-    write_parquet(out["rejects"], f"{folder}/rejected_requests")
-    write_parquet(ingest.request_audit(out["judged"], username), f"{folder}/audit_log")
-    first_log = next_id(spark, Tables(spark, source_dir).anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
-    write_parquet(anomalies.with_log_ids(ingest.call_anomalies(new_events), first_log), f"{folder}/anomaly_log")
-    return write_and_read(out["result"], f"{folder}/result")
+    judged = write_and_read(ingest.judge_requests(t.extraction_request, t.mine_site, t.equipment, t.crew,
+                                                  t.public_holidays), f"{folder}/judged")
+    first_event = next_id(spark, t.extraction_event, "event_id", FIRST_IDS["extraction_event"])
+    scored = write_and_read(ingest.number_and_score(judged, t.extraction_event, first_event), f"{folder}/calls")
+    write_parquet(ingest.event_rows(scored), f"{folder}/extraction_event", partition_by=["event_date"])
+    write_parquet(judged.where(F.col("reason").isNotNull()), f"{folder}/rejected_requests")
+    write_parquet(ingest.request_audit(judged, username), f"{folder}/audit_log")
+    first_log = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
+    write_parquet(anomalies.with_log_ids(ingest.call_anomalies(scored), first_log), f"{folder}/anomaly_log")
+    return ingest.call_results(judged, scored)
 
 
 def request_audit(spark: SparkSession, source_dir: str, username: str = "svc_ingest") -> DataFrame:
