@@ -105,7 +105,7 @@ def run_extractions(spark: SparkSession, stream_path: str, tables_dir: str, stat
         out = ingest.record_extractions(new, base.select(*EVENT_COLUMNS).unionByName(earlier), *masters,
                                         first_event_id=first_event + stored_count)
         state.put("calls", out["events"], batch_id)
-        calls = state.get("calls", upto=batch_id, before=batch_id + 1)
+        calls = state.get("calls", only=batch_id)
         state.put("events", calls.select(*EVENT_COLUMNS), batch_id)
         state.put("result", out["result"], batch_id)
         state.put("rejected", out["rejects"], batch_id)
@@ -204,11 +204,11 @@ def run_daily_production(spark: SparkSession, events_path: str, samples_path: st
         state.put("samples", new_sm, batch_id)
         all_ev = state.get("events", ev_schema, upto=batch_id).where(F.col("event_time").isNotNull())
         all_sm = state.get("samples", sm_schema, upto=batch_id)
-        batch_ev = state.get("events", ev_schema, upto=batch_id, before=batch_id + 1) \
+        batch_ev = state.get("events", ev_schema, only=batch_id) \
             .where(F.col("event_time").isNotNull())
         keyed = all_ev.select("event_id", F.to_date("event_time").alias("report_date"), "site_id")
         touched = (batch_ev.select(F.to_date("event_time").alias("report_date"), "site_id")
-                   .unionByName(state.get("samples", sm_schema, upto=batch_id, before=batch_id + 1)
+                   .unionByName(state.get("samples", sm_schema, only=batch_id)
                                 .select("event_id").join(keyed, "event_id", "inner")
                                 .select("report_date", "site_id"))
                    .distinct())
@@ -284,7 +284,7 @@ def run_volume_anomalies(spark: SparkSession, stream_path: str, state_root: str,
         ev = (new.where(F.col("quantity_tonnes").isNotNull() & F.col("event_time").isNotNull())
               .select("event_id", "site_id", "event_time", "quantity_tonnes", F.to_date("event_time").alias("day")))
         state.put("batch_events", ev, batch_id)
-        ev = state.get("batch_events", upto=batch_id, before=batch_id + 1)
+        ev = state.get("batch_events", only=batch_id)
         within = arrival_window_totals(ev, days)
         prior = (state.get("day_totals", totals_schema, before=batch_id)
                  .groupBy("site_id", "day").agg(F.sum("ds").alias("ds"), F.sum("dn").alias("dn"))

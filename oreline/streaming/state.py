@@ -29,8 +29,8 @@ class BatchState:
         write_parquet(df, f"{self.root}/{name}/batch_id={int(batch_id)}")
 
     def get(self, name: str, schema: T.StructType | None = None, before: int | None = None,
-            upto: int | None = None) -> DataFrame:
-        """Rows of ``name`` from batches < ``before`` / <= ``upto`` (all by default)."""
+            upto: int | None = None, only: int | None = None) -> DataFrame:
+        """Rows of ``name`` from batches < ``before``, <= ``upto`` or == ``only`` (all by default)."""
         schema = schema or self.schemas[name]
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         path = f"{self.root}/{name}"
@@ -41,6 +41,8 @@ class BatchState:
             df = df.where(F.col("batch_id") < F.lit(int(before)))
         if upto is not None:
             df = df.where(F.col("batch_id") <= F.lit(int(upto)))
+        if only is not None:
+            df = df.where(F.col("batch_id") == F.lit(int(only)))
         return df.drop("batch_id")
 
     def latest(self, name: str, key: list[str], schema: T.StructType | None = None,
