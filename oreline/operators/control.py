@@ -68,9 +68,11 @@ def _change_rows(changes: DataFrame, events: DataFrame, samples: DataFrame, site
     rows = flag_known(rows, "site_id", sites, "site_id", "site_known")
     rows = flag_known(rows, "equip_id", equipment, "equip_id", "equip_known")
     rows = flag_known(rows, "crew_id", crew, "crew_id", "crew_known")
-    base_ids = unique_events(events.select("event_id")).withColumn("base_exists", F.lit(True))
-    sampled = samples.select("event_id").where(F.col("event_id").isNotNull()).distinct() \
-        .withColumn("has_samples", F.lit(True))
+    named = rows.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    base_ids = (events.select("event_id").join(named, "event_id", "left_semi").distinct()
+                .withColumn("base_exists", F.lit(True)))
+    sampled = (samples.select("event_id").join(named, "event_id", "left_semi").distinct()
+               .withColumn("has_samples", F.lit(True)))
     rows = (rows.join(base_ids, "event_id", "left").join(sampled, "event_id", "left")
             .withColumn("base_exists", F.coalesce("base_exists", F.lit(False)))
             .withColumn("has_samples", F.coalesce("has_samples", F.lit(False))))

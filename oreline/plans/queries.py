@@ -19,7 +19,7 @@ from oreline.operators import production as prod
 from oreline.operators.ids import next_id
 from oreline.schemas import DEFAULT_AS_OF, EVENT_COLUMNS, FIRST_IDS, SAMPLE_COLUMNS
 from oreline.session import run_folder
-from oreline.sources.store import stage, write_and_read, write_parquet
+from oreline.sources.store import stage, write_and_read, write_by_date, write_parquet
 from oreline.sources.tables import Tables, table_path
 from oreline.streaming import jobs as sj
 
@@ -217,8 +217,11 @@ def load_extraction_history(spark: SparkSession, source_dir: str, write: bool =
     if not write:
         return ok
     folder = run_folder(spark, "extraction_history")
-    write_parquet(bad, f"{folder}/quarantine")
-    write_parquet(ok, f"{folder}/extraction_event", partition_by=["event_date"])
+    ruled = write_and_read(quality.event_history_rules(t.extraction_event, t.mine_site, t.equipment, t.crew)
+                           .dropDuplicates(["event_id"]), f"{folder}/checked")
+    ok = ruled.where(F.size("rules") == 0).select(*EVENT_COLUMNS, F.to_date("event_time").alias("event_date"))
+    write_parquet(ruled.where(F.size("rules") > 0), f"{folder}/quarantine")
+    write_by_date(ok, f"{folder}/extraction_event", "event_date", "event_id")
     return spark.read.parquet(f"{folder}/extraction_event").select(*ok.columns)
 
 
@@ -273,7 +276,7 @@ def record_extractions(spark: SparkSession, source_dir: str, username: str = "sv
                                                   t.public_holidays), f"{folder}/judged")
     first_event = next_id(spark, t.extraction_event, "event_id", FIRST_IDS["extraction_event"])
     scored = write_and_read(ingest.number_and_score(judged, t.extraction_event, first_event), f"{folder}/calls")
-    write_parquet(ingest.event_rows(scored), f"{folder}/extraction_event", partition_by=["event_date"])
+    write_by_date(ingest.event_rows(scored), f"{folder}/extraction_event", "event_date", "event_id")
     write_parquet(judged.where(F.col("reason").isNotNull()), f"{folder}/rejected_requests")
     write_parquet(ingest.request_audit(judged, username), f"{folder}/audit_log")
     first_log = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
@@ -342,8 +345,8 @@ def apply_event_changes(spark: SparkSession, source_dir: str, write: bool = True
     folder = run_folder(spark, "apply_event_changes")
     write_parquet(control.statement_audit(st), f"{folder}/audit_log")
     write_parquet(control.refused_statements(st), f"{folder}/refused_statements")
-    write_parquet(result.withColumn("event_date", F.to_date("event_time")), f"{folder}/extraction_event",
-                  partition_by=["event_date"])
+    write_by_date(result.withColumn("event_date", F.to_date("event_time")), f"{folder}/extraction_event",
+                  "event_date", "event_id")
     return spark.read.parquet(f"{folder}/extraction_event").select(*EVENT_COLUMNS)
 
 

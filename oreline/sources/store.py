@@ -9,6 +9,7 @@ events) is written as a complete new version, which readers see whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oreline.session import run_folder
 
@@ -51,3 +52,14 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """Write ``df`` to ``path`` and return the written table, columns in order."""
     write_parquet(df, path, partition_by)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def write_by_date(df: DataFrame, path: str, date_col: str, key_col: str, mode: str = "overwrite") -> str:
+    """Write partitioned by ``date_col`` with few files per date.
+
+    Rows are range-partitioned on (date, key) first, so each task holds a
+    contiguous span of dates and writes one file per date it holds; a date
+    with a third of all rows is still split across tasks by the key.
+    """
+    out = df.repartitionByRange(F.col(date_col).asc_nulls_first(), F.col(key_col))
+    return write_parquet(out, path, [date_col], mode=mode)
