@@ -38,9 +38,9 @@ def valid_grade(grade: F.Column) -> F.Column:
 
 def event_grades(samples: DataFrame) -> DataFrame:
     """Per event: number of counted samples and the sum and count of their grades."""
-    s = unique_samples(samples.select("sample_id", "event_id", "assay_grade"))
-    return (s.where(valid_grade(F.col("assay_grade")))
-            .groupBy("event_id")
+    s = unique_samples(samples.select("sample_id", "event_id", "assay_grade")
+                       .where(valid_grade(F.col("assay_grade"))))
+    return (s.groupBy("event_id")
             .agg(F.count(F.lit(1)).alias("samples"),
                  F.sum("assay_grade").alias("grade_sum"),
                  F.count("assay_grade").alias("grade_n")))
