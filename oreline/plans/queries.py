@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oreline.functions.columns import today_of
+from oreline.functions.columns import parse_day, today_of
 from oreline.operators import anomalies, control, ids, ingest, quality, reports
 from oreline.operators import forecast as fc
 from oreline.operators import production as prod
@@ -85,9 +85,24 @@ def approx_distinct_operators(spark: SparkSession, source_dir: str) -> DataFrame
 # ---- production summaries -----------------------------------------------------
 
 def daily_production(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                     report_date=None) -> DataFrame:
+                     report_date=None, write: bool = True) -> DataFrame:
+    """One day's summary (default yesterday); with ``write`` the stored summary
+    with that day replaced (sites without events cleared) is written anew."""
     t = Tables(spark, source_dir)
-    return prod.daily_production(t.extraction_event, t.lab_sample, as_of, report_date)
+    fresh = prod.daily_production(t.extraction_event, t.lab_sample, as_of, report_date)
+    if not write:
+        return fresh
+    day = parse_day(report_date) if report_date is not None else today_of(as_of) - dt.timedelta(days=1)
+    return _replace_days(spark, t, fresh, day, day, "daily_production")
+
+
+def _replace_days(spark: SparkSession, t: Tables, fresh: DataFrame, first, last, name: str) -> DataFrame:
+    """Stage ``fresh``, write the stored summary with [first, last] replaced by it
+    as a new version, and return the staged rows."""
+    folder = run_folder(spark, name)
+    staged = write_and_read(fresh, f"{folder}/fresh")
+    write_parquet(prod.replace_daily_slice(t.production_daily, staged, first, last), f"{folder}/production_daily")
+    return staged
 
 
 def daily_production_events_once(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -97,19 +112,38 @@ def daily_production_events_once(spark: SparkSession, source_dir: str, as_of=DEF
                                  count_events_once=True)
 
 
-def backfill_production(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def backfill_production(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True) -> DataFrame:
+    """The last 31 days' summary; with ``write`` those dates are replaced in a new
+    version of the stored summary (dates without events cleared, others kept)."""
     t = Tables(spark, source_dir)
-    return prod.backfill_production(t.extraction_event, t.lab_sample, as_of)
+    fresh = prod.backfill_production(t.extraction_event, t.lab_sample, as_of)
+    if not write:
+        return fresh
+    today = today_of(as_of)
+    return _replace_days(spark, t, fresh, today - dt.timedelta(days=30), today, "backfill_production")
 
 
-def rebuild_production_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rebuild_production_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                             write: bool = True) -> DataFrame:
+    """The whole summary recomputed; with ``write`` it is stored as a new table."""
     t = Tables(spark, source_dir)
-    return prod.rebuild_production_daily(t.extraction_event, t.lab_sample, as_of)
+    out = prod.rebuild_production_daily(t.extraction_event, t.lab_sample, as_of)
+    return write_and_read(out, f"{run_folder(spark, 'rebuild_production_daily')}/production_daily") if write else out
 
 
-def refresh_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_grades(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    """Stored summary with grades of touched site-days recomputed; with ``write``
+    only the touched rows are written (as an update set) beside the new table."""
     t = Tables(spark, source_dir)
-    return prod.refresh_grades(t.production_daily, t.lab_sample, t.extraction_event)
+    out = prod.refresh_grades(t.production_daily, t.lab_sample, t.extraction_event)
+    if not write:
+        return out
+    folder = run_folder(spark, "refresh_grades")
+    touched = prod.touched_grades(t.lab_sample, t.extraction_event)
+    write_parquet(t.production_daily.join(touched, ["report_date", "site_id"], "left_semi")
+                  .join(touched, ["report_date", "site_id"]).drop("avg_grade")
+                  .withColumnRenamed("new_grade", "avg_grade"), f"{folder}/updated_rows")
+    return write_and_read(out, f"{folder}/production_daily")
 
 
 def reconcile_production_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -118,12 +152,15 @@ def reconcile_production_daily(spark: SparkSession, source_dir: str, as_of=DEFAU
 
 
 def replace_daily_slice(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                        from_date="2025-11-01", to_date="2025-11-20") -> DataFrame:
+                        from_date="2025-11-01", to_date="2025-11-20", write: bool = True) -> DataFrame:
+    """The stored summary with a date range replaced by fresh rows. With ``write``
+    the result is a complete new version in its own folder: readers of the old
+    version never see a half-replaced slice, and a re-run writes the same rows."""
     t = Tables(spark, source_dir)
-    from oreline.functions.columns import parse_day
     fresh = prod.summarise_days(t.extraction_event, t.lab_sample, as_of,
                                 parse_day(from_date), parse_day(to_date))
-    return prod.replace_daily_slice(t.production_daily, fresh, from_date, to_date)
+    out = prod.replace_daily_slice(t.production_daily, fresh, from_date, to_date)
+    return write_and_read(out, f"{run_folder(spark, 'replace_daily_slice')}/production_daily") if write else out
 
 
 # ---- forecasts ----------------------------------------------------------------
@@ -132,10 +169,17 @@ def forecast_7day(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     return fc.forecast_7day(Tables(spark, source_dir).production_daily, as_of)
 
 
-def publish_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def publish_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True) -> DataFrame:
+    """Stored forecasts with future dates of sites with history replaced; with
+    ``write`` the new rows and the resulting table are stored."""
     t = Tables(spark, source_dir)
     daily = t.production_daily
-    return fc.publish_forecast(t.forecast_7day, fc.forecast_7day(daily, as_of), daily, as_of)
+    new_rows = fc.forecast_7day(daily, as_of)
+    if not write:
+        return fc.publish_forecast(t.forecast_7day, new_rows, daily, as_of)
+    folder = run_folder(spark, "publish_forecast")
+    staged = write_and_read(new_rows, f"{folder}/new_rows")
+    return write_and_read(fc.publish_forecast(t.forecast_7day, staged, daily, as_of), f"{folder}/forecast_7day")
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str, from_date="2025-10-01",
@@ -350,9 +394,11 @@ def apply_event_changes(spark: SparkSession, source_dir: str, write: bool = True
     return spark.read.parquet(f"{folder}/extraction_event").select(*EVENT_COLUMNS)
 
 
-def statement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def statement_audit(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+    """Audit entries of the change statements; with ``write`` appended to an audit folder."""
     _, st, _ = _resolve(spark, source_dir)
-    return control.statement_audit(st)
+    out = control.statement_audit(st)
+    return write_and_read(out, f"{run_folder(spark, 'statement_audit')}/audit_log") if write else out
 
 
 def refused_statements(spark: SparkSession, source_dir: str) -> DataFrame:

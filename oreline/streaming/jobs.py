@@ -102,16 +102,18 @@ def run_extractions(spark: SparkSession, stream_path: str, tables_dir: str, stat
         new = df.dropDuplicates(["request_seq"]).join(seen, "request_seq", "left_anti")
         earlier = state.get("events", event_schema, before=batch_id)
         stored_count = earlier.count()
-        out = ingest.record_extractions(new, base.select(*EVENT_COLUMNS).unionByName(earlier), *masters,
-                                        first_event_id=first_event + stored_count)
-        state.put("calls", out["events"], batch_id)
+        state.put("judged", ingest.judge_requests(new, *masters), batch_id)
+        judged = state.get("judged", only=batch_id)
+        scored = ingest.number_and_score(judged, base.select(*EVENT_COLUMNS).unionByName(earlier),
+                                         first_event + stored_count)
+        state.put("calls", scored, batch_id)
         calls = state.get("calls", only=batch_id)
         state.put("events", calls.select(*EVENT_COLUMNS), batch_id)
-        state.put("result", out["result"], batch_id)
-        state.put("rejected", out["rejects"], batch_id)
-        audit_schema = ingest.request_audit(out["judged"], username, 4000).schema
+        state.put("result", ingest.call_results(judged, calls), batch_id)
+        state.put("rejected", judged.where(F.col("reason").isNotNull()), batch_id)
+        audit_schema = ingest.request_audit(judged, username, 4000).schema
         audits_before = state.get("audit_log", audit_schema, before=batch_id).count()
-        state.put("audit_log", ingest.request_audit(out["judged"], username, 4000 + audits_before), batch_id)
+        state.put("audit_log", ingest.request_audit(judged, username, 4000 + audits_before), batch_id)
         log_schema = with_log_ids(ingest.call_anomalies(calls), first_log).schema
         logs_before = state.get("anomaly_log", log_schema, before=batch_id).count()
         state.put("anomaly_log", with_log_ids(ingest.call_anomalies(calls), first_log + logs_before), batch_id)
