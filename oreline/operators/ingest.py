@@ -32,6 +32,7 @@ from oreline.functions.columns import (
     VOLUME_DEVIATION,
     blank_to_null,
     breaks_30pct,
+    day_start,
     deviation_details,
     gate_reason,
     too_long,
@@ -83,9 +84,14 @@ def arrival_flags(accepted: DataFrame, stored: DataFrame, days: int = WINDOW_DAY
     """``flagged`` for accepted calls (with event_id, submitted_at, site_id,
     event_time, quantity_tonnes) against the arrival-time site mean."""
     calls = accepted.withColumn("sub_day", F.to_date("submitted_at"))
-    # Stored events count on every submission day up to date(event) + days.
-    st = (unique_events(stored.select("event_id", "site_id", "event_time", "quantity_tonnes"))
-          .where(F.col("event_time").isNotNull() & F.col("quantity_tonnes").isNotNull()))
+    # Stored events count on every submission day up to date(event) + days; those
+    # dated before the earliest submission day - days reach no call and are not read.
+    first_day = calls.agg(F.min("sub_day").alias("d")).first()["d"]
+    st = stored.select("event_id", "site_id", "event_time", "quantity_tonnes") \
+        .where(F.col("event_time").isNotNull() & F.col("quantity_tonnes").isNotNull())
+    if first_day is not None:
+        st = st.where(F.col("event_time") >= day_start(first_day - dt.timedelta(days=days)))
+    st = unique_events(st)
     stored_end = st.select("site_id", F.date_add(F.to_date("event_time"), days + 1).alias("day"),
                            (-F.col("quantity_tonnes")).alias("ds"), F.lit(-1).alias("dn"))
     stored_base = st.groupBy("site_id").agg(F.sum("quantity_tonnes").alias("ds"),

@@ -197,7 +197,8 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def blocked_event_deletes(changes: DataFrame, samples: DataFrame) -> DataFrame:
     """Requested deletions of events that still have lab samples."""
     deletes = changes.where(F.col("op") == "DELETE").select("statement_id", "event_id").distinct()
-    per_event = (samples.where(F.col("event_id").isNotNull())
+    per_event = (samples.select("event_id", "sample_id")
+                 .join(deletes.select("event_id").distinct(), "event_id", "left_semi")
                  .groupBy("event_id").agg(F.countDistinct("sample_id").alias("samples")))
     return deletes.join(per_event, "event_id", "inner").select("statement_id", "event_id", "samples")
 

@@ -169,7 +169,8 @@ def site_scorecard(sites: DataFrame, daily: DataFrame, events: DataFrame, anomal
     flagged = (anomaly_log.where((F.col("anomaly_type") == F.lit(VOLUME_DEVIATION))
                                  & (F.col("log_time") >= log_start) & F.col("event_id").isNotNull())
                .select("event_id"))
-    event_site = unique_events(events.select("event_id", "site_id"))
+    event_site = (events.select("event_id", "site_id")
+                  .join(flagged.select("event_id").distinct(), "event_id", "left_semi").distinct())
     anomalies = (flagged.join(event_site, "event_id", "inner")
                  .groupBy("site_id").agg(F.count(F.lit(1)).alias("anomalies_30d")))
     tomorrow = (forecast.where(F.col("forecast_date") == date_literal(today + dt.timedelta(days=1)))

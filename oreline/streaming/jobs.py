@@ -66,11 +66,11 @@ def run_site_alerts(spark: SparkSession, stream_path: str, tables_dir: str, stat
     def process(df: DataFrame, batch_id: int) -> None:
         seen = state.get("seen", seen_schema, before=batch_id)
         new = df.dropDuplicates(["request_seq"]).join(seen, "request_seq", "left_anti")
-        done = state.get("anomaly_log", rows_schema, before=batch_id).count()
+        done = state.count_before("anomaly_log", batch_id)
         rows, rejected = ingest.site_alerts(new, first + done)
         state.put("seen", new.select("request_seq"), batch_id)
         state.put("rejected", rejected, batch_id)
-        state.put("anomaly_log", rows, batch_id)
+        state.put_counted("anomaly_log", rows, batch_id)
 
     run_available(stream, process, f"{state_root}/checkpoint")
     return state.get("anomaly_log", rows_schema)
@@ -101,22 +101,21 @@ def run_extractions(spark: SparkSession, stream_path: str, tables_dir: str, stat
         seen = state.get("result", result_schema, before=batch_id).select("request_seq")
         new = df.dropDuplicates(["request_seq"]).join(seen, "request_seq", "left_anti")
         earlier = state.get("events", event_schema, before=batch_id)
-        stored_count = earlier.count()
+        stored_count = state.count_before("events", batch_id)
         state.put("judged", ingest.judge_requests(new, *masters), batch_id)
         judged = state.get("judged", only=batch_id)
         scored = ingest.number_and_score(judged, base.select(*EVENT_COLUMNS).unionByName(earlier),
                                          first_event + stored_count)
         state.put("calls", scored, batch_id)
         calls = state.get("calls", only=batch_id)
-        state.put("events", calls.select(*EVENT_COLUMNS), batch_id)
+        state.put_counted("events", calls.select(*EVENT_COLUMNS), batch_id)
         state.put("result", ingest.call_results(judged, calls), batch_id)
         state.put("rejected", judged.where(F.col("reason").isNotNull()), batch_id)
-        audit_schema = ingest.request_audit(judged, username, 4000).schema
-        audits_before = state.get("audit_log", audit_schema, before=batch_id).count()
-        state.put("audit_log", ingest.request_audit(judged, username, 4000 + audits_before), batch_id)
-        log_schema = with_log_ids(ingest.call_anomalies(calls), first_log).schema
-        logs_before = state.get("anomaly_log", log_schema, before=batch_id).count()
-        state.put("anomaly_log", with_log_ids(ingest.call_anomalies(calls), first_log + logs_before), batch_id)
+        audits_before = state.count_before("audit_log", batch_id)
+        state.put_counted("audit_log", ingest.request_audit(judged, username, 4000 + audits_before), batch_id)
+        logs_before = state.count_before("anomaly_log", batch_id)
+        state.put_counted("anomaly_log", with_log_ids(ingest.call_anomalies(calls), first_log + logs_before),
+                          batch_id)
 
     run_available(stream, process, f"{state_root}/checkpoint")
     return state.get("result", result_schema)
@@ -255,8 +254,8 @@ def run_event_changes(spark: SparkSession, stream_path: str, tables_dir: str, st
         effects = (changed.withColumn("_k", F.row_number().over(last)).where(F.col("_k") == 1)
                    .select(*EVENT_COLUMNS, (F.col("op") == "DELETE").alias("deleted")))
         state.put("effects", effects, batch_id)
-        audits_before = state.get("audit_log", control.statement_audit(st).schema, before=batch_id).count()
-        state.put("audit_log", control.statement_audit(st, 4000 + audits_before), batch_id)
+        audits_before = state.count_before("audit_log", batch_id)
+        state.put_counted("audit_log", control.statement_audit(st, 4000 + audits_before), batch_id)
         state.put("refused", control.refused_statements(st), batch_id)
         state.put("statements", st.select("statement_id"), batch_id)
 

@@ -45,6 +45,18 @@ class BatchState:
             df = df.where(F.col("batch_id") == F.lit(int(only)))
         return df.drop("batch_id")
 
+    def put_counted(self, name: str, df: DataFrame, batch_id: int) -> int:
+        """``put`` and record the number of rows this batch wrote."""
+        self.put(name, df, batch_id)
+        n = self.get(name, only=batch_id).count()
+        self.put(f"rows_{name}", self.spark.createDataFrame([(n,)], "n bigint"), batch_id)
+        return n
+
+    def count_before(self, name: str, batch_id: int) -> int:
+        """Rows written to ``name`` by earlier batches (from the small count table)."""
+        counts = self.get(f"rows_{name}", T.StructType([T.StructField("n", T.LongType())]), before=batch_id)
+        return int(counts.agg(F.sum("n")).first()[0] or 0)
+
     def latest(self, name: str, key: list[str], schema: T.StructType | None = None,
                before: int | None = None, upto: int | None = None) -> DataFrame:
         """The newest row per key across batches (a log of per-batch updates)."""
