@@ -64,8 +64,14 @@ def test_nightly_cycle_replay_equals_night_by_night(spark, data_dir, folder_name
     assert_same(rows_of(got), replay_nights(folder, dt.date(2025, 11, 1), dt.date(2025, 11, 15)))
 
 
-def apply_statements(folder):
-    """Statement-by-statement application, as the change trigger would do it."""
+def apply_statements(folder, trail: list | None = None, refusals: dict | None = None):
+    """Statement-by-statement application, as the change trigger would do it.
+
+    ``trail`` collects (statement_id, status, row_id) audit entries in order;
+    ``refusals`` maps refused statement ids to their first reason.
+    """
+    trail = [] if trail is None else trail
+    refusals = {} if refusals is None else refusals
     events = pd.read_parquet(folder / "extraction_event.parquet").drop_duplicates()
     table = {int(r.event_id): r for r in events.itertuples(index=False)}
     changes = pd.read_parquet(folder / "event_change.parquet").drop_duplicates()
@@ -91,24 +97,43 @@ def apply_statements(folder):
                 or (isinstance(r.recorded_by, str) and len(r.recorded_by.encode()) > 100))
         return nulls or unknown or neg or long
 
+    def first_reason(rows):
+        checks = []
+        for r in rows:
+            exists = int(r.event_id) in table
+            relevant = r.op == "INSERT" or (r.op == "UPDATE" and exists)
+            checks.append({
+                "DUPLICATE_KEY": r.op == "INSERT" and exists,
+                "NOT_NULL": relevant and any(pd.isna(getattr(r, c)) for c in ["site_id", "equip_id", "crew_id"]),
+                "UNKNOWN_REFERENCE": relevant and not (ref(r.site_id, sites) and ref(r.equip_id, equip)
+                                                       and ref(r.crew_id, crews)),
+                "NEGATIVE_QUANTITY": relevant and not pd.isna(r.quantity_tonnes) and r.quantity_tonnes < 0,
+                "TOO_LONG": relevant and ((isinstance(r.material_type, str) and len(r.material_type.encode()) > 50)
+                                          or (isinstance(r.recorded_by, str) and len(r.recorded_by.encode()) > 100)),
+                "HAS_SAMPLES": r.op == "DELETE" and exists and int(r.event_id) in sampled,
+            })
+        for reason in ["DUPLICATE_KEY", "NOT_NULL", "UNKNOWN_REFERENCE", "NEGATIVE_QUANTITY", "TOO_LONG",
+                       "HAS_SAMPLES"]:
+            if any(c[reason] for c in checks):
+                return reason
+        return None
+
     for st in stmts.itertuples(index=False):
         rows = list(changes[changes.statement_id == st.statement_id].itertuples(index=False))
         ts = st.submitted_at
         if pd.isna(ts) or ts.weekday() < 5 or ts.date() in holidays:
+            trail.append((st.statement_id, "DENIED", None))
+            refusals[st.statement_id] = "GATE_CLOSED"
             continue
         if len({r.event_id for r in rows}) < len(rows):
+            refusals[st.statement_id] = "REPEATED_ID"
             continue
-        refused = False
-        for r in rows:
-            exists = int(r.event_id) in table
-            if r.op == "INSERT" and (exists or bad(r)):
-                refused = True
-            if r.op == "UPDATE" and exists and bad(r):
-                refused = True
-            if r.op == "DELETE" and exists and int(r.event_id) in sampled:
-                refused = True
-        if refused:
+        reason = first_reason(rows)
+        if reason:
+            refusals[st.statement_id] = reason
             continue
+        touched = sum(1 for r in rows if r.op == "INSERT" or int(r.event_id) in table)
+        trail.append((st.statement_id, "ALLOWED", f"rows={touched}"))
         for r in rows:
             exists = int(r.event_id) in table
             if r.op == "INSERT" or (r.op == "UPDATE" and exists):
@@ -142,3 +167,19 @@ def test_decimal_normalisation_helper():
     from tests.compare import norm
 
     assert norm(Decimal("1.500")) == norm(Decimal("1.5"))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_audit_trail_and_refusals_equal_statement_by_statement(spark, data_dir, folder_name):
+    folder = data_dir / folder_name
+    trail, refusals = [], {}
+    apply_statements(folder, trail, refusals)
+    audit = queries.statement_audit(spark, str(folder), write=False).orderBy("audit_id").collect()
+    assert [(r.statement_id, r.status, r.row_id) for r in audit] == trail
+    assert [r.audit_id for r in audit] == list(range(4000, 4000 + len(trail)))
+    refused = {r.statement_id: r.reason for r in queries.refused_statements(spark, str(folder)).collect()}
+    assert refused == refusals
+    recent = [r.audit_id for r in queries.recent_audit(spark, str(folder)).collect()]
+    newest_first = sorted(audit, key=lambda r: (r.audit_time is None, r.audit_time or dt.datetime.min, r.audit_id),
+                          reverse=True)
+    assert recent == [r.audit_id for r in newest_first][:50]
