@@ -214,3 +214,38 @@ def approx_distinct_operators(events: DataFrame, rsd: float = 0.02) -> DataFrame
     return (events.where(F.col("event_time").isNotNull())
             .groupBy("site_id", F.to_date("event_time").alias("event_date"))
             .agg(F.approx_count_distinct("recorded_by", rsd).cast("bigint").alias("operators")))
+
+
+def folded_material(c: F.Column) -> F.Column:
+    """Material name compared loosely: lower case, runs of blanks (whitespace or
+    no-break space) collapsed to one, trimmed; NULL or blank stays NULL."""
+    folded = F.trim(F.regexp_replace(F.lower(c), "[\\s\\u00A0]+", " "))
+    return F.when(folded == F.lit(""), F.lit(None).cast("string")).otherwise(folded)
+
+
+def material_mix_by_site(events: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Tonnes per site and (folded) material since ``today - days``, with the
+    material's share of the site's tonnes in percent."""
+    from pyspark.sql import Window
+
+    start = day_start(_since(days, as_of))
+    recent = unique_events(events.select("event_id", "site_id", "event_time", "quantity_tonnes", "material_type")
+                           .where(F.col("event_time") >= start))
+    mix = (recent.groupBy("site_id", folded_material(F.col("material_type")).alias("material"))
+           .agg(F.count(F.lit(1)).alias("events"),
+                F.sum("quantity_tonnes").cast(T.DecimalType(22, 3)).alias("tonnes")))
+    site_total = F.sum("tonnes").over(Window.partitionBy("site_id"))
+    share = round_ratio_half_up(F.col("tonnes") * F.lit(100), site_total, 2, T.DecimalType(5, 2))
+    return mix.withColumn("share_pct", share)
+
+
+def equipment_misassignment(events: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Events recorded at one site with a machine registered to another, per
+    (event site, machine): event count, tonnes and the machine's own site."""
+    machines = F.broadcast(equipment.select("equip_id", F.col("site_id").alias("equip_site")).distinct())
+    ev = unique_events(events.select("event_id", "site_id", "equip_id", "quantity_tonnes"))
+    return (ev.join(machines, "equip_id", "inner")
+            .where(F.col("site_id") != F.col("equip_site"))
+            .groupBy("site_id", "equip_id", "equip_site")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.sum("quantity_tonnes").cast(T.DecimalType(22, 3)).alias("tonnes")))

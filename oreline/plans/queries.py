@@ -481,3 +481,12 @@ def nightly_cycle_replay(spark: SparkSession, source_dir: str, from_date="2025-1
 
 def learned_site_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return fc.learned_site_forecast(Tables(spark, source_dir).production_daily, as_of)
+
+
+def material_mix_by_site(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.material_mix_by_site(Tables(spark, source_dir).extraction_event, as_of)
+
+
+def equipment_misassignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reports.equipment_misassignment(t.extraction_event, t.equipment)
