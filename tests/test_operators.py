@@ -198,3 +198,19 @@ def test_arrival_window_totals_equal_brute_force(spark, seed):
     for e in uniq:
         xs = [x for x in uniq if x[1] == e[1] and x[0] <= e[0] and x[2] >= e[2] - dt.timedelta(days=7)]
         assert got[e[0]] == (sum(x[3] for x in xs), len(xs))
+
+
+def test_arrival_window_totals_mostly_in_order(spark):
+    rng = random.Random(11)
+    rows, day = [], DAY(2025, 10, 1)
+    for i in range(1, 600):
+        if rng.random() < 0.3:
+            day += dt.timedelta(days=1)
+        late = rng.random() < 0.05
+        d = day - dt.timedelta(days=rng.randrange(1, 20)) if late else day
+        rows.append((i * 3, rng.choice([1, 1, 2]), d, D(rng.randrange(1, 300))))
+    df = spark.createDataFrame(rows, "event_id bigint, site_id bigint, day date, quantity_tonnes decimal(12,3)")
+    got = {r.event_id: (r.S, r.N) for r in anomalies.arrival_window_totals(df, block=64).collect()}
+    for e in rows:
+        xs = [x for x in rows if x[1] == e[1] and x[0] <= e[0] and x[2] >= e[2] - dt.timedelta(days=7)]
+        assert got[e[0]] == (sum(x[3] for x in xs), len(xs))
