@@ -187,7 +187,9 @@ def run_daily_production(spark: SparkSession, events_path: str, samples_path: st
         "sample_id", "assay_grade")
     ev_schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("site_id", T.LongType()),
                               T.StructField("event_time", T.TimestampNTZType()),
-                              T.StructField("quantity_tonnes", T.DecimalType(12, 3))])
+                              T.StructField("quantity_tonnes", T.DecimalType(12, 3)),
+                              T.StructField("report_date", T.DateType())])
+    ev_cols = ["event_id", "site_id", "event_time", "quantity_tonnes"]
     sm_schema = T.StructType([T.StructField("sample_id", T.LongType()), T.StructField("event_id", T.LongType()),
                               T.StructField("assay_grade", T.DecimalType(6, 4))])
     out_schema = T.StructType([T.StructField("report_date", T.DateType()), T.StructField("site_id", T.LongType()),
@@ -197,24 +199,24 @@ def run_daily_production(spark: SparkSession, events_path: str, samples_path: st
 
     def process(df: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        new_ev = (df.where(F.col("kind") == "E").select(*ev_schema.names).dropDuplicates(["event_id"])
-                  .join(state.get("events", ev_schema, before=batch_id).select("event_id"), "event_id", "left_anti"))
+        new_ev = (df.where(F.col("kind") == "E").select(*ev_cols).dropDuplicates(["event_id"])
+                  .join(state.get("events", ev_schema, before=batch_id).select("event_id"), "event_id", "left_anti")
+                  .withColumn("report_date", F.to_date("event_time")))
         new_sm = (df.where(F.col("kind") == "S").select(*sm_schema.names).dropDuplicates(["sample_id"])
                   .join(state.get("samples", sm_schema, before=batch_id).select("sample_id"), "sample_id", "left_anti"))
-        state.put("events", new_ev, batch_id)
+        state.put("events", new_ev, batch_id, partition_by=["report_date"])
         state.put("samples", new_sm, batch_id)
-        all_ev = state.get("events", ev_schema, upto=batch_id).where(F.col("event_time").isNotNull())
+        all_ev = state.get("events", ev_schema, upto=batch_id).where(F.col("report_date").isNotNull())
         all_sm = state.get("samples", sm_schema, upto=batch_id)
-        batch_ev = state.get("events", ev_schema, only=batch_id) \
-            .where(F.col("event_time").isNotNull())
-        keyed = all_ev.select("event_id", F.to_date("event_time").alias("report_date"), "site_id")
-        touched = (batch_ev.select(F.to_date("event_time").alias("report_date"), "site_id")
+        batch_ev = state.get("events", ev_schema, only=batch_id).where(F.col("report_date").isNotNull())
+        keyed = all_ev.select("event_id", "report_date", "site_id")
+        touched = (batch_ev.select("report_date", "site_id")
                    .unionByName(state.get("samples", sm_schema, only=batch_id)
                                 .select("event_id").join(keyed, "event_id", "inner")
                                 .select("report_date", "site_id"))
                    .distinct())
-        affected = all_ev.join(touched, [F.to_date(all_ev["event_time"]) == touched["report_date"],
-                                         all_ev["site_id"] == touched["site_id"]], "left_semi")
+        # the semi join on the date partition column lets dynamic pruning skip untouched dates
+        affected = all_ev.join(touched, ["report_date", "site_id"], "left_semi").select(*ev_cols)
         state.put("summary", production.summarise_days(affected, all_sm, now), batch_id)
 
     run_available(ev.unionByName(sm), process, f"{state_root}/checkpoint")

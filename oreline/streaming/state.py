@@ -23,10 +23,12 @@ class BatchState:
         self.root = root.rstrip("/")
         self.schemas: dict[str, T.StructType] = {}
 
-    def put(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Write this batch's rows of ``name`` (replacing an earlier attempt)."""
-        self.schemas[name] = df.schema
-        write_parquet(df, f"{self.root}/{name}/batch_id={int(batch_id)}")
+    def put(self, name: str, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        """Write this batch's rows of ``name`` (replacing an earlier attempt),
+        optionally partitioned further (partition columns go last in the schema)."""
+        cols = [c for c in df.columns if c not in (partition_by or [])] + list(partition_by or [])
+        self.schemas[name] = df.select(*cols).schema
+        write_parquet(df, f"{self.root}/{name}/batch_id={int(batch_id)}", partition_by)
 
     def get(self, name: str, schema: T.StructType | None = None, before: int | None = None,
             upto: int | None = None, only: int | None = None) -> DataFrame:
