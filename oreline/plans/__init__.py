@@ -12,11 +12,11 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The DuckDB statement describing job ``name``'s default result, if any."""
     path = _HERE / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
