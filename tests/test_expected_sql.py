@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from oreline.plans import queries, expected_sql, expected_sql_names
+from oreline.plans import expected_sql, expected_sql_names, queries
 from tests.compare import assert_same, duck, rows_of
 
 
