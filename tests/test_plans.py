@@ -35,7 +35,7 @@ def test_look_back_filter_and_columns_reach_the_scan(spark, data_dir):
 
 def test_daily_summary_prunes_to_the_day(spark, data_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    df = queries.daily_production(spark, str(data_dir / "sf0.001"))
+    df = queries.daily_production(spark, str(data_dir / "sf0.001"), write=False)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(event_time,2025-11-14T00:00)" in text
     assert "LessThan(event_time,2025-11-15T00:00)" in text
