@@ -176,11 +176,11 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+def check_foreign_keys(tables: dict[str, DataFrame], skip_children: tuple[str, ...] = ()) -> DataFrame:
     """One row per (child table, column, child key, missing id) for every declared reference."""
     parts = []
     for child, column, parent, parent_col in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
+        if child not in tables or parent not in tables or child in skip_children:
             continue
         parent_ids = tables[parent].select(F.col(parent_col).alias(column)).where(F.col(column).isNotNull()).distinct()
         if parent != "extraction_event":
@@ -269,15 +269,23 @@ def load_extraction_history(events: DataFrame, sites: DataFrame, equipment: Data
 
 
 def data_quality_report(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Offending keys per (table, rule) across requests, stored rows and references."""
+    """Offending keys per (table, rule) across requests, stored rows and references.
+
+    The event table's own rules and its three master references come from one
+    pass (master ids are broadcast), so the largest table is read for rules
+    once, for key counts once and as the parent of samples once.
+    """
+    events = tables["extraction_event"]
+    event_rules = explode_rules(event_history_rules(events, tables["mine_site"], tables["equipment"],
+                                                    tables["crew"]), "event_id", F.col("rules"))
     parts = [
         validate_extraction_requests(requests, tables["mine_site"], tables["equipment"], tables["crew"])
         .select(F.lit("extraction_request").alias("table_name"), "rule", F.col("request_seq").cast("string").alias("k")),
-        validate_extraction_events(tables["extraction_event"])
-        .select(F.lit("extraction_event").alias("table_name"), "rule", F.col("event_id").cast("string").alias("k")),
+        event_rules.select(F.lit("extraction_event").alias("table_name"), "rule",
+                           key_text(["event_id"]).alias("k")),
         validate_lab_samples(tables["lab_sample"])
         .select(F.lit("lab_sample").alias("table_name"), "rule", F.col("sample_id").cast("string").alias("k")),
-        check_foreign_keys(tables)
+        check_foreign_keys(tables, skip_children=("extraction_event",))
         .select(F.col("child_table").alias("table_name"),
                 F.concat(F.lit("FK_"), F.upper("child_column")).alias("rule"), F.col("child_key").alias("k")),
         check_primary_keys(tables)
