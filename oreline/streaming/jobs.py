@@ -56,19 +56,16 @@ def run_site_alerts(spark: SparkSession, stream_path: str, tables_dir: str, stat
     t = Tables(spark, tables_dir)
     state = BatchState(spark, state_root)
     first = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
-    stream = _stream(spark, stream_path, max_files)
-    seen_schema = T.StructType([T.StructField("request_seq", T.LongType())])
+    # repeated requests are dropped by the stream's own de-duplication state
+    stream = _stream(spark, stream_path, max_files).dropDuplicates(["request_seq"])
     rows_schema = T.StructType([T.StructField("log_id", T.LongType()), T.StructField("event_id", T.LongType()),
                                 T.StructField("log_time", T.TimestampNTZType()),
                                 T.StructField("anomaly_type", T.StringType()), T.StructField("details", T.StringType()),
                                 T.StructField("request_seq", T.LongType())])
 
     def process(df: DataFrame, batch_id: int) -> None:
-        seen = state.get("seen", seen_schema, before=batch_id)
-        new = df.dropDuplicates(["request_seq"]).join(seen, "request_seq", "left_anti")
         done = state.count_before("anomaly_log", batch_id)
-        rows, rejected = ingest.site_alerts(new, first + done)
-        state.put("seen", new.select("request_seq"), batch_id)
+        rows, rejected = ingest.site_alerts(df, first + done)
         state.put("rejected", rejected, batch_id)
         state.put_counted("anomaly_log", rows, batch_id)
 
@@ -91,15 +88,14 @@ def run_extractions(spark: SparkSession, stream_path: str, tables_dir: str, stat
     first_event = next_id(spark, base, "event_id", FIRST_IDS["extraction_event"])
     first_log = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
     masters = (t.mine_site, t.equipment, t.crew, t.public_holidays)
-    stream = _stream(spark, stream_path, max_files)
+    stream = _stream(spark, stream_path, max_files).dropDuplicates(["request_seq"])
     result_schema = T.StructType([T.StructField("request_seq", T.LongType()), T.StructField("status", T.StringType()),
                                   T.StructField("reason", T.StringType()), T.StructField("event_id", T.LongType()),
                                   T.StructField("flagged", T.BooleanType())])
     event_schema = base.schema
 
     def process(df: DataFrame, batch_id: int) -> None:
-        seen = state.get("result", result_schema, before=batch_id).select("request_seq")
-        new = df.dropDuplicates(["request_seq"]).join(seen, "request_seq", "left_anti")
+        new = df
         earlier = state.get("events", event_schema, before=batch_id)
         stored_count = state.count_before("events", batch_id)
         state.put("judged", ingest.judge_requests(new, *masters), batch_id)
@@ -140,16 +136,14 @@ def run_grade_refresh(spark: SparkSession, stream_path: str, tables_dir: str, st
     t = Tables(spark, tables_dir)
     state = BatchState(spark, state_root)
     events, daily = t.extraction_event, t.production_daily
-    stream = _stream(spark, stream_path, max_files)
+    stream = _stream(spark, stream_path, max_files).dropDuplicates(["sample_id"])
     sample_schema = T.StructType([T.StructField("sample_id", T.LongType()), T.StructField("event_id", T.LongType()),
                                   T.StructField("assay_grade", T.DecimalType(6, 4))])
     update_schema = T.StructType([T.StructField("report_date", T.DateType()), T.StructField("site_id", T.LongType()),
                                   T.StructField("new_grade", T.DecimalType(6, 4))])
 
     def process(df: DataFrame, batch_id: int) -> None:
-        seen = state.get("samples", sample_schema, before=batch_id).select("sample_id")
-        new = df.dropDuplicates(["sample_id"]).join(seen, "sample_id", "left_anti")
-        judged = _grade_samples(new, events)
+        judged = _grade_samples(df, events)
         state.put("rejected", judged.where(F.col("site_id").isNull()), batch_id)
         state.put("samples", judged.where(F.col("counts")).select("sample_id", "event_id", "assay_grade"), batch_id)
         touched = judged.where(F.col("counts") & F.col("report_date").isNotNull()) \
@@ -199,11 +193,9 @@ def run_daily_production(spark: SparkSession, events_path: str, samples_path: st
 
     def process(df: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        new_ev = (df.where(F.col("kind") == "E").select(*ev_cols).dropDuplicates(["event_id"])
-                  .join(state.get("events", ev_schema, before=batch_id).select("event_id"), "event_id", "left_anti")
+        new_ev = (df.where(F.col("kind") == "E").select(*ev_cols)
                   .withColumn("report_date", F.to_date("event_time")))
-        new_sm = (df.where(F.col("kind") == "S").select(*sm_schema.names).dropDuplicates(["sample_id"])
-                  .join(state.get("samples", sm_schema, before=batch_id).select("sample_id"), "sample_id", "left_anti"))
+        new_sm = df.where(F.col("kind") == "S").select(*sm_schema.names)
         state.put("events", new_ev, batch_id, partition_by=["report_date"])
         state.put("samples", new_sm, batch_id)
         all_ev = state.get("events", ev_schema, upto=batch_id).where(F.col("report_date").isNotNull())
@@ -219,7 +211,8 @@ def run_daily_production(spark: SparkSession, events_path: str, samples_path: st
         affected = all_ev.join(touched, ["report_date", "site_id"], "left_semi").select(*ev_cols)
         state.put("summary", production.summarise_days(affected, all_sm, now), batch_id)
 
-    run_available(ev.unionByName(sm), process, f"{state_root}/checkpoint")
+    feed = ev.unionByName(sm).dropDuplicates(["kind", "event_id", "sample_id"])
+    run_available(feed, process, f"{state_root}/checkpoint")
     return state.latest("summary", ["report_date", "site_id"], out_schema)
 
 
@@ -276,15 +269,11 @@ def run_volume_anomalies(spark: SparkSession, stream_path: str, state_root: str,
     batch, arrival-order window sums are exact (see ``arrival_window_totals``).
     """
     state = BatchState(spark, state_root)
-    seen_schema = T.StructType([T.StructField("event_id", T.LongType())])
     totals_schema = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("day", T.DateType()),
                                   T.StructField("ds", T.DecimalType(22, 3)), T.StructField("dn", T.LongType())])
 
     def process(df: DataFrame, batch_id: int) -> None:
-        seen = state.get("seen", seen_schema, before=batch_id)
-        new = df.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
-        state.put("seen", new.select("event_id"), batch_id)
-        ev = (new.where(F.col("quantity_tonnes").isNotNull() & F.col("event_time").isNotNull())
+        ev = (df.where(F.col("quantity_tonnes").isNotNull() & F.col("event_time").isNotNull())
               .select("event_id", "site_id", "event_time", "quantity_tonnes", F.to_date("event_time").alias("day")))
         state.put("batch_events", ev, batch_id)
         ev = state.get("batch_events", only=batch_id)
@@ -313,5 +302,6 @@ def run_volume_anomalies(spark: SparkSession, stream_path: str, state_root: str,
         state.put("day_totals", ev.groupBy("site_id", "day").agg(
             F.sum("quantity_tonnes").cast(T.DecimalType(22, 3)).alias("ds"), F.count(F.lit(1)).alias("dn")), batch_id)
 
-    run_available(_stream(spark, stream_path, max_files), process, f"{state_root}/checkpoint")
+    stream = _stream(spark, stream_path, max_files).dropDuplicates(["event_id"])
+    run_available(stream, process, f"{state_root}/checkpoint")
     return state.get("flags")
