@@ -28,6 +28,9 @@ class BatchState:
         optionally partitioned further (partition columns go last in the schema)."""
         cols = [c for c in df.columns if c not in (partition_by or [])] + list(partition_by or [])
         self.schemas[name] = df.select(*cols).schema
+        if partition_by:
+            # contiguous partition values per task: few files per value, a hot value still split
+            df = df.repartitionByRange(*[F.col(c) for c in partition_by], F.col(cols[0]))
         write_parquet(df, f"{self.root}/{name}/batch_id={int(batch_id)}", partition_by)
 
     def get(self, name: str, schema: T.StructType | None = None, before: int | None = None,
