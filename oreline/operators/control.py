@@ -196,6 +196,27 @@ def applied_events(events: DataFrame, rows: DataFrame) -> DataFrame:
     return kept.unionByName(changed)
 
 
+def audit_entries(entries: DataFrame, time_col: str, tie_col: str, first_audit_id: int,
+                  username: str | None = None, as_of=None) -> DataFrame:
+    """Stamp audit entries of any table with dense ids, a time and a user.
+
+    ``entries`` carries operation, table_name, row_id, status and details.
+    With ``as_of`` every entry is stamped with that clock, otherwise
+    ``audit_time`` is taken as given; ``username`` overrides the entries' user
+    (default when they have none: the session user). Ids follow
+    (``time_col`` NULLs first, ``tie_col``).
+    """
+    from oreline.functions.columns import as_of_literal
+
+    if as_of is not None:
+        entries = entries.withColumn("audit_time", as_of_literal(as_of))
+    if username is not None or "username" not in entries.columns:
+        entries = entries.withColumn("username", F.lit(username) if username is not None else F.current_user())
+    order = [F.col(time_col).asc_nulls_first(), F.col(tie_col).asc()]
+    numbered = dense_ids(entries, minute_bucket(F.col(time_col)), order, first_audit_id, "audit_id")
+    return numbered.select(*AUDIT_COLUMNS, *[c for c in entries.columns if c not in AUDIT_COLUMNS])
+
+
 def statement_audit(resolved: DataFrame, first_audit_id: int = 4000) -> DataFrame:
     """Audit entries: DENIED for closed-calendar statements, ALLOWED with the
     number of rows touched for applied ones; constraint refusals get none."""
@@ -209,10 +230,8 @@ def statement_audit(resolved: DataFrame, first_audit_id: int = 4000) -> DataFram
         .otherwise(F.concat(F.lit("rows="), F.col("touched").cast("string"))).alias("row_id"),
         F.when(denied, F.lit("DENIED")).otherwise(F.lit("ALLOWED")).alias("status"),
         F.when(denied, F.lit(DENIED_DETAILS)).otherwise(F.lit(ALLOWED_DETAILS)).alias("details"))
-    numbered = dense_ids(entries, minute_bucket(F.col("submitted_at")),
-                         [F.col("submitted_at").asc_nulls_first(), F.col("statement_id").asc()],
-                         first_audit_id, "audit_id")
-    return numbered.select(*AUDIT_COLUMNS, "statement_id")
+    stamped = audit_entries(entries, "submitted_at", "statement_id", first_audit_id)
+    return stamped.select(*AUDIT_COLUMNS, "statement_id")
 
 
 def refused_statements(resolved: DataFrame) -> DataFrame:

@@ -293,3 +293,37 @@ def data_quality_report(requests: DataFrame, tables: dict[str, DataFrame]) -> Da
     ]
     return (reduce(DataFrame.unionByName, parts)
             .groupBy("table_name", "rule").agg(F.countDistinct("k").alias("rows")))
+
+
+# Time columns filled with the clock when a load does not carry them.
+CLOCK_DEFAULTS = {"event_time", "log_time", "created_at", "prediction_generated_at", "audit_time"}
+
+
+def conform_table(df: DataFrame, schema: T.StructType, as_of) -> DataFrame:
+    """Rows in a declared layout: each column cast to its declared type
+    (decimals rounded half away from zero, times cut to whole seconds, empty
+    text NULL); declared time columns the input lacks are filled with the
+    clock, other missing columns are NULL. ``conform_errors`` names, in column
+    order, the columns whose non-NULL value could not be held."""
+    from oreline.functions.columns import as_of_literal
+
+    present = set(df.columns)
+    cols, errors = [], []
+    for field in schema.fields:
+        name, dtype = field.name, field.dataType
+        if name not in present:
+            value = as_of_literal(as_of) if name in CLOCK_DEFAULTS else F.lit(None)
+            cols.append(value.cast(dtype).alias(name))
+            continue
+        src = F.col(name)
+        if isinstance(dtype, T.StringType):
+            value = blank_to_null(src.cast("string"))
+        elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+            value = F.date_trunc("second", src.try_cast(dtype)).cast(dtype)
+        else:
+            value = src.try_cast(dtype)
+        cols.append(value.alias(name))
+        errors.append(F.when(src.isNotNull() & value.isNull() & ~(src.cast("string") == F.lit("")), F.lit(name)))
+    out = df.select(*cols, F.array_compact(F.array(*errors)).alias("conform_errors")) if errors \
+        else df.select(*cols, F.array().cast("array<string>").alias("conform_errors"))
+    return out

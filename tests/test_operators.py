@@ -214,3 +214,33 @@ def test_arrival_window_totals_mostly_in_order(spark):
     for e in rows:
         xs = [x for x in rows if x[1] == e[1] and x[0] <= e[0] and x[2] >= e[2] - dt.timedelta(days=7)]
         assert got[e[0]] == (sum(x[3] for x in xs), len(xs))
+
+
+def test_conform_table_rounds_cuts_and_fills(spark):
+    from oreline.operators.quality import conform_table
+    from oreline.schemas import EXTRACTION_EVENT
+
+    raw = spark.createDataFrame(
+        [(1, "5", D("1.0005"), TS(2025, 11, 1, 8, 0, 1, 999999), ""),
+         (2, "x", D("123456789012.5"), None, "op")],
+        "event_id bigint, site_id string, quantity_tonnes decimal(18,4), event_time timestamp_ntz, recorded_by string")
+    got = {r.event_id: r for r in conform_table(raw, EXTRACTION_EVENT, TS(2025, 11, 15, 12)).collect()}
+    assert got[1].quantity_tonnes == D("1.001") and got[1].event_time == TS(2025, 11, 1, 8, 0, 1)
+    assert got[1].recorded_by is None and got[1].site_id == 5 and got[1].conform_errors == []
+    assert got[2].conform_errors == ["site_id", "quantity_tonnes"] and got[2].event_time is None
+    no_time = conform_table(raw.drop("event_time"), EXTRACTION_EVENT, TS(2025, 11, 15, 12)).first()
+    assert no_time.event_time == TS(2025, 11, 15, 12)
+
+
+def test_audit_entries_stamp_ids_time_and_user(spark):
+    entries = spark.createDataFrame(
+        [(2, TS(2025, 11, 2), "DML", "MINE_SITE", "rows=1", "ALLOWED", "ok"),
+         (1, TS(2025, 11, 1), "DML", "CREW", "rows=2", "ALLOWED", "ok"),
+         (3, None, "BATCH_CHECK", "CREW", None, "DENIED", "no")],
+        "k bigint, audit_time timestamp_ntz, operation string, table_name string, row_id string, "
+        "status string, details string")
+    got = control.audit_entries(entries, "audit_time", "k", 4000, username="made-up user").collect()
+    assert sorted((r.k, r.audit_id) for r in got) == [(1, 4001), (2, 4002), (3, 4000)]
+    assert {r.username for r in got} == {"made-up user"}
+    clock = control.audit_entries(entries, "audit_time", "k", 1, as_of=TS(2025, 11, 15, 12)).collect()
+    assert {r.audit_time for r in clock} == {TS(2025, 11, 15, 12)} and all(r.username for r in clock)
