@@ -205,9 +205,11 @@ def approx_tonnage_quantiles(events: DataFrame, as_of=DEFAULT_AS_OF, days: int =
                     F.col("q")[1].cast(T.DecimalType(12, 3)).alias("p95")))
 
 
-def approx_distinct_operators(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_operators(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct recorders per (site, day), HyperLogLog++ sketches.
 
+    A 1% relative standard error keeps the 5% tolerance at five standard
+    errors (sketch buffers of about 12 KB per site-day, merged map-side).
     Repeated event rows cannot change a distinct count, so no de-duplication
     shuffle is needed.
     """
