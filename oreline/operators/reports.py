@@ -251,3 +251,25 @@ def equipment_misassignment(events: DataFrame, equipment: DataFrame) -> DataFram
             .groupBy("site_id", "equip_id", "equip_site")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.sum("quantity_tonnes").cast(T.DecimalType(22, 3)).alias("tonnes")))
+
+
+def grade_by_material(events: DataFrame, samples: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Mean assay grade per site and folded material since ``today - days``.
+
+    Samples count as in the daily summary (grade NULL or within 0..100, each
+    sample once) and are reduced per event before joining the events; the mean
+    is over samples, rounded half up to 4 places, NULL when no sample has a grade.
+    """
+    from oreline.operators.production import event_grades
+
+    start = day_start(_since(days, as_of))
+    recent = unique_events(events.select("event_id", "site_id", "event_time", "material_type")
+                           .where(F.col("event_time") >= start))
+    joined = recent.join(event_grades(samples), "event_id", "left")
+    agg = (joined.groupBy("site_id", folded_material(F.col("material_type")).alias("material"))
+           .agg(F.count(F.lit(1)).alias("events"),
+                F.coalesce(F.sum("samples"), F.lit(0)).cast("bigint").alias("samples"),
+                F.sum("grade_sum").alias("gs"), F.coalesce(F.sum("grade_n"), F.lit(0)).alias("gn")))
+    return agg.select("site_id", "material", "events", "samples",
+                      F.when(F.col("gn") > 0, round_ratio_half_up(F.col("gs"), F.col("gn"), 4, T.DecimalType(6, 4)))
+                      .alias("avg_grade"))

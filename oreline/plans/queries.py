@@ -490,3 +490,8 @@ def material_mix_by_site(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
 def equipment_misassignment(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return reports.equipment_misassignment(t.extraction_event, t.equipment)
+
+
+def grade_by_material(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reports.grade_by_material(t.extraction_event, t.lab_sample, as_of)
