@@ -273,3 +273,16 @@ def grade_by_material(events: DataFrame, samples: DataFrame, as_of=DEFAULT_AS_OF
     return agg.select("site_id", "material", "events", "samples",
                       F.when(F.col("gn") > 0, round_ratio_half_up(F.col("gs"), F.col("gn"), 4, T.DecimalType(6, 4)))
                       .alias("avg_grade"))
+
+
+def idle_equipment_report(events: DataFrame, equipment: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Machines without events since midnight ``today - days``, with their stored
+    status and last event time (NULL when they never had one). Events are
+    reduced to one latest time per machine (map-side) before the join."""
+    start = day_start(_since(days, as_of))
+    last = (events.where(F.col("event_time").isNotNull())
+            .groupBy("equip_id").agg(F.max("event_time").alias("last_event_time")))
+    return (equipment.select("equip_id", "equip_name", "site_id", "status")
+            .join(last, "equip_id", "left")
+            .where(F.col("last_event_time").isNull() | (F.col("last_event_time") < start))
+            .withColumn("idle_days", F.datediff(date_literal(today_of(as_of)), F.to_date("last_event_time"))))

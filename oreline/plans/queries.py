@@ -495,3 +495,8 @@ def equipment_misassignment(spark: SparkSession, source_dir: str) -> DataFrame:
 def grade_by_material(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
     return reports.grade_by_material(t.extraction_event, t.lab_sample, as_of)
+
+
+def idle_equipment_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return reports.idle_equipment_report(t.extraction_event, t.equipment, as_of)
