@@ -95,3 +95,33 @@ def test_anomaly_summary_stream_restart(spark, sf, tmp_path):
     from tests.compare import duck
     expected = duck(sf, "SELECT CAST(log_time AS DATE), anomaly_type, count(*) FROM anomaly_log GROUP BY 1, 2")
     assert_same(rows_of(got), expected)
+
+
+def test_event_change_stream_restart(spark, sf, tmp_path):
+    import pyarrow as pa
+
+    import pyarrow.compute as pc
+
+    arrow = pq.read_table(sf / "event_change.parquet")
+    table = arrow.select(["statement_id", "submitted_at"]).to_pandas()
+    first_time = table.groupby("statement_id")["submitted_at"].min()
+    # statements in application order: NULL times first, then by time and id
+    order = sorted(first_time.index, key=lambda s: (first_time.notna()[s],
+                                                     first_time[s].value if first_time.notna()[s] else 0, s))
+    n = len(order)
+    thirds = [order[: n // 3], order[n // 3: 2 * n // 3], order[2 * n // 3:]]
+    src = tmp_path / "changes"
+    src.mkdir()
+    pending = []
+    for i, ids in enumerate(thirds):
+        part = arrow.filter(pc.is_in(arrow["statement_id"], value_set=pa.array(ids, type=pa.int64())))
+        target = src / f"part-{i:04d}.parquet"
+        if i == 0:
+            pq.write_table(part, target)
+        else:
+            pending.append((part, target))
+    state = str(tmp_path / "state")
+    jobs.run_event_changes(spark, str(src), str(sf), state, max_files=1)
+    finish(pending)
+    got = jobs.run_event_changes(spark, str(src), str(sf), state, max_files=1)
+    assert_same(rows_of(got), rows_of(queries.apply_event_changes(spark, str(sf), write=False)))
