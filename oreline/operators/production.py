@@ -66,6 +66,9 @@ def summarise_days(events: DataFrame, samples: DataFrame, as_of=DEFAULT_AS_OF,
     if end is not None:
         ev = ev.where(F.col("event_time") < day_start(end + dt.timedelta(days=1)))
     ev = unique_events(ev)
+    if start is not None or end is not None:
+        # only samples of the range's events matter: filter them before aggregating
+        samples = samples.join(ev.select("event_id"), "event_id", "left_semi")
     joined = ev.join(event_grades(samples), "event_id", "left")
     weight = F.lit(1) if count_events_once else F.greatest(F.coalesce(F.col("samples"), F.lit(0)), F.lit(1))
     tonnes = F.col("quantity_tonnes") * weight
