@@ -122,8 +122,9 @@ def run_extractions(spark: SparkSession, stream_path: str, tables_dir: str, stat
 def _grade_samples(samples: DataFrame, events: DataFrame) -> DataFrame:
     """Samples with the event's day and site, and whether they count for grades
     (a stored event and a grade that is NULL or within 0..100)."""
-    ev = unique_events(events.select("event_id", "site_id", "event_time")) \
-        .select("event_id", F.col("site_id").alias("ev_site"), F.to_date("event_time").alias("report_date"))
+    named = samples.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    ev = (unique_events(events.select("event_id", "site_id", "event_time").join(named, "event_id", "left_semi"))
+          .select("event_id", F.col("site_id").alias("ev_site"), F.to_date("event_time").alias("report_date")))
     s = samples.join(ev, "event_id", "left")
     ok = F.col("ev_site").isNotNull() & production.valid_grade(F.col("assay_grade"))
     return s.withColumn("counts", ok).withColumn("site_id", F.col("ev_site")).drop("ev_site")
@@ -148,8 +149,13 @@ def run_grade_refresh(spark: SparkSession, stream_path: str, tables_dir: str, st
         state.put("samples", judged.where(F.col("counts")).select("sample_id", "event_id", "assay_grade"), batch_id)
         touched = judged.where(F.col("counts") & F.col("report_date").isNotNull()) \
             .select("report_date", "site_id").distinct()
-        all_samples = state.get("samples", sample_schema, upto=batch_id)
-        grades = production.touched_grades(all_samples, events).join(touched, ["report_date", "site_id"], "left_semi")
+        # only events of touched site-days, and only their samples, are read again
+        touched_events = (events.select("event_id", "site_id", "event_time")
+                          .withColumn("report_date", F.to_date("event_time"))
+                          .join(touched, ["report_date", "site_id"], "left_semi").drop("report_date"))
+        all_samples = (state.get("samples", sample_schema, upto=batch_id)
+                       .join(touched_events.select("event_id"), "event_id", "left_semi"))
+        grades = production.touched_grades(all_samples, touched_events)
         stored_keys = daily.select("report_date", "site_id").distinct()
         state.put("grade_updates", grades.join(stored_keys, ["report_date", "site_id"], "left_semi"), batch_id)
 
