@@ -215,7 +215,8 @@ def run_daily_production(spark: SparkSession, events_path: str, samples_path: st
                    .distinct())
         # the semi join on the date partition column lets dynamic pruning skip untouched dates
         affected = all_ev.join(touched, ["report_date", "site_id"], "left_semi").select(*ev_cols)
-        state.put("summary", production.summarise_days(affected, all_sm, now), batch_id)
+        affected_samples = all_sm.join(affected.select("event_id"), "event_id", "left_semi")
+        state.put("summary", production.summarise_days(affected, affected_samples, now), batch_id)
 
     feed = ev.unionByName(sm).dropDuplicates(["kind", "event_id", "sample_id"])
     run_available(feed, process, f"{state_root}/checkpoint")
