@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oreline.llm import byte_bpe, html_text, packing, token_files
+from oreline.llm import byte_bpe, html_text, packing, quality_classifier, quality_rules, token_files
+from oreline.llm.statistics import COUNTS
 from oreline.llm.tokens import vocabulary_path
 from oreline.session import run_folder
 
@@ -56,3 +57,17 @@ def encode_documents(spark: SparkSession, source_dir: str, vocabularies: str | N
     encoded = byte_bpe.encode(table(spark, source_dir, "documents"), ranks)
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
                           F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def apply_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    found = quality_rules.apply_rules(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+    return found.select("doc_id", *COUNTS, "base_failed", "kept")
+
+
+def score_document_quality(spark: SparkSession, source_dir: str, folds: int = 5, threshold: float = 0.3) -> DataFrame:
+    """Quality scores of all documents by a classifier that never saw the labels of one fold."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    scored = quality_classifier.score_quality(docs.select("doc_id", "text"), labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -73,12 +73,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def window_hashes(w: Words, size: int, short: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(w: Words, size: int, short: bool = True, lasting: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words within a text, and the text of each run.
 
-    With ``short``, a text with fewer words (but at least one) gives one run of all its words.
+    With ``short``, a text with fewer words (but at least one) gives one run of all its words. Without
+    ``lasting``, hashes are quicker to make but can only be compared within the same batch of texts.
     """
-    h, n = w.hashes(), np.diff(w.starts)
+    h = w.hashes() if lasting else mix(w.ids.astype(np.uint64) + np.uint64(1))
+    n = np.diff(w.starts)
     count = np.maximum(n - size + 1, (n > 0).astype(np.int64) if short else 0)
     owner = np.repeat(np.arange(len(n)), count)
     first = w.starts[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
@@ -86,6 +88,8 @@ def window_hashes(w: Words, size: int, short: bool = True) -> tuple[np.ndarray,
     end = w.starts[owner + 1] if len(owner) else first
     padded = np.append(h, np.zeros(size, np.uint64))
     for j in range(size):
-        part = np.where(first + j < end, padded[first + j], np.uint64(0))
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + part + np.uint64(j + 1))
-    return out, owner
+        part = padded[first + j]
+        if short:
+            part = np.where(first + j < end, part, np.uint64(0))
+        out = out * np.uint64(0x9E3779B97F4A7C15) + part
+    return mix(out), owner
