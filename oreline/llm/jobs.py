@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oreline.llm import byte_bpe, html_text, packing, quality_classifier, quality_rules, token_files
+from oreline.llm import byte_bpe, html_text, packing, quality_classifier, quality_rules, simhash, token_files
 from oreline.llm.statistics import COUNTS
 from oreline.llm.tokens import vocabulary_path
 from oreline.session import run_folder
@@ -71,3 +71,9 @@ def score_document_quality(spark: SparkSession, source_dir: str, folds: int = 5,
     docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
     scored = quality_classifier.score_quality(docs.select("doc_id", "text"), labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def link_near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint (hexadecimal) of every document and the group of near-duplicates it is in."""
+    found = simhash.link_near_duplicates(table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
