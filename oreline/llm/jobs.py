@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oreline.llm import byte_bpe, html_text, packing, quality_classifier, quality_rules, simhash, token_files
+from oreline.llm import byte_bpe, html_text, line_dedup, packing, quality_classifier, quality_rules, simhash, token_files
 from oreline.llm.statistics import COUNTS
 from oreline.llm.tokens import vocabulary_path
 from oreline.session import run_folder
@@ -77,3 +77,8 @@ def link_near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataF
     """SimHash fingerprint (hexadecimal) of every document and the group of near-duplicates it is in."""
     found = simhash.link_near_duplicates(table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def remove_repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without lines that nearly repeat an earlier one, and the numbers of those lines."""
+    return line_dedup.remove_repeated_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
