@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oreline.llm import byte_bpe, html_text, line_dedup, packing, quality_classifier, quality_rules, simhash, token_files
+from oreline.llm import byte_bpe, html_text, language_model, line_dedup, packing, quality_classifier, quality_rules, simhash, token_files
 from oreline.llm.statistics import COUNTS
 from oreline.llm.tokens import vocabulary_path
 from oreline.session import run_folder
@@ -82,3 +82,13 @@ def link_near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataF
 def remove_repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without lines that nearly repeat an earlier one, and the numbers of those lines."""
     return line_dedup.remove_repeated_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def score_document_language(spark: SparkSession, source_dir: str, folds: int = 7, held_out: int = 2, tune: int = 3) -> DataFrame:
+    """Language-model scores of all documents; one fold is never learned from, one only sets the weights."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    role = F.when(fold == held_out, language_model.HELD_OUT).when(fold == tune, language_model.TUNE).otherwise(language_model.TRAIN)
+    scored = language_model.score_texts(docs.withColumn("role", role), "role")
+    return scored.select("doc_id", (F.col("role") == language_model.HELD_OUT).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -73,14 +73,16 @@ def fit(x: np.ndarray, y: np.ndarray, shrinkage: float = SHRINKAGE) -> Discrimin
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id",
-                  text_column: str = "text", name: str = "score", sample: int = SAMPLE) -> DataFrame:
+                  text_column: str = "text", name: str = "score", sample: int = SAMPLE,
+                  examples: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the probability (0 to 1) that a document is of good quality, from its text alone.
 
     A null text scores as an empty one. All rows and other columns stay; a column called ``name`` is
     replaced. The classifier learns from at most ``sample`` of the labelled documents, however large the
-    tables; where these hold fewer than two of either label, every score is 0.5.
+    tables, whose texts ``examples`` holds if ``docs`` does not. With fewer than two of either label every
+    score is 0.5.
     """
-    model = fit(*labelled_sample(docs, labels, label, id_column, text_column, sample))
+    model = fit(*labelled_sample(docs if examples is None else examples, labels, label, id_column, text_column, sample))
     kept = [f for f in docs.schema.fields if f.name != name]
     names = [f.name for f in kept]
 

@@ -109,15 +109,17 @@ def fit(x: np.ndarray, y: np.ndarray) -> Forest:
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id",
-                text_column: str = "text", sample: int = SAMPLE) -> DataFrame:
+                text_column: str = "text", sample: int = SAMPLE,
+                examples: DataFrame | None = None) -> DataFrame:
     """Add document counts, ``base_failed`` and ``kept`` to the documents, which all stay.
 
     A document fails the fixed limits with fewer than 20 words, or with over 30 % of its words in windows
     of eight words that it repeats; of the others the trees keep those more likely good than not. A null
     text counts as empty. Columns of ``docs`` with the name of a result are replaced. The trees learn from
-    at most ``sample`` labelled documents, however large the tables.
+    at most ``sample`` labelled documents, however large the tables,
+    whose texts ``examples`` holds if ``docs`` does not.
     """
-    forest = fit(*labelled_sample(docs, labels, label, id_column, text_column, sample))
+    forest = fit(*labelled_sample(docs if examples is None else examples, labels, label, id_column, text_column, sample))
     results = [*COUNTS, "base_failed", "kept"]
     kept = [f for f in docs.schema.fields if f.name not in results]
     names = [f.name for f in kept]

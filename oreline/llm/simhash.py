@@ -105,3 +105,14 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     named = named.join(named.groupBy("component").agg(F.min("first").alias("least")), "component").select("f", "least")
     named = smallest.join(named, "f", "left").select("f", F.coalesce("least", "first").alias("component_id"))
     return prints.join(named, "f").select(F.col("id").alias(id_column), F.col("f").alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents without near-duplicates: of each linked group the one with the smallest id stays.
+
+    All columns stay. Of rows that repeat an id at most one stays.
+    """
+    linked = link_near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
+    first = linked.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("kept_id")).distinct()
+    return docs.join(first, docs[id_column].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates([id_column])
