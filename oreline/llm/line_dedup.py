@@ -2,8 +2,8 @@
 
 A line is the set of its words. Two lines match where the Jaccard similarity of their sets reaches a
 threshold. Words are ordered from rare to frequent, so that matching sets must share a word among their
-first few; the lengths of the sets and the places of the shared word rule out most other pairs, and the
-remaining ones are compared word by word. Equal sets are joined as one.
+first few; the lengths of the sets, the places of the shared word and a sketch of the words rule out most
+other pairs, and the remaining ones are compared word by word. Equal sets are joined as one.
 
 Everything here is a Spark expression; no row leaves the JVM.
 """
@@ -38,7 +38,11 @@ def rarity(docs: DataFrame, text: str) -> Column:
 
 
 def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int, min_words: int) -> DataFrame:
-    """Lines with enough different words: document, line number, hash, set signature, size and prefix."""
+    """Lines with enough different words: document, line number, hash, set signature, size, sketch and prefix.
+
+    The sketch holds for each of 64 groups of words whether the line has an odd number of them, so that two
+    sketches never differ in more bits than their lines in words.
+    """
     ranks = rarity(docs, text)
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
     hashed = F.array_distinct(F.transform(line_words(F.col("line")), lambda w: F.xxhash64(w)))
@@ -49,7 +53,8 @@ def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int, min
 
     lines = lines.withColumn("words", F.sort_array(F.flatten(F.transform(F.array(ranks), keys)))).withColumn("size", F.size("words"))
     prefix = F.expr(f"slice(words, 1, size - cast((size * {percent} + 99) DIV 100 AS int) + 1)")
-    return lines.select("doc", "n", "line", F.xxhash64("words").alias("same"), "size", prefix.alias("prefix"))
+    sketch = F.aggregate("words", F.lit(0).cast("bigint"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63).cast("int"))))
+    return lines.select("doc", "n", "line", F.xxhash64("words").alias("same"), "size", sketch.alias("sketch"), prefix.alias("prefix"))
 
 
 def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
@@ -57,13 +62,14 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     folder = run_folder(docs.sparkSession, "lines")
     describe_lines(docs, id_column, text, percent, min_words).write.parquet(folder)
     lines = docs.sparkSession.read.parquet(folder)
-    sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "prefix")).alias("first")).select("same", "first.*")
-    starts = sets.select("doc", "n", "line", "size", F.posexplode("prefix").alias("place", "word"))
+    sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "prefix")).alias("first")).select("same", "first.*")
+    starts = sets.select("doc", "n", "line", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
     a, b = starts.alias("a"), starts.alias("b")
     earlier = F.struct("a.doc", "a.n", "a.line") < F.struct("b.doc", "b.n", "b.line")
     shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))  # at most, if no earlier word is shared
     near = ((F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-            & (shared * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent))
+            & (shared * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent)
+            & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)))
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & earlier & near).select(
         F.struct("a.doc", "a.n", "a.line").alias("a"), F.struct("b.doc", "b.n", "b.line").alias("b")).distinct()
 
