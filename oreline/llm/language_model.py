@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,16 @@ BUCKETS, STEPS = 32, 10
 PAIR_CELLS, WORD_CELLS = 82, 122
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers with their highest bytes together, which hardly differ among sorted or small ones."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
 def _chunks(docs: DataFrame, id_column: str, text_column: str, role: str) -> DataFrame:
     """Chunks of documents: ids, roles, numbers of words, coded words and the hash behind each code."""
     source = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].cast("string").alias("text"), docs[role].cast("int").alias("role"))
@@ -50,7 +61,7 @@ def _chunks(docs: DataFrame, id_column: str, text_column: str, role: str) -> Dat
                 yield pa.RecordBatch.from_arrays([
                     pa.array([chunk]), pa.array([part.column("id").to_pylist()], pa.list_(pa.int64())),
                     pa.array([part.column("role").to_pylist()], pa.list_(pa.int32())), pa.array([np.diff(w.starts)], pa.list_(pa.int32())),
-                    pa.array([w.ids.astype("<i4").tobytes()]), pa.array([first.tobytes()])],
+                    pa.array([_pack(w.ids.astype("<i4"))]), pa.array([_pack(first)])],
                     ["chunk", "ids", "roles", "sizes", "codes", "hashes"])
                 chunk += 1
 
@@ -66,7 +77,7 @@ class Chunk:
     def __init__(self, row: dict):
         self.ids, roles = row["ids"], np.array([HELD_OUT if r is None else r for r in row["roles"]], np.int64)
         sizes = np.array(row["sizes"], np.int64)
-        words = np.frombuffer(row["hashes"], np.uint64)[np.frombuffer(row["codes"], "<i4")]
+        words = _unpack(row["hashes"], "<u8")[_unpack(row["codes"], "<i4")]
         self.owner = np.repeat(np.arange(len(sizes)), sizes + 1)
         self.role = roles[self.owner]
         tokens = np.full(len(self.owner), END)
@@ -79,7 +90,7 @@ class Chunk:
         for order, keys in enumerate(self.keys, 1):
             _, place = np.unique(keys, return_inverse=True)
             own = sorted((a for a in answers if a["size"] == order), key=lambda a: a["part"])
-            out.append(tuple(np.frombuffer(b"".join(a[c] for a in own), "<u4")[place].astype(np.int64) for c in ("train", "tune")))
+            out.append(tuple(np.concatenate([_unpack(a[c], "<u4") for a in own])[place].astype(np.int64) for c in ("train", "tune")))
         return out
 
 
@@ -99,7 +110,7 @@ def _ask(parts: int):
                     found, place = np.unique(keys, return_inverse=True)
                     own = [np.bincount(place, chunk.role >= TRAIN, len(found)), np.bincount(place, chunk.role == TUNE, len(found))]
                     at = np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
-                    rows = [(order, p, row["chunk"], found[lo:hi].tobytes(), *(c[lo:hi].astype("<u4").tobytes() for c in own))
+                    rows = [(order, p, row["chunk"], _pack(found[lo:hi]), *(_pack(c[lo:hi].astype("<u4")) for c in own))
                             for p, (lo, hi) in enumerate(zip(at[:-1], at[1:])) if hi > lo]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _REQUEST.types)], _REQUEST.names)
     return run
@@ -111,13 +122,13 @@ _ANSWER = pa.schema([("size", pa.int32()), ("part", pa.int32()), ("chunk", pa.in
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Sum the counts of each key over all chunks; ``known`` has the number of keys seen in training."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in requests.column("keys")]
+    keys = [_unpack(k.as_py(), "<u8") for k in requests.column("keys")]
     found, place = np.unique(np.concatenate(keys), return_inverse=True)
     ends, columns = np.cumsum([len(k) for k in keys])[:-1], []
     for name in ("train", "tune"):
-        own = np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in requests.column(name)])
+        own = np.concatenate([_unpack(c.as_py(), "<u4") for c in requests.column(name)])
         columns.append(np.bincount(place, own, len(found)))
-    blobs = [[p.tobytes() for p in np.split(np.minimum(c, 2**32 - 1).astype("<u4")[place], ends)] for c in columns]
+    blobs = [[_pack(p) for p in np.split(np.minimum(c, 2**32 - 1).astype("<u4")[place], ends)] for c in columns]
     known = [int((columns[0] > 0).sum())] + [0] * (len(keys) - 1)
     return pa.table([requests.column("size"), requests.column("part"), requests.column("chunk"),
                      pa.array(blobs[0], pa.binary()), pa.array(blobs[1], pa.binary()), pa.array(known, pa.int64())], schema=_ANSWER)
