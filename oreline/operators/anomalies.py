@@ -136,11 +136,10 @@ def volume_anomalies_replay(events: DataFrame, days: int = 7) -> DataFrame:
 
 def with_log_ids(flagged: DataFrame, first_id: int) -> DataFrame:
     """Anomaly log rows with dense new log ids in (log_time, event_id) order."""
-    from oreline.operators.ids import dense_ids, minute_bucket
+    from oreline.operators.ids import dense_ids
 
     rows = flagged.select("event_id", "log_time", "anomaly_type", "details")
-    return dense_ids(rows, minute_bucket(F.col("log_time")),
-                     [F.col("log_time").asc_nulls_first(), F.col("event_id").asc()], first_id, "log_id") \
+    return dense_ids(rows, [F.col("log_time").asc_nulls_first(), F.col("event_id").asc()], first_id, "log_id") \
         .select("log_id", "event_id", "log_time", "anomaly_type", "details")
 
 

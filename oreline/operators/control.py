@@ -26,7 +26,7 @@ from oreline.functions.columns import (
     gate_reason,
     too_long,
 )
-from oreline.operators.ids import dense_ids, minute_bucket
+from oreline.operators.ids import dense_ids
 from oreline.operators.ingest import with_holiday_flag
 from oreline.operators.quality import flag_known
 from oreline.schemas import AUDIT_COLUMNS, EVENT_COLUMNS
@@ -113,8 +113,7 @@ def _row_breaks(row_bad: F.Column) -> F.Column:
 
 
 def resolve_statements(changes: DataFrame, events: DataFrame, samples: DataFrame, sites: DataFrame,
-                       equipment: DataFrame, crew: DataFrame, holidays: DataFrame,
-                       max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+                       equipment: DataFrame, crew: DataFrame, holidays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(statements with ``accepted`` and ``reason``, change rows with ``exists_before``)."""
     st = statements(changes, holidays)
     rows = _change_rows(changes, events, samples, sites, equipment, crew)
@@ -133,12 +132,10 @@ def resolve_statements(changes: DataFrame, events: DataFrame, samples: DataFrame
     cand = rows.join(st.where(F.col("accepted").isNull()).select("statement_id"), "statement_id", "left_semi")
     cand = cut_lineage(cand.select("statement_id", "submitted_at", "op", "event_id", "base_exists",
                                    "has_samples", row_bad.alias("row_bad")))
-    rounds = 0
     while True:
         undecided = st.where(F.col("accepted").isNull()).count()
-        if undecided == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if undecided == 0:
             break
-        rounds += 1
         cur = cand.join(st.select("statement_id", "accepted"), "statement_id", "left")
         pending = F.sum(F.when(F.col("accepted").isNull() & F.col("op").isin(*EFFECT_OPS), 1).otherwise(0)) \
             .over(_order_window())
@@ -213,7 +210,7 @@ def audit_entries(entries: DataFrame, time_col: str, tie_col: str, first_audit_i
     if username is not None or "username" not in entries.columns:
         entries = entries.withColumn("username", F.lit(username) if username is not None else F.current_user())
     order = [F.col(time_col).asc_nulls_first(), F.col(tie_col).asc()]
-    numbered = dense_ids(entries, minute_bucket(F.col(time_col)), order, first_audit_id, "audit_id")
+    numbered = dense_ids(entries, order, first_audit_id, "audit_id")
     return numbered.select(*AUDIT_COLUMNS, *[c for c in entries.columns if c not in AUDIT_COLUMNS])
 
 

@@ -158,6 +158,8 @@ def nightly_cycle_replay(events: DataFrame, samples: DataFrame, daily: DataFrame
     lo, hi = parse_day(from_date), parse_day(to_date)
     first_fresh, last_fresh = lo - dt.timedelta(days=1), hi - dt.timedelta(days=1)
     fresh = summarise_days(events, samples, dt.datetime.combine(lo, dt.time(run_hour)), first_fresh, last_fresh)
+    night = F.concat(F.date_add("report_date", 1).cast("string"), F.lit(f" {run_hour:02d}:00:00"))
+    fresh = fresh.withColumn("created_at", F.to_timestamp(night).cast(T.TimestampNTZType()))
     fresh_rows = fresh.select("site_id", "report_date", "total_tonnes")
     # Nights for every site that has stored or fresh rows.
     nights = (daily.select("site_id").unionByName(fresh_rows.select("site_id")).distinct()
@@ -213,14 +215,13 @@ def nightly_cycle_replay(events: DataFrame, samples: DataFrame, daily: DataFrame
     return summary, kept.unionByName(replaced)
 
 
-def learned_site_forecast(daily: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = HORIZON,
-                          min_rows: int = 3) -> DataFrame:
+def learned_site_forecast(daily: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = HORIZON) -> DataFrame:
     """Seven-day forecast per site from a model fitted to its stored history.
 
     The model is a least-squares linear trend over the day number plus a
     weekday effect (the mean residual of that weekday), fitted with grouped
     sums only -- one pass per site group, any number of sites. Predictions are
-    floored at zero; sites with fewer than ``min_rows`` totals get none.
+    floored at zero; a site with only one or two totals is given their mean.
     """
     today = today_of(as_of)
     base = date_literal(today)
@@ -229,10 +230,10 @@ def learned_site_forecast(daily: DataFrame, as_of=DEFAULT_AS_OF, horizon: int =
                     F.col("total_tonnes").cast("double").alias("y"), F.weekday("report_date").alias("wd")))
     fit = (hist.groupBy("site_id")
            .agg(F.count(F.lit(1)).alias("m"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-           .where(F.col("m") >= min_rows))
+                F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy")))
     denom = F.col("m") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("m") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    enough = F.col("m") >= 3
+    slope = F.when(enough & (denom != 0), (F.col("m") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("m"))
     resid = (hist.join(fit.select("site_id", "slope", "intercept"), "site_id")
              .withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")))
@@ -242,7 +243,7 @@ def learned_site_forecast(daily: DataFrame, as_of=DEFAULT_AS_OF, horizon: int =
               .withColumn("forecast_date", F.date_add(base, F.col("k")))
               .withColumn("wd", F.weekday("forecast_date")))
     pred = F.greatest(F.col("intercept") + F.col("slope") * F.col("k").cast("double")
-                      + F.coalesce(F.col("effect"), F.lit(0.0)), F.lit(0.0))
+                      + F.when(enough, F.coalesce(F.col("effect"), F.lit(0.0))).otherwise(F.lit(0.0)), F.lit(0.0))
     return (future.join(resid, ["site_id", "wd"], "left")
             .select("site_id", "forecast_date", F.round(pred, 3).cast(DAILY_TONNES).alias("predicted_tonnes"),
                     F.col("slope").alias("trend_per_day"), F.col("m").alias("training_rows"),

@@ -1,9 +1,9 @@
 """Dense, increasing ids in a given order without a single-task global sort.
 
-Rows are bucketed on a coarse prefix of the sort key (for times: the minute),
-bucket sizes are counted, their running offsets computed over the (small)
-bucket table, and each row adds its ``row_number`` within its bucket. The
-result equals a global ``row_number`` while every bucket sorts in its own task.
+Rows are spread over tasks by ranges of the whole sort key and written with the number of their range.
+Range sizes are counted, their running offsets computed over the (small) table of ranges, and each row
+adds its ``row_number`` within its range. The result equals a global ``row_number``, and rows that share
+a time are still split by the rest of the key.
 """
 
 from __future__ import annotations
@@ -11,19 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from oreline.session import cut_lineage
 
-def minute_bucket(ts: Column, nulls_first: bool = True) -> Column:
-    """Bucket of a timestamp by minute; NULL times sort first (or last)."""
-    edge = F.lit(-(2 ** 62) if nulls_first else 2 ** 62).cast("bigint")
-    return F.coalesce(F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(60_000_000)).cast("bigint"), edge)
 
-
-def dense_ids(df: DataFrame, bucket: Column, order: list[Column], first_id: int, id_col: str) -> DataFrame:
-    """Add ``id_col`` = first_id, first_id + 1, ... following ``order``.
-
-    ``bucket`` must be non-decreasing in ``order`` (a prefix of the sort key).
-    """
-    b = df.withColumn("_bucket", bucket)
+def dense_ids(df: DataFrame, order: list[Column], first_id: int, id_col: str) -> DataFrame:
+    """Add ``id_col`` = first_id, first_id + 1, ... following ``order``."""
+    b = cut_lineage(df.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()))
     sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(running), F.lit(0))).drop("_size")
@@ -46,6 +39,5 @@ def assign_event_ids(requests: DataFrame, events: DataFrame) -> DataFrame:
     spark = requests.sparkSession
     start = next_id(spark, events, "event_id", 1000)
     reqs = requests.select("request_seq", "submitted_at").dropDuplicates(["request_seq"])
-    out = dense_ids(reqs, minute_bucket(F.col("submitted_at")),
-                    [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()], start, "event_id")
+    out = dense_ids(reqs, [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()], start, "event_id")
     return out.select("request_seq", "event_id")

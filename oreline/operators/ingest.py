@@ -37,7 +37,7 @@ from oreline.functions.columns import (
     gate_reason,
     too_long,
 )
-from oreline.operators.ids import dense_ids, minute_bucket, next_id
+from oreline.operators.ids import dense_ids, next_id
 from oreline.operators.quality import flag_known
 from oreline.schemas import EVENT_COLUMNS, TONNES
 from oreline.sources.tables import holiday_days, unique_events
@@ -139,8 +139,7 @@ def arrival_flags(accepted: DataFrame, stored: DataFrame, days: int = WINDOW_DAY
 def number_and_score(judged: DataFrame, events: DataFrame, first_event_id: int) -> DataFrame:
     """Accepted calls with dense new event ids, ``flagged`` and anomaly ``details``."""
     accepted = judged.where(F.col("reason").isNull())
-    numbered = dense_ids(accepted, minute_bucket(F.col("submitted_at")),
-                         [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()],
+    numbered = dense_ids(accepted, [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()],
                          first_event_id, "event_id")
     scored = arrival_flags(numbered, events)
     return scored.select("event_id", "site_id", "equip_id", "crew_id", "event_time", "quantity_tonnes",
@@ -204,8 +203,7 @@ def request_audit(judged: DataFrame, username: str = "svc_ingest", first_audit_i
         F.when(denied, F.lit(None).cast("string")).otherwise(F.lit("rows=1")).alias("row_id"),
         F.when(denied, F.lit("DENIED")).otherwise(F.lit("ALLOWED")).alias("status"),
         F.when(denied, F.lit(DENIED_DETAILS)).otherwise(F.lit(ALLOWED_DETAILS)).alias("details"))
-    numbered = dense_ids(entries, minute_bucket(F.col("submitted_at")),
-                         [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()],
+    numbered = dense_ids(entries, [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()],
                          first_audit_id, "audit_id")
     return numbered.select("request_seq", "audit_id", "audit_time", "username", "operation", "table_name",
                            "row_id", "status", "details")
@@ -230,8 +228,7 @@ def site_alerts(alerts: DataFrame, first_log_id: int) -> tuple[DataFrame, DataFr
     dense new log ids in (submitted_at, request_seq) order and a NULL event."""
     judged = judge_alerts(alerts)
     ok = judged.where(F.col("reason").isNull())
-    numbered = dense_ids(ok, minute_bucket(F.col("submitted_at")),
-                         [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()],
+    numbered = dense_ids(ok, [F.col("submitted_at").asc_nulls_first(), F.col("request_seq").asc()],
                          first_log_id, "log_id")
     rows = numbered.select("log_id", F.lit(None).cast("bigint").alias("event_id"),
                            F.col("submitted_at").cast(T.TimestampNTZType()).alias("log_time"),

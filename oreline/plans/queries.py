@@ -321,7 +321,9 @@ def record_extractions(spark: SparkSession, source_dir: str, username: str = "sv
     first_event = next_id(spark, t.extraction_event, "event_id", FIRST_IDS["extraction_event"])
     scored = write_and_read(ingest.number_and_score(judged, t.extraction_event, first_event), f"{folder}/calls")
     write_by_date(ingest.event_rows(scored), f"{folder}/extraction_event", "event_date", "event_id")
-    write_parquet(judged.where(F.col("reason").isNotNull()), f"{folder}/rejected_requests")
+    refused = judged.where(F.col("reason").isNotNull()).select("request_seq", "reason")
+    calls = t.extraction_request.dropDuplicates(["request_seq"])  # as they came, with unrounded tonnes
+    write_parquet(calls.join(refused, "request_seq"), f"{folder}/rejected_requests")
     write_parquet(ingest.request_audit(judged, username), f"{folder}/audit_log")
     first_log = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
     write_parquet(anomalies.with_log_ids(ingest.call_anomalies(scored), first_log), f"{folder}/anomaly_log")

@@ -55,7 +55,7 @@ def run_site_alerts(spark: SparkSession, stream_path: str, tables_dir: str, stat
     largest log id stored before the stream began."""
     t = Tables(spark, tables_dir)
     state = BatchState(spark, state_root)
-    first = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
+    first = state.first_id("log_id", lambda: next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"]))
     # repeated requests are dropped by the stream's own de-duplication state
     stream = _stream(spark, stream_path, max_files).dropDuplicates(["request_seq"])
     rows_schema = T.StructType([T.StructField("log_id", T.LongType()), T.StructField("event_id", T.LongType()),
@@ -85,8 +85,8 @@ def run_extractions(spark: SparkSession, stream_path: str, tables_dir: str, stat
     t = Tables(spark, tables_dir)
     state = BatchState(spark, state_root)
     base = t.extraction_event
-    first_event = next_id(spark, base, "event_id", FIRST_IDS["extraction_event"])
-    first_log = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
+    first_event = state.first_id("event_id", lambda: next_id(spark, base, "event_id", FIRST_IDS["extraction_event"]))
+    first_log = state.first_id("log_id", lambda: next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"]))
     masters = (t.mine_site, t.equipment, t.crew, t.public_holidays)
     stream = _stream(spark, stream_path, max_files).dropDuplicates(["request_seq"])
     result_schema = T.StructType([T.StructField("request_seq", T.LongType()), T.StructField("status", T.StringType()),
@@ -276,6 +276,11 @@ def run_volume_anomalies(spark: SparkSession, stream_path: str, state_root: str,
     batch, arrival-order window sums are exact (see ``arrival_window_totals``).
     """
     state = BatchState(spark, state_root)
+    flags_schema = T.StructType([
+        T.StructField("event_id", T.LongType()), T.StructField("site_id", T.LongType()),
+        T.StructField("quantity_tonnes", T.DecimalType(12, 3)), T.StructField("mean_tonnes", T.DoubleType()),
+        T.StructField("deviation_pct", T.DoubleType()), T.StructField("anomaly_type", T.StringType()),
+        T.StructField("details", T.StringType()), T.StructField("log_time", T.TimestampNTZType())])
     totals_schema = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("day", T.DateType()),
                                   T.StructField("ds", T.DecimalType(22, 3)), T.StructField("dn", T.LongType())])
 
@@ -311,4 +316,4 @@ def run_volume_anomalies(spark: SparkSession, stream_path: str, state_root: str,
 
     stream = _stream(spark, stream_path, max_files).dropDuplicates(["event_id"])
     run_available(stream, process, f"{state_root}/checkpoint")
-    return state.get("flags")
+    return state.get("flags", flags_schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,13 @@ class BatchState:
         self.root = root.rstrip("/")
         self.schemas: dict[str, T.StructType] = {}
 
+    def first_id(self, name: str, find: Callable[[], int]) -> int:
+        """The id that ``find`` gave when the stream first ran; later runs go on from it."""
+        path = f"{self.root}/first_{name}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            write_parquet(self.spark.createDataFrame([(find(),)], "n bigint"), path)
+        return self.spark.read.parquet(path).first()["n"]
+
     def put(self, name: str, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Write this batch's rows of ``name`` (replacing an earlier attempt),
         optionally partitioned further (partition columns go last in the schema)."""

@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from oreline.operators import forecast
 from oreline.plans import queries
 from tests.compare import duck
 
@@ -61,3 +62,11 @@ def test_learned_forecast_matches_a_direct_fit_and_beats_zero(spark, data_dir):
               for r in got if (r.site_id, r.forecast_date) in actual]
     baseline = [abs(actual[(r.site_id, r.forecast_date)]) for r in got if (r.site_id, r.forecast_date) in actual]
     assert errors and np.mean(errors) < np.mean(baseline)
+
+
+def test_sites_with_few_totals_are_forecast_by_their_mean(spark):
+    rows = [(1, dt.date(2025, 11, 10), 40), (2, dt.date(2025, 11, 10), 10), (2, dt.date(2025, 11, 12), 30)]
+    daily = spark.createDataFrame(rows, "site_id bigint, report_date date, total_tonnes int")
+    got = forecast.learned_site_forecast(daily, dt.datetime(2025, 11, 15, 12)).collect()
+    assert len(got) == 14
+    assert {(r.site_id, float(r.predicted_tonnes)) for r in got} == {(1, 40.0), (2, 20.0)}

@@ -180,11 +180,17 @@ def test_dense_ids_equal_a_global_row_number(spark):
     rng = random.Random(7)
     rows = [(i, TS(2025, 11, 1) + dt.timedelta(seconds=rng.randrange(0, 3 * 86400))) for i in range(500)]
     df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz")
-    got = ids.dense_ids(df, ids.minute_bucket(F.col("ts")), [F.col("ts"), F.col("k")], 10, "id")
+    got = ids.dense_ids(df, [F.col("ts"), F.col("k")], 10, "id")
     expected = {k: 10 + n for n, (k, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert {r.k: r.id for r in got.collect()} == expected
 
 
+def test_dense_ids_of_rows_that_share_a_time(spark):
+    df = spark.range(0, 1000, 1, 4).select(F.col("id").alias("k"), F.lit(TS(2025, 11, 1)).alias("ts"))
+    got = ids.dense_ids(df, [F.col("ts"), F.col("k").desc()], 5, "id")
+    assert {r.k: r.id for r in got.collect()} == {k: 5 + 999 - k for k in range(1000)}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_arrival_window_totals_equal_brute_force(spark, seed):
     rng = random.Random(seed)

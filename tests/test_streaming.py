@@ -1,7 +1,10 @@
 """Streams over several micro-batches, stopped and restarted, equal their batch jobs."""
 
+import shutil
 import time
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,6 +51,28 @@ def test_site_alerts_stream_restart(spark, sf, tmp_path):
     assert_same(rows_of(got), rows_of(queries.site_alerts(spark, str(sf), write=False)))
 
 
+def test_streams_without_new_files_return_the_same_rows(spark, sf, tmp_path):
+    split_into(sf / "extraction_event.parquet", tmp_path / "events", 1)
+    args = (spark, str(tmp_path / "events"), str(tmp_path / "state"))
+    assert_same(rows_of(jobs.run_volume_anomalies(*args)), rows_of(jobs.run_volume_anomalies(*args)))
+
+
+def test_ids_go_on_after_another_writer_added_rows(spark, sf, tmp_path):
+    tables = tmp_path / "tables"
+    shutil.copytree(sf, tables)
+    pending = split_into(sf / "alert_request.parquet", tmp_path / "alerts", 2, first=1)
+    args = (spark, str(tmp_path / "alerts"), str(tables), str(tmp_path / "state"))
+    jobs.run_site_alerts(*args)
+    log = pq.read_table(tables / "anomaly_log.parquet")
+    ids = pc.add(log.column("log_id"), 100_000)
+    other = log.set_column(log.schema.get_field_index("log_id"), "log_id", ids)  # made-up rows of another job
+    (tables / "anomaly_log.parquet").chmod(0o644)
+    pq.write_table(pa.concat_tables([log, other]), tables / "anomaly_log.parquet")
+    finish(pending)
+    found = sorted(r.log_id for r in jobs.run_site_alerts(*args).collect())
+    assert found == list(range(found[0], found[0] + len(found)))
+
+
 def test_extractions_stream_restart(spark, sf, tmp_path):
     src = tmp_path / "requests"
     pending = split_into(sf / "extraction_request.parquet", src, 3, first=1)
