@@ -46,7 +46,7 @@ def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int, min
     ranks = rarity(docs, text)
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
     hashed = F.array_distinct(F.transform(line_words(F.col("line")), lambda w: F.xxhash64(w)))
-    lines = lines.select("doc", "n", F.xxhash64("line").alias("line"), hashed.alias("words")).where(F.size("words") >= min_words)
+    lines = lines.select("doc", "n", F.hash("line").alias("line"), hashed.alias("words")).where(F.size("words") >= min_words)
 
     def keys(table: Column) -> Column:
         return F.transform("words", lambda h: F.get(table, h.bitwiseAND(COUNTERS - 1).cast("int")) + F.shiftrightunsigned(h, 9))
@@ -63,7 +63,7 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     describe_lines(docs, id_column, text, percent, min_words).write.parquet(folder)
     lines = docs.sparkSession.read.parquet(folder)
     sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "prefix")).alias("first")).select("same", "first.*")
-    starts = sets.select("doc", "n", "line", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
+    starts = sets.select("doc", "n", "line", "size", "sketch", F.posexplode(F.transform("prefix", lambda w: F.hash(w))).alias("place", "word"))
     a, b = starts.alias("a"), starts.alias("b")
     earlier = F.struct("a.doc", "a.n", "a.line") < F.struct("b.doc", "b.n", "b.line")
     shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))  # at most, if no earlier word is shared
@@ -78,7 +78,7 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     found = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc"))).select("doc", F.explode("wanted").alias("w"), "text")
     found = found.select(F.struct("doc", "w.n", "w.line").alias("l"), F.get(F.split("text", "\n"), F.col("w.n")).alias("line"))
-    found = found.where(F.xxhash64("line") == F.col("l.line")).select("l", F.array_distinct(line_words(F.col("line"))).alias("words"))
+    found = found.where(F.hash("line") == F.col("l.line")).select("l", F.array_distinct(line_words(F.col("line"))).alias("words"))
     found = found.dropDuplicates(["l"])
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
     overlap = F.size(F.array_intersect("x", "y"))
@@ -103,12 +103,11 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     docs = docs.drop(name)
     repeats = find_repeats(docs, id_column, text_column, percent, min_words)
-    gone = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "line"))).alias("gone")).select(F.struct("doc", "gone").alias("found"))
-    marked = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    marked = marked.join(gone, F.col("id").eqNullSafe(F.col("found.doc")), "left")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line, n: ~F.array_contains(F.col("found.gone"), F.struct(n.alias("n"), F.xxhash64(line).alias("line"))))
-    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    removed = F.coalesce(F.col("found.gone.n"), F.array().cast("array<int>"))
-    columns = [text.alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in docs.columns]
-    return marked.select(*columns, removed.alias(name))
+    gone = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "line"))).alias("gone"))
+    gone = gone.toDF("repeats of document", "repeats found")  # names that a table of documents will hardly have
+    text, found = docs[text_column], F.col("repeats found")
+    left = F.filter(F.split(text, "\n"), lambda line, n: ~F.array_contains(found, F.struct(n.alias("n"), F.hash(line).alias("line"))))
+    cleaned = F.when(found.isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_column)
+    removed = F.coalesce(found.getField("n"), F.array().cast("array<int>")).alias(name)
+    marked = docs.join(gone, docs[id_column].eqNullSafe(F.col("repeats of document")), "left")
+    return marked.select(*[cleaned if c == text_column else docs[c] for c in docs.columns], removed)
