@@ -54,39 +54,60 @@ def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int, min
     lines = lines.withColumn("words", F.sort_array(F.flatten(F.transform(F.array(ranks), keys)))).withColumn("size", F.size("words"))
     prefix = F.expr(f"slice(words, 1, size - cast((size * {percent} + 99) DIV 100 AS int) + 1)")
     sketch = F.aggregate("words", F.lit(0).cast("bigint"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63).cast("int"))))
-    return lines.select("doc", "n", "line", F.xxhash64("words").alias("same"), "size", sketch.alias("sketch"), prefix.alias("prefix"))
+    return lines.select("doc", "n", "line", F.xxhash64("words").alias("same"), "size", sketch.alias("sketch"),
+                        F.transform(prefix, lambda w: F.hash(w)).alias("prefix"))
 
 
-def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
-    """The lines to remove: ``doc``, line number ``n`` and the hash of the ``line``."""
-    folder = run_folder(docs.sparkSession, "lines")
-    describe_lines(docs, id_column, text, percent, min_words).write.parquet(folder)
-    lines = docs.sparkSession.read.parquet(folder)
-    sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "prefix")).alias("first")).select("same", "first.*")
-    starts = sets.select("doc", "n", "line", "size", "sketch", F.posexplode(F.transform("prefix", lambda w: F.hash(w))).alias("place", "word"))
-    a, b = starts.alias("a"), starts.alias("b")
-    earlier = F.struct("a.doc", "a.n", "a.line") < F.struct("b.doc", "b.n", "b.line")
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written to the shared folder and read again."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a word of both prefixes and that no filter rules out, with their sketches' distance."""
+    a, b = earlier.alias("a"), later.alias("b")
+    sizes, distance = F.col("a.size") + F.col("b.size"), F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
     shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))  # at most, if no earlier word is shared
     near = ((F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-            & (shared * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent)
-            & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & earlier & near).select(
-        F.struct("a.doc", "a.n", "a.line").alias("a"), F.struct("b.doc", "b.n", "b.line").alias("b")).distinct()
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("l")).distinct().groupBy("l.doc").agg(
-        F.collect_list(F.struct("l.n", "l.line")).alias("wanted"))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc"))).select("doc", F.explode("wanted").alias("w"), "text")
-    found = found.select(F.struct("doc", "w.n", "w.line").alias("l"), F.get(F.split("text", "\n"), F.col("w.n")).alias("line"))
-    found = found.where(F.hash("line") == F.col("l.line")).select("l", F.array_distinct(line_words(F.col("line"))).alias("words"))
-    found = found.dropDuplicates(["l"])
+            & (shared * (100 + percent) >= sizes * percent) & (distance * (100 + percent) <= sizes * (100 - percent)))
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id")) & near).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"), distance.alias("distance"))
+
+
+def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The later sets ``b`` of those pairs that reach the similarity, compared by the words of their texts."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
+    wanted = wanted.groupBy("doc").agg(F.collect_list(F.struct("id", "n", "line")).alias("wanted"))
+    found = texts.join(wanted, F.col("text of").eqNullSafe(F.col("doc"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    found = found.select("w.id", "w.line", F.get("lines", F.col("w.n")).alias("text")).where(F.hash("text") == F.col("line"))
+    found = found.dropDuplicates(["id"]).select("id", F.array_distinct(line_words(F.col("text"))).alias("words"))
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
-    overlap = F.size(F.array_intersect("x", "y"))
-    matched = both.where(overlap * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("b.*").distinct()
+    return both.where(F.size(F.array_intersect("x", "y")) * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("b").distinct()
+
 
-    first = sets.select("same", F.struct("doc", "n", "line").alias("first"))
-    matched = matched.select(F.struct("doc", "n", "line").alias("first"), F.lit(True).alias("matched"))
-    first = first.join(matched, "first", "left")
+def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+    """The lines to remove: ``doc``, line number ``n`` and the hash of the ``line``.
+
+    One earlier match is enough to remove a line. So each set is first compared with one likely match: of the
+    first sets that have a word of its prefix, the one with the nearest sketch. Only sets that do not match it
+    are joined with all earlier ones, which spares most pairs within large groups of edited copies.
+    """
+    lines = stored(describe_lines(docs, id_column, text, percent, min_words), "lines")
+    sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "prefix")).alias("first")).select("same", "first.*")
+    sets = stored(sets.orderBy("doc", "n", "line").withColumn("id", F.monotonically_increasing_id()), "word-sets")  # ids in the order of lines
+    texts = docs.select(F.col(id_column).alias("text of"), F.col(text).alias("text"))
+
+    starts = sets.select("id", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
+    firsts = starts.groupBy("word").agg(F.min(F.struct("id", "size", "sketch", "place")).alias("first")).select("word", "first.*")
+    likely = candidates(firsts, starts, percent).groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
+    matched = stored(verify(likely, sets, texts, percent), "likely-matches")
+    left = sets.join(matched, F.col("id") == F.col("b"), "left_anti").select("id", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
+    others = stored(candidates(starts, left, percent).select("a", "b").distinct(), "line-pairs")
+    matched = matched.union(verify(others, sets, texts, percent)).select(F.col("b").alias("id"), F.lit(True).alias("matched"))
+
+    first = sets.join(matched, "id", "left").select("same", F.struct("doc", "n", "line").alias("first"), "matched")
     again = lines.select("doc", "n", "line", "same").join(first, "same")
     return again.where(F.col("matched").isNotNull() | (F.struct("doc", "n", "line") != F.col("first"))).select("doc", "n", "line").distinct()
 
