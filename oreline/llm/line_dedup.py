@@ -19,6 +19,8 @@ from oreline.llm.text import words
 from oreline.session import run_folder
 
 PERCENT, MIN_WORDS = 80, 5
+#: Rare words of a set by which its likely match is sought.
+LIKELY_WORDS = 3
 #: Counters that all words share by hash. More of them would order rare words better, not change the result.
 COUNTERS = 1 << 16
 
@@ -27,6 +29,11 @@ def line_words(line: Column) -> Column:
     return words(F.lower(line))
 
 
+def word_set(line: Column) -> Column:
+    """A 64-bit hash of each different word of a line."""
+    return F.array_distinct(F.transform(line_words(line), lambda w: F.xxhash64(w)))
+
+
 def rarity(docs: DataFrame, text: str) -> Column:
     """A literal array: for each counter its rough logarithm, in the highest bits of a sort key."""
     word = F.explode(line_words(F.col(text))).alias("word")
@@ -45,11 +52,10 @@ def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int, min
     """
     ranks = rarity(docs, text)
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
-    hashed = F.array_distinct(F.transform(line_words(F.col("line")), lambda w: F.xxhash64(w)))
-    lines = lines.select("doc", "n", F.hash("line").alias("line"), hashed.alias("words")).where(F.size("words") >= min_words)
+    lines = lines.select("doc", "n", F.hash("line").alias("line"), word_set(F.col("line")).alias("words")).where(F.size("words") >= min_words)
 
     def keys(table: Column) -> Column:
-        return F.transform("words", lambda h: F.get(table, h.bitwiseAND(COUNTERS - 1).cast("int")) + F.shiftrightunsigned(h, 9))
+        return F.transform("words", lambda h: F.coalesce(F.get(table, h.bitwiseAND(COUNTERS - 1).cast("int")), F.lit(0)) + F.shiftrightunsigned(h, 9))
 
     lines = lines.withColumn("words", F.sort_array(F.flatten(F.transform(F.array(ranks), keys)))).withColumn("size", F.size("words"))
     prefix = F.expr(f"slice(words, 1, size - cast((size * {percent} + 99) DIV 100 AS int) + 1)")
@@ -77,12 +83,14 @@ def candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
 
 
 def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The later sets ``b`` of those pairs that reach the similarity, compared by the words of their texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
-    wanted = wanted.groupBy("doc").agg(F.collect_list(F.struct("id", "n", "line")).alias("wanted"))
-    found = texts.join(wanted, F.col("text of").eqNullSafe(F.col("doc"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    found = found.select("w.id", "w.line", F.get("lines", F.col("w.n")).alias("text")).where(F.hash("text") == F.col("line"))
-    found = found.dropDuplicates(["id"]).select("id", F.array_distinct(line_words(F.col("text"))).alias("words"))
+    """The later sets ``b`` of those pairs that reach the similarity, compared by the words of their texts.
+
+    The list of compared lines is stored, so that Spark knows its size and only shuffles the texts if it is long.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id").select("id", "doc", "n", "line")
+    wanted = stored(wanted, "compared-lines")
+    found = texts.join(wanted, F.col("text of").eqNullSafe(F.col("doc")) & (F.col("at") == F.col("n")) & (F.hash("text") == F.col("line")))
+    found = found.dropDuplicates(["id"]).select("id", word_set(F.col("text")).alias("words"))
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
     return both.where(F.size(F.array_intersect("x", "y")) * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("b").distinct()
 
@@ -91,19 +99,21 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     """The lines to remove: ``doc``, line number ``n`` and the hash of the ``line``.
 
     One earlier match is enough to remove a line. So each set is first compared with one likely match: of the
-    first sets that have a word of its prefix, the one with the nearest sketch. Only sets that do not match it
+    first sets that have one of its rarest words, the one with the nearest sketch. Only sets that do not match it
     are joined with all earlier ones, which spares most pairs within large groups of edited copies.
     """
     lines = stored(describe_lines(docs, id_column, text, percent, min_words), "lines")
     sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "prefix")).alias("first")).select("same", "first.*")
     sets = stored(sets.orderBy("doc", "n", "line").withColumn("id", F.monotonically_increasing_id()), "word-sets")  # ids in the order of lines
-    texts = docs.select(F.col(id_column).alias("text of"), F.col(text).alias("text"))
-
-    starts = sets.select("id", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
-    firsts = starts.groupBy("word").agg(F.min(F.struct("id", "size", "sketch", "place")).alias("first")).select("word", "first.*")
-    likely = candidates(firsts, starts, percent).groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
-    matched = stored(verify(likely, sets, texts, percent), "likely-matches")
-    left = sets.join(matched, F.col("id") == F.col("b"), "left_anti").select("id", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
+    texts = docs.select(F.col(id_column).alias("text of"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
+
+    few = sets.select("id", "size", "sketch", F.posexplode(F.slice("prefix", 1, LIKELY_WORDS)).alias("place", "word"))
+    firsts = few.groupBy("word").agg(F.min(F.struct("id", "size", "sketch", "place")).alias("first")).select("word", "first.*")
+    likely = candidates(firsts, few, percent).groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
+    matched = stored(verify(stored(likely, "likely-pairs"), sets, texts, percent), "likely-matches")
+    start = F.posexplode("prefix").alias("place", "word")
+    starts = sets.select("id", "size", "sketch", start)
+    left = sets.join(matched, F.col("id") == F.col("b"), "left_anti").select("id", "size", "sketch", start)
     others = stored(candidates(starts, left, percent).select("a", "b").distinct(), "line-pairs")
     matched = matched.union(verify(others, sets, texts, percent)).select(F.col("b").alias("id"), F.lit(True).alias("matched"))
 
@@ -123,7 +133,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     stay; one called ``name`` is replaced.
     """
     docs = docs.drop(name)
-    repeats = find_repeats(docs, id_column, text_column, percent, min_words)
+    repeats = stored(find_repeats(docs, id_column, text_column, percent, min_words), "repeated-lines")
     gone = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "line"))).alias("gone"))
     gone = gone.toDF("repeats of document", "repeats found")  # names that a table of documents will hardly have
     text, found = docs[text_column], F.col("repeats found")
