@@ -19,8 +19,9 @@ from oreline.llm.text import words
 from oreline.session import run_folder
 
 PERCENT, MIN_WORDS = 80, 5
-#: Rare words of a set by which its likely match is sought.
-LIKELY_WORDS = 3
+#: A set's likely match is sought by the last words of its prefix, so many, and among so many early sets for each. The
+#: first words are often the very ones that an edit brought in.
+LIKELY_WORDS, LIKELY_SETS = 3, 8
 #: Counters that all words share by hash. More of them would order rare words better, not change the result.
 COUNTERS = 1 << 16
 
@@ -98,8 +99,8 @@ def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) ->
 def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to remove: ``doc``, line number ``n`` and the hash of the ``line``.
 
-    One earlier match is enough to remove a line. So each set is first compared with one likely match: of the
-    first sets that have one of its rarest words, the one with the nearest sketch. Only sets that do not match it
+    One earlier match is enough to remove a line. So each set is first compared with one likely match: of some
+    early sets that share one of a few words, the one with the nearest sketch. Only sets that do not match it
     are joined with all earlier ones, which spares most pairs within large groups of edited copies.
     """
     lines = stored(describe_lines(docs, id_column, text, percent, min_words), "lines")
@@ -107,8 +108,9 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     sets = stored(sets.orderBy("doc", "n", "line").withColumn("id", F.monotonically_increasing_id()), "word-sets")  # ids in the order of lines
     texts = docs.select(F.col(id_column).alias("text of"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
 
-    few = sets.select("id", "size", "sketch", F.posexplode(F.slice("prefix", 1, LIKELY_WORDS)).alias("place", "word"))
-    firsts = few.groupBy("word").agg(F.min(F.struct("id", "size", "sketch", "place")).alias("first")).select("word", "first.*")
+    last = F.slice("prefix", F.greatest(F.size("prefix") - LIKELY_WORDS + 1, F.lit(1)), F.lit(LIKELY_WORDS))
+    few = sets.select("id", "size", "sketch", F.lit(0).alias("place"), F.explode(last).alias("word"))
+    firsts = few.groupBy("word", F.col("id") % LIKELY_SETS).agg(F.min(F.struct("id", "size", "sketch", "place")).alias("first")).select("word", "first.*")
     likely = candidates(firsts, few, percent).groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
     matched = stored(verify(stored(likely, "likely-pairs"), sets, texts, percent), "likely-matches")
     start = F.posexplode("prefix").alias("place", "word")
