@@ -47,7 +47,7 @@ WINDOW_DAYS = 7
 
 def with_holiday_flag(df: DataFrame, ts: str, holidays: DataFrame, flag: str = "is_holiday") -> DataFrame:
     """Mark rows whose ``ts`` date is a public holiday (holidays: a few rows a year)."""
-    h = F.broadcast(holiday_days(holidays).withColumn(flag, F.lit(True)))
+    h = holiday_days(holidays).withColumn(flag, F.lit(True))
     return (df.withColumn("_day", F.to_date(ts))
             .join(h, F.col("_day") == F.col("holiday_date"), "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

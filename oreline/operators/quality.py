@@ -5,7 +5,7 @@ Rules are evaluated as one array column per row (``array_compact`` of
 ``when(broken, rule)``), then exploded, so every table is scanned once.
 Reference checks join against the id sets of the master tables; those hold
 a few rows per site (hundreds to thousands in total, never growing with
-events) and are broadcast. Fact-to-fact references (samples to events) are
+events), so Spark broadcasts them by size. Fact-to-fact references (samples to events) are
 shuffle joins.
 """
 
@@ -22,9 +22,9 @@ from oreline.schemas import EVENT_COLUMNS, FOREIGN_KEYS, PRIMARY_KEYS, SAMPLE_CO
 
 
 def ids_of(master: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    """Distinct non-NULL ids of a master table, broadcast (bounded by master data size)."""
+    """Distinct non-NULL ids of a master table."""
     out = master.select(F.col(column).alias(alias or column)).where(F.col(alias or column).isNotNull()).distinct()
-    return F.broadcast(out)
+    return out
 
 
 def flag_known(df: DataFrame, column: str, master: DataFrame, master_column: str, flag: str) -> DataFrame:
@@ -183,8 +183,6 @@ def check_foreign_keys(tables: dict[str, DataFrame], skip_children: tuple[str, .
         if child not in tables or parent not in tables or child in skip_children:
             continue
         parent_ids = tables[parent].select(F.col(parent_col).alias(column)).where(F.col(column).isNotNull()).distinct()
-        if parent != "extraction_event":
-            parent_ids = F.broadcast(parent_ids)
         orphans = (tables[child].where(F.col(column).isNotNull())
                    .join(parent_ids, column, "left_anti")
                    .select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
@@ -272,7 +270,7 @@ def data_quality_report(requests: DataFrame, tables: dict[str, DataFrame]) -> Da
     """Offending keys per (table, rule) across requests, stored rows and references.
 
     The event table's own rules and its three master references come from one
-    pass (master ids are broadcast), so the largest table is read for rules
+    pass (master ids are few), so the largest table is read for rules
     once, for key counts once and as the parent of samples once.
     """
     events = tables["extraction_event"]

@@ -2,7 +2,7 @@
 
 Look-back windows start at midnight ``today - n`` and have no upper bound, so
 rows dated after the clock count. Aggregations group on ids first and join the
-(small, broadcast) master tables afterwards, so the fact side shuffles only
+(small) master tables afterwards, so the fact side shuffles only
 partial aggregates.
 """
 
@@ -76,7 +76,7 @@ def top_crews(events: DataFrame, crew: DataFrame, as_of=DEFAULT_AS_OF, days: int
                               .where(F.col("event_time") >= start))
                 .groupBy("crew_id")
                 .agg(F.sum("quantity_tonnes").cast(T.DecimalType(22, 3)).alias("total")))
-    names = F.broadcast(crew.select("crew_id", "crew_name"))
+    names = crew.select("crew_id", "crew_name")
     return (per_crew.join(names, "crew_id", "inner")
             .select("crew_id", "crew_name", "total")
             .orderBy(F.col("total").desc_nulls_first(), F.col("crew_id").asc())
@@ -95,7 +95,7 @@ def equipment_utilization(events: DataFrame, equipment: DataFrame, as_of=DEFAULT
                                  .where(F.col("event_time") >= start))
                    .groupBy("equip_id")
                    .agg(F.sum("quantity_tonnes").cast(T.DecimalType(22, 3)).alias("total_30d")))
-    machines = F.broadcast(equipment.select("equip_id", "equip_name", "capacity_tonnes"))
+    machines = equipment.select("equip_id", "equip_name", "capacity_tonnes")
     capacity = F.coalesce(F.col("capacity_tonnes"), F.lit(1).cast(T.DecimalType(12, 3)))
     pct = round_ratio_half_up(F.col("total_30d") * F.lit(100), capacity * F.lit(days), 2,
                               T.DecimalType(20, 2))
@@ -244,7 +244,7 @@ def material_mix_by_site(events: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30)
 def equipment_misassignment(events: DataFrame, equipment: DataFrame) -> DataFrame:
     """Events recorded at one site with a machine registered to another, per
     (event site, machine): event count, tonnes and the machine's own site."""
-    machines = F.broadcast(equipment.select("equip_id", F.col("site_id").alias("equip_site")).distinct())
+    machines = equipment.select("equip_id", F.col("site_id").alias("equip_site")).distinct()
     ev = unique_events(events.select("event_id", "site_id", "equip_id", "quantity_tonnes"))
     return (ev.join(machines, "equip_id", "inner")
             .where(F.col("site_id") != F.col("equip_site"))

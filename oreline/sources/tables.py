@@ -76,5 +76,5 @@ def unique_samples(samples: DataFrame) -> DataFrame:
 
 
 def holiday_days(holidays: DataFrame) -> DataFrame:
-    """Distinct holiday dates: a small dimension, broadcast by the callers."""
+    """Distinct holiday dates: a small dimension."""
     return holidays.select(F.col("holiday_date")).where(F.col("holiday_date").isNotNull()).distinct()
