@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from oreline.llm.text import words
 from oreline.session import run_folder
 
-PERCENT, MIN_WORDS = 80, 5
+PERCENT = 80
 #: A set's likely match is sought by the last words of its prefix, so many, and among so many early sets for each. The
 #: first words are often the very ones that an edit brought in.
 LIKELY_WORDS, LIKELY_SETS = 3, 8
@@ -45,15 +45,15 @@ def rarity(docs: DataFrame, text: str) -> Column:
     return F.from_json(F.lit(str(ranks)), "array<bigint>")
 
 
-def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int, min_words: int) -> DataFrame:
-    """Lines with enough different words: document, line number, hash, set signature, size, sketch and prefix.
+def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int) -> DataFrame:
+    """Lines with at least one word: document, line number, hash, set signature, size, sketch and prefix.
 
     The sketch holds for each of 64 groups of words whether the line has an odd number of them, so that two
     sketches never differ in more bits than their lines in words.
     """
     ranks = rarity(docs, text)
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
-    lines = lines.select("doc", "n", F.hash("line").alias("line"), word_set(F.col("line")).alias("words")).where(F.size("words") >= min_words)
+    lines = lines.select("doc", "n", F.hash("line").alias("line"), word_set(F.col("line")).alias("words")).where(F.size("words") > 0)
 
     def keys(table: Column) -> Column:
         return F.transform("words", lambda h: F.coalesce(F.get(table, h.bitwiseAND(COUNTERS - 1).cast("int")), F.lit(0)) + F.shiftrightunsigned(h, 9))
@@ -96,26 +96,28 @@ def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) ->
     return both.where(F.size(F.array_intersect("x", "y")) * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("b").distinct()
 
 
-def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERCENT) -> DataFrame:
     """The lines to remove: ``doc``, line number ``n`` and the hash of the ``line``.
 
     One earlier match is enough to remove a line. So each set is first compared with one likely match: of some
     early sets that share one of a few words, the one with the nearest sketch. Only sets that do not match it
-    are joined with all earlier ones, which spares most pairs within large groups of edited copies.
+    are joined with all earlier ones, which spares most pairs within large groups of edited copies. Sets so small
+    that one more word lowers the similarity too far match equal sets only, which are one set here; they form no pairs.
     """
-    lines = stored(describe_lines(docs, id_column, text, percent, min_words), "lines")
+    lines = stored(describe_lines(docs, id_column, text, percent), "lines")
     sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "prefix")).alias("first")).select("same", "first.*")
     sets = stored(sets.orderBy("doc", "n", "line").withColumn("id", F.monotonically_increasing_id()), "word-sets")  # ids in the order of lines
     texts = docs.select(F.col(id_column).alias("text of"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
 
+    pairable = sets.where(F.col("size") * (100 - percent) >= percent)
     last = F.slice("prefix", F.greatest(F.size("prefix") - LIKELY_WORDS + 1, F.lit(1)), F.lit(LIKELY_WORDS))
-    few = sets.select("id", "size", "sketch", F.lit(0).alias("place"), F.explode(last).alias("word"))
+    few = pairable.select("id", "size", "sketch", F.lit(0).alias("place"), F.explode(last).alias("word"))
     firsts = few.groupBy("word", F.col("id") % LIKELY_SETS).agg(F.min(F.struct("id", "size", "sketch", "place")).alias("first")).select("word", "first.*")
     likely = candidates(firsts, few, percent).groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
     matched = stored(verify(stored(likely, "likely-pairs"), sets, texts, percent), "likely-matches")
     start = F.posexplode("prefix").alias("place", "word")
-    starts = sets.select("id", "size", "sketch", start)
-    left = sets.join(matched, F.col("id") == F.col("b"), "left_anti").select("id", "size", "sketch", start)
+    starts = pairable.select("id", "size", "sketch", start)
+    left = pairable.join(matched, F.col("id") == F.col("b"), "left_anti").select("id", "size", "sketch", start)
     others = stored(candidates(starts, left, percent).select("a", "b").distinct(), "line-pairs")
     matched = matched.union(verify(others, sets, texts, percent)).select(F.col("b").alias("id"), F.lit(True).alias("matched"))
 
@@ -125,17 +127,16 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", name: str = "removed_lines",
-                          percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+                          percent: int = PERCENT) -> DataFrame:
     """Documents without the lines that match an earlier one, and ``name``, the numbers of those lines.
 
     Earlier means in a document with a smaller id, or further up in the same one; a line goes even if the
-    one it matches goes too. Case and order of words do not matter. Lines with fewer than ``min_words``
-    different words stay, as do all documents: one that loses all its lines has an empty text, a null text
-    stays null. Of rows that repeat an id, equal lines at the same place count as one line. Other columns
-    stay; one called ``name`` is replaced.
+    one it matches goes too. Case and order of words do not matter. Lines without words stay, as do all
+    documents: one that loses all its lines has an empty text, a null text stays null. Of rows that repeat
+    an id, equal lines at the same place count as one line. Other columns stay; one called ``name`` is replaced.
     """
     docs = docs.drop(name)
-    repeats = stored(find_repeats(docs, id_column, text_column, percent, min_words), "repeated-lines")
+    repeats = stored(find_repeats(docs, id_column, text_column, percent), "repeated-lines")
     gone = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "line"))).alias("gone"))
     gone = gone.toDF("repeats of document", "repeats found")  # names that a table of documents will hardly have
     text, found = docs[text_column], F.col("repeats found")

@@ -41,14 +41,20 @@ def test_lines_that_match_an_earlier_one_go(spark, texts):
         kept, gone = [], []
         for n, line in enumerate((text or "").split("\n")):
             words = set(line.lower().split())
-            match = len(words) >= 5 and any(10 * len(words & s) >= 8 * len(words | s) for s in seen)
-            seen += [words] if len(words) >= 5 else []
+            match = any(10 * len(words & s) >= 8 * len(words | s) for s in seen)
+            seen += [words] if words else []
             (gone.append(n) if match else kept.append(line))
         expected[i] = (None if text is None else "\n".join(kept), gone)
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert got == expected and sum(len(g) for _, g in expected.values()) > 20
 
 
+def test_short_lines_go_too(spark):
+    rows = [(1, "All rights reserved.\none two three four\nmore\n"), (2, "all rights  reserved.\nfive four three two one\nmore text\n\nMore\nall rights")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.removed_lines for r in got.collect()} == {1: [], 2: [0, 1, 4]}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b").collect()
