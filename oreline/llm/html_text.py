@@ -35,7 +35,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-FURNITURE_TAGS = frozenset("nav footer aside form head dialog menu".split())
+FURNITURE_TAGS = frozenset("nav footer aside head dialog menu".split())
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe"
     r"|nav\w*|menu|breadcrumbs?|sidebar|widget|footer|masthead|site-header|share|social|related|recommend\w*|comments?|replies"
@@ -43,6 +43,8 @@ FURNITURE_NAMES = re.compile(
 WHITE_SPACE = re.compile(r"\s+")
 FEATURES = ("container", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after")
 NONE, MAIN, FURNITURE = 0, 1, 2
+#: A block with so many words outside links is a paragraph.
+PARAGRAPH = 20
 
 
 @dataclass
@@ -53,15 +55,60 @@ class Block:
     linked: int
 
 
-def role(tag: str, attributes: str, outer: int) -> int:
-    """What an element says about the text in it, given the role of what surrounds it."""
+@dataclass
+class Region:
+    """An element that says something about the text in it: its ``role``, unless it is furniture by a ``doubtful`` sign.
+
+    ``outer`` is the number of the surrounding region, ``depth`` 2 inside <main> and 1 inside <article>,
+    ``start`` the number of blocks before it.
+    """
+    outer: int
+    role: int
+    doubtful: bool
+    depth: int
+    start: int
+
+
+def role(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
+    """The role of an element's text, given that of what surrounds it, and whether there is a doubtful sign of furniture.
+
+    Forms and names are doubtful: layout wrappers round a whole page have them too, such as "has-sidebar".
+    """
     if outer == FURNITURE or tag in FURNITURE_TAGS or tag == "header" and outer != MAIN:
-        return FURNITURE
+        return FURNITURE, False
+    doubtful = tag == "form"
     if attributes and tag not in ("html", "body"):
+        if HIDDEN.search(attributes):
+            return FURNITURE, False
         names = " ".join(m.strip("\"'") for m in NAMED.findall(attributes))
-        if names and FURNITURE_NAMES.search(names) or HIDDEN.search(attributes):
-            return FURNITURE
-    return MAIN if tag in ("article", "main") else outer
+        doubtful = doubtful or bool(FURNITURE_NAMES.search(names))
+    return MAIN if tag in ("article", "main") else outer, doubtful
+
+
+def settle(found: list[Block], regions: list[Region]) -> None:
+    """Replace the region number of each block by its role; doubtful regions are furniture unless they enclose the article.
+
+    One does if it holds more than half of the words outside links: of those in <main>, or else in <article>,
+    or else on the page. Long comments may too, but they follow a paragraph of the article.
+    """
+    inner = [regions[b.container] for b in found]
+    plain = [0 if r.role == FURNITURE else max(0, b.words - b.linked) for b, r in zip(found, inner)]
+    deepest = max((r.depth for r, n in zip(inner, plain) if n), default=0)
+    held = [0] * len(regions)
+    for b, r, n in zip(found, inner, plain):
+        held[b.container] += n if r.depth == deepest else 0
+    for i in range(len(regions) - 1, 0, -1):
+        held[regions[i].outer] += held[i]
+    roles: list[int] = []
+    at, begun = 0, False
+    for i, region in enumerate(regions):
+        for k in range(at, region.start):
+            begun |= plain[k] >= PARAGRAPH and roles[found[k].container] != FURNITURE and (deepest < 2 or inner[k].depth == 2)
+        at = region.start
+        furniture = i > 0 and roles[region.outer] == FURNITURE or region.doubtful and (begun or 2 * held[i] <= held[0])
+        roles.append(FURNITURE if furniture else region.role)
+    for b in found:
+        b.container = roles[b.container]
 
 
 def blocks(page: str | None) -> list[Block]:
@@ -70,7 +117,8 @@ def blocks(page: str | None) -> list[Block]:
     pieces: list[str] = []
     linked: list[str] = []
     stack: list[tuple[str, int]] = []
-    container, in_link, at = NONE, False, 0
+    regions = [Region(0, NONE, False, 0, 0)]
+    container, in_link, at = 0, False, 0  # a block's container is the number of its region until all are known
 
     def end_block() -> None:
         text = WHITE_SPACE.sub(" ", html.unescape("".join(pieces))).strip()
@@ -93,7 +141,11 @@ def blocks(page: str | None) -> list[Block]:
             in_link = not match["close"]
         if tag == "br":
             pieces.append(" ")
-        inside = role(tag, match["attributes"], container) if not match["close"] and tag not in VOID else container
+        inside, outer = container, regions[container]
+        if not match["close"] and tag not in VOID:
+            kind, doubtful = role(tag, match["attributes"], outer.role)
+            if doubtful or kind != outer.role or kind == MAIN and tag in ("article", "main"):
+                inside = len(regions)
         if tag in INLINE and inside == container and not (match["close"] and any(t == tag for t, _ in stack)):
             continue
         end_block()
@@ -103,12 +155,15 @@ def blocks(page: str | None) -> list[Block]:
                 container = stack[depth][1]
                 del stack[depth:]
         elif inside != container:
+            depth = 2 if tag == "main" else int(tag == "article" and not doubtful)
+            regions.append(Region(container, kind, doubtful, max(depth, outer.depth), len(found)))
             stack.append((tag, container))
             container = inside
         elif tag not in VOID and any(t == tag for t, _ in stack):
             stack.append((tag, container))  # so that its end tag does not end an outer element of that name
     pieces.append(page[at:])
     end_block()
+    settle(found, regions)
     return found
 
 

@@ -113,6 +113,17 @@ def test_page_text(spark):
         "A <title>\nText with a link, and more.\nYes.\none", "", "", "only text", "a\nb &am"]
 
 
+def test_layout_wrappers_keep_their_article():
+    article = "<h1>Ore news</h1><p>" + "word " * 60 + "</p>"
+    nav, comments = "<div class=nav><a>Home</a></div>", "<div id=comments>" + ("<article><p>" + "reply " * 50 + "</p></article>") * 5 + "</div>"
+    expected = "Ore news\n" + " ".join(["word"] * 60)
+    for inner in (f"<main>{article}</main>", f"<article>{article}</article>", f"<div>{article}</div>"):
+        page = nav + inner + comments
+        for wrapped in (page, f'<div class="content has-sidebar">{page}</div>', f"<form id=f><div class=with-nav>{page}</div></form>"):
+            assert html_text.main_text(f"<body>{wrapped}</body>") == expected
+    assert html_text.main_text(f"<div class=sidebar><p>{'side ' * 300}</p></div><article>{article}</article>") == expected
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack(empty, vocabulary_path()).count() == 0
