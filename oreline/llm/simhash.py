@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oreline.llm.components import connected_components
-from oreline.session import cut_lineage
+from oreline.session import cut_lineage, run_folder
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 EVERY_OTHER = 0x55555555
@@ -111,8 +111,13 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
                      shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near-duplicates: of each linked group the one with the smallest id stays.
 
-    All columns stay. Of rows that repeat an id at most one stays.
+    All columns stay. Rows that repeat an id, or have none, are documents of their own: each goes only if its text is
+    linked to that of another row that stays. A null id comes after all others.
     """
-    linked = link_near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
-    first = linked.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("kept_id")).distinct()
-    return docs.join(first, docs[id_column].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates([id_column])
+    folder = run_folder(docs.sparkSession, "numbered-documents")  # written, so that a row keeps its number
+    docs.withColumn("number of row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    order = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), F.col("number of row").alias("number"))
+    linked = link_near_duplicates(rows.select(order.alias("row"), F.col(text_column).alias("text")), "row", "text", shingle_words, max_bits)
+    first = linked.where(F.col("row.number") == F.col("component_id.number")).select(F.col("row.number").alias("number of row"))
+    return rows.join(first, "number of row", "left_semi").drop("number of row")

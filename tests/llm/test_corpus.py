@@ -82,6 +82,13 @@ def test_one_of_each_group_stays(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3, 4]
 
 
+def test_different_texts_stay_under_one_id(spark):
+    a, b, c, d = (" ".join(sentence(300)) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, c), (None, d), (None, a), (3, d)]
+    left = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter([(1, a), (1, b), (None, c), (3, d)])
+
+
 def test_language_model_counts_and_beats_single_words(spark):
     chain = {w: [RNG.choice(WORDS) for _ in range(2)] for w in WORDS}  # each word has two successors
 
