@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oreline.llm import byte_bpe, html_text, language_model, line_dedup, packing, quality_classifier, quality_rules, simhash, token_files
+from oreline.llm import byte_bpe, html_text, language_model, line_dedup, packing, phrases, quality_classifier, quality_rules
+from oreline.llm import simhash, token_files, vector_search, whitening
 from oreline.llm.statistics import COUNTS
 from oreline.llm.tokens import vocabulary_path
 from oreline.session import run_folder
@@ -92,3 +93,19 @@ def score_document_language(spark: SparkSession, source_dir: str, folds: int = 7
     scored = language_model.score_texts(docs.withColumn("role", role), "role")
     return scored.select("doc_id", (F.col("role") == language_model.HELD_OUT).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def find_document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often for their number."""
+    return phrases.find_phrases(table(spark, source_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings in whitened coordinates along their four principal directions."""
+    return whitening.whiten(table(spark, source_dir, "embeddings"))
+
+
+def find_similar_embeddings(spark: SparkSession, source_dir: str, every: int = 50) -> DataFrame:
+    """The five best matches among all embeddings for each one whose id is a multiple of ``every``."""
+    embeddings = table(spark, source_dir, "embeddings")
+    return vector_search.best_products(embeddings, embeddings.where(F.col("vec_id") % every == 0))
