@@ -25,7 +25,7 @@ from oreline.sources.store import stage
 
 BREAKS = r"[.,;:!?\x0A-\x0D]+"
 #: Text of the documents in one chunk.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: Bits of the set that tells frequent groups, a multiple of 64.
 BITS = 1 << 24
 #: A chunk's words, its different phrases as rows of places in ``words``, and for each position of the text the
@@ -72,7 +72,8 @@ def group_counts(relation: DataFrame, size: int, least: int) -> DataFrame:
                     text = pc.binary_join_element_wise(*[words.take(pa.array(phrases[some, j])) for j in range(size)], " ")
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), text, pa.array(f[some])], ["lang", "phrase", "f"])
 
-    counted = relation.mapInArrow(run, "lang string, phrase string, f bigint")
+    # Each chunk counts a phrase once, so counting again before the shuffle would gain little.
+    counted = relation.mapInArrow(run, "lang string, phrase string, f bigint").repartition("lang", "phrase")
     return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
