@@ -4,12 +4,13 @@ application with whole-statement refusal, and the statement audit trail.
 Statements apply in (submitted_at NULLs first, statement_id) order, each
 checked against the table left by earlier accepted statements. Their only
 dependence on earlier statements is whether an event id exists, and only
-accepted INSERTs and DELETEs change that. So statements are resolved in
-rounds: a statement is decided once every earlier INSERT/DELETE candidate on
-any of its ids is decided. Each round is one pass of windows partitioned by
-event id; most statements are decided in the first round and the number of
-rounds is the longest chain of statements linked through shared ids. State
-between rounds is checkpointed into the shared folder to cut lineage.
+accepted INSERTs and DELETEs change that. After an INSERT that can only fail
+because its id exists, the id exists either way; after a DELETE it does not,
+unless it has samples, and then nothing changes. So a long chain of statements
+on one id is decided at once, without waiting for one link after the other.
+Only a statement that may still fail through another of its ids leaves the id
+open, and the next round settles it. Each round is one pass of windows
+partitioned by event id, and is checkpointed into the shared folder.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def _change_rows(changes: DataFrame, events: DataFrame, samples: DataFrame, site
                | (F.col("equip_id").isNotNull() & ~F.col("equip_known"))
                | (F.col("crew_id").isNotNull() & ~F.col("crew_known")))
     return rows.select(
-        "statement_id", "submitted_at", "op", *[c for c in EVENT_COLUMNS],
+        "statement_id", "op", *[c for c in EVENT_COLUMNS],
         "base_exists", "has_samples",
         nulls.alias("bad_null"), unknown.alias("bad_ref"),
         F.coalesce(F.col("quantity_tonnes") < 0, F.lit(False)).alias("bad_neg"),
@@ -103,13 +104,35 @@ def _exists_before(rows: DataFrame, accepted_col: str) -> DataFrame:
         .otherwise(F.col("base_exists"))).drop("_last")
 
 
-def _row_breaks(row_bad: F.Column) -> F.Column:
-    """Whether a row, with ``exists_before`` known, breaks a rule of its op."""
+def _judge_rows(cand: DataFrame) -> DataFrame:
+    """Candidate rows with ``passes``: whether the row keeps the rules of its op.
+
+    INSERTs of an existing id break them, as do UPDATEs of one with bad values and
+    DELETEs of one with samples. ``passes`` is NULL while earlier statements leave
+    it open whether the id exists.
+    """
     op = F.col("op")
-    return (F.when(op == "INSERT", F.col("exists_before") | row_bad)
-            .when(op == "UPDATE", F.col("exists_before") & row_bad)
-            .when(op == "DELETE", F.col("exists_before") & F.col("has_samples"))
-            .otherwise(F.lit(True)))
+    can_break = (op == "INSERT") | ((op == "UPDATE") & F.col("row_bad")) | ((op == "DELETE") & F.col("has_samples"))
+    order = Window.partitionBy("event_id").orderBy(F.col("submitted_at").asc_nulls_first(), "statement_id")
+    cand = cut_lineage(cand.withColumn("place", F.row_number().over(order))
+                       .withColumn("passes", F.when(~can_break, F.lit(True))))
+    per_statement = [F.count(F.when(F.col("passes").isNull(), 1)).alias("open_rows"),
+                     F.count(F.when(~F.col("passes"), 1)).alias("breaks")]
+    while cand.groupBy("statement_id").agg(*per_statement).where("open_rows > 0 AND breaks = 0").limit(1).count():
+        cur = cand.join(cand.groupBy("statement_id").agg(*per_statement), "statement_id")
+        others_pass = F.col("open_rows") == F.when(F.col("passes").isNull(), 1).otherwise(0)
+        applies = F.col("breaks") == 0
+        inserts, deletes = applies & (op == "INSERT"), applies & (op == "DELETE") & ~F.col("has_samples")
+        before = order.rowsBetween(Window.unboundedPreceding, -1)
+        sure = F.last(F.when((inserts | deletes) & others_pass, F.struct("place", inserts.alias("exists"))), ignorenulls=True).over(before)
+        cur = (cur.withColumn("sure", sure)
+               .withColumn("maybe_in", F.max(F.when(inserts & ~others_pass, F.col("place"))).over(before))
+               .withColumn("maybe_out", F.max(F.when(deletes & ~others_pass, F.col("place"))).over(before)))
+        exists = F.coalesce("sure.exists", "base_exists")
+        doubt = F.coalesce(F.when(exists, F.col("maybe_out")).otherwise(F.col("maybe_in")), F.lit(0))
+        settled = F.when(doubt <= F.coalesce("sure.place", F.lit(0)), ~exists)
+        cand = cut_lineage(cur.select(*[c for c in cand.columns if c != "passes"], F.coalesce("passes", settled).alias("passes")))
+    return cand
 
 
 def resolve_statements(changes: DataFrame, events: DataFrame, samples: DataFrame, sites: DataFrame,
@@ -126,32 +149,15 @@ def resolve_statements(changes: DataFrame, events: DataFrame, samples: DataFrame
     st = st.join(static_bad, "statement_id", "left")
     static_refused = (F.col("gate").isNotNull() | F.col("repeated") | F.coalesce("static_bad", F.lit(False))
                       | ~F.coalesce(F.col("op").isin("INSERT", "UPDATE", "DELETE"), F.lit(False)))
-    # state: NULL = undecided, true/false = decided accepted/refused
-    st = st.withColumn("accepted", F.when(static_refused, F.lit(False)))
-    st = cut_lineage(st)
-    cand = rows.join(st.where(F.col("accepted").isNull()).select("statement_id"), "statement_id", "left_semi")
-    cand = cut_lineage(cand.select("statement_id", "submitted_at", "op", "event_id", "base_exists",
-                                   "has_samples", row_bad.alias("row_bad")))
-    while True:
-        undecided = st.where(F.col("accepted").isNull()).count()
-        if undecided == 0:
-            break
-        cur = cand.join(st.select("statement_id", "accepted"), "statement_id", "left")
-        pending = F.sum(F.when(F.col("accepted").isNull() & F.col("op").isin(*EFFECT_OPS), 1).otherwise(0)) \
-            .over(_order_window())
-        cur = _exists_before(cur.withColumn("_acc", F.coalesce("accepted", F.lit(False))), "_acc")
-        cur = cur.withColumn("pending", F.coalesce(pending, F.lit(0)))
-        verdict = (cur.where(F.col("accepted").isNull())
-                   .groupBy("statement_id")
-                   .agg(F.max("pending").alias("pending"),
-                        F.max(_row_breaks(F.col("row_bad")).cast("int")).alias("breaks"))
-                   .where(F.col("pending") == 0)
-                   .select("statement_id", (F.col("breaks") == 0).alias("now")))
-        st = (st.join(verdict, "statement_id", "left")
-              .withColumn("accepted", F.coalesce(F.col("accepted"), F.col("now"))).drop("now"))
-        st = cut_lineage(st)
+    st = cut_lineage(st.withColumn("accepted", F.when(static_refused, F.lit(False))))
+    cand = rows.join(st.where(F.col("accepted").isNull()).select("statement_id", "submitted_at"), "statement_id")
+    judged = _judge_rows(cand.select("statement_id", "submitted_at", "op", "event_id", "base_exists", "has_samples",
+                                     row_bad.alias("row_bad")))
+    verdict = judged.groupBy("statement_id").agg(F.min(F.coalesce("passes", F.lit(True))).alias("now"))
+    st = cut_lineage(st.join(verdict, "statement_id", "left")
+                     .withColumn("accepted", F.coalesce("accepted", "now")).drop("now"))
     # Final pass over all rows: existence before each statement, then reasons.
-    all_rows = rows.join(st.select("statement_id", "accepted"), "statement_id", "left")
+    all_rows = rows.join(st.select("statement_id", "submitted_at", "accepted"), "statement_id", "left")
     all_rows = cut_lineage(_exists_before(all_rows.withColumn("_acc", F.coalesce("accepted", F.lit(False))), "_acc"))
     relevant = (F.col("op") == "INSERT") | ((F.col("op") == "UPDATE") & F.col("exists_before"))
     per = (all_rows.groupBy("statement_id")
@@ -193,6 +199,30 @@ def applied_events(events: DataFrame, rows: DataFrame) -> DataFrame:
     return kept.unionByName(changed)
 
 
+def event_versions(events: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every version an event has had: the stored one, then one per accepted
+    statement that inserted or updated it (rows carry ``accepted`` and
+    ``exists_before``). A version is valid from its statement's submission to that
+    of the next statement that replaced or deleted it; those still valid are the
+    event table after all statements. Events that no statement changed skip the
+    windows.
+    """
+    effective = rows.where(F.col("accepted") & ((F.col("op") == "INSERT") | F.col("exists_before")))
+    effective = effective.select(*EVENT_COLUMNS, "op", F.col("submitted_at").alias("valid_from"), "statement_id")
+    base = unique_events(events.select(*EVENT_COLUMNS)).select(
+        "*", F.lit("STORED").alias("op"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("bigint").alias("statement_id"))
+    changed = effective.select("event_id").distinct()
+    history = base.join(changed, "event_id", "left_semi").unionByName(effective)
+    order = Window.partitionBy("event_id").orderBy(F.col("valid_from").asc_nulls_first(), F.col("statement_id").asc_nulls_first())
+    image = F.col("op") != "DELETE"
+    history = (history.withColumn("version", F.count(F.when(image, 1)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("valid_to", F.lead("valid_from").over(order)).where(image))
+    untouched = base.join(changed, "event_id", "left_anti").select("*", F.lit(1).cast("bigint").alias("version"),
+                                                                   F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    return history.unionByName(untouched).select("event_id", "version", "valid_from", "valid_to", "statement_id",
+                                                 *[c for c in EVENT_COLUMNS if c != "event_id"])
+
+
 def audit_entries(entries: DataFrame, time_col: str, tie_col: str, first_audit_id: int,
                   username: str | None = None, as_of=None) -> DataFrame:
     """Stamp audit entries of any table with dense ids, a time and a user.

@@ -396,6 +396,12 @@ def apply_event_changes(spark: SparkSession, source_dir: str, write: bool = True
     return spark.read.parquet(f"{folder}/extraction_event").select(*EVENT_COLUMNS)
 
 
+def event_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full history of every stored event, with the statements that made each version."""
+    t, _, rows = _resolve(spark, source_dir)
+    return control.event_versions(t.extraction_event, rows)
+
+
 def statement_audit(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
     """Audit entries of the change statements; with ``write`` appended to an audit folder."""
     _, st, _ = _resolve(spark, source_dir)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from oreline.plans import queries
+from oreline.schemas import EVENT_COLUMNS
 from tests.compare import assert_same, rows_of
 
 DAY_SUMMARY = """
@@ -64,11 +65,12 @@ def test_nightly_cycle_replay_equals_night_by_night(spark, data_dir, folder_name
     assert_same(rows_of(got), replay_nights(folder, dt.date(2025, 11, 1), dt.date(2025, 11, 15)))
 
 
-def apply_statements(folder, trail: list | None = None, refusals: dict | None = None):
+def apply_statements(folder, trail: list | None = None, refusals: dict | None = None, versions: list | None = None):
     """Statement-by-statement application, as the change trigger would do it.
 
     ``trail`` collects (statement_id, status, row_id) audit entries in order;
-    ``refusals`` maps refused statement ids to their first reason.
+    ``refusals`` maps refused statement ids to their first reason, and ``versions``
+    collects [event_id, version, valid_from, valid_to, statement_id, image].
     """
     trail = [] if trail is None else trail
     refusals = {} if refusals is None else refusals
@@ -118,6 +120,9 @@ def apply_statements(folder, trail: list | None = None, refusals: dict | None =
                 return reason
         return None
 
+    newest = {i: [i, 1, None, None, None, r] for i, r in table.items()}
+    versions = [] if versions is None else versions
+    versions += newest.values()
     for st in stmts.itertuples(index=False):
         rows = list(changes[changes.statement_id == st.statement_id].itertuples(index=False))
         ts = st.submitted_at
@@ -136,7 +141,12 @@ def apply_statements(folder, trail: list | None = None, refusals: dict | None =
         trail.append((st.statement_id, "ALLOWED", f"rows={touched}"))
         for r in rows:
             exists = int(r.event_id) in table
+            if exists:
+                newest[int(r.event_id)][3] = st.submitted_at
             if r.op == "INSERT" or (r.op == "UPDATE" and exists):
+                number = newest[int(r.event_id)][1] + 1 if int(r.event_id) in newest else 1
+                newest[int(r.event_id)] = [int(r.event_id), number, st.submitted_at, None, st.statement_id, r]
+                versions.append(newest[int(r.event_id)])
                 table[int(r.event_id)] = tuple(getattr(r, c) for c in cols)
             elif r.op == "DELETE" and exists:
                 del table[int(r.event_id)]
@@ -156,6 +166,17 @@ def test_apply_event_changes_equals_statement_by_statement(spark, data_dir, fold
     assert_same(got, expected)
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_event_versions_equal_statement_by_statement(spark, data_dir, folder_name):
+    folder, expected = data_dir / folder_name, []
+    apply_statements(folder, versions=expected)
+    got = queries.event_versions(spark, str(folder)).collect()
+    assert_same([(r.event_id, r.version, r.valid_from, r.valid_to, r.statement_id, r.recorded_by) for r in got],
+                [(*v[:5], v[5].recorded_by) for v in expected])
+    valid = [tuple(getattr(r, c) for c in EVENT_COLUMNS) for r in got if r.valid_to is None]
+    assert_same(valid, rows_of(queries.apply_event_changes(spark, str(folder), write=False)))
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01"])
 def test_stream_event_changes_equals_batch(spark, data_dir, folder_name):
     folder = data_dir / folder_name
