@@ -130,7 +130,11 @@ def touched_grades(samples: DataFrame, events: DataFrame) -> DataFrame:
 
 def refresh_grades(daily: DataFrame, samples: DataFrame, events: DataFrame) -> DataFrame:
     """Stored summary with avg_grade recomputed on touched rows; no row is added."""
-    new = touched_grades(samples, events)
+    return with_grades(daily, touched_grades(samples, events))
+
+
+def with_grades(daily: DataFrame, new: DataFrame) -> DataFrame:
+    """Summary rows with the ``new_grade`` of their site-day, where it has one."""
     return (daily.join(new, ["report_date", "site_id"], "left")
             .select("report_date", "site_id", "total_tonnes",
                     F.coalesce(F.col("new_grade"), F.col("avg_grade")).cast(GRADE).alias("avg_grade"),

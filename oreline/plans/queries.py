@@ -8,6 +8,7 @@ lazy DataFrame (write-path jobs return their written output read back).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from oreline.operators import anomalies, control, ids, ingest, quality, reports
 from oreline.operators import forecast as fc
 from oreline.operators import production as prod
 from oreline.operators.ids import next_id
+from oreline.plans import changes
 from oreline.schemas import DEFAULT_AS_OF, EVENT_COLUMNS, FIRST_IDS, SAMPLE_COLUMNS
 from oreline.session import run_folder
-from oreline.sources.store import stage, write_and_read, write_by_date, write_parquet
+from oreline.sources.store import Store, stage, write_and_read, write_by_date, write_parquet
 from oreline.sources.tables import Tables, table_path
 from oreline.streaming import jobs as sj
 
@@ -85,24 +87,28 @@ def approx_distinct_operators(spark: SparkSession, source_dir: str) -> DataFrame
 # ---- production summaries -----------------------------------------------------
 
 def daily_production(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                     report_date=None, write: bool = True) -> DataFrame:
-    """One day's summary (default yesterday); with ``write`` the stored summary
-    with that day replaced (sites without events cleared) is written anew."""
+                     report_date=None, write: bool = True, store: str | None = None) -> DataFrame:
+    """One day's summary (default yesterday); with ``write`` that day is replaced
+    in the stored summary (sites without events cleared)."""
     t = Tables(spark, source_dir)
-    fresh = prod.daily_production(t.extraction_event, t.lab_sample, as_of, report_date)
     if not write:
-        return fresh
+        return prod.daily_production(t.extraction_event, t.lab_sample, as_of, report_date)
     day = parse_day(report_date) if report_date is not None else today_of(as_of) - dt.timedelta(days=1)
-    return _replace_days(spark, t, fresh, day, day, "daily_production")
+    return _replace_days(spark, source_dir, store, as_of, day, day, "daily_production")
 
 
-def _replace_days(spark: SparkSession, t: Tables, fresh: DataFrame, first, last, name: str) -> DataFrame:
-    """Stage ``fresh``, write the stored summary with [first, last] replaced by it
-    as a new version, and return the staged rows."""
-    folder = run_folder(spark, name)
-    staged = write_and_read(fresh, f"{folder}/fresh")
-    write_parquet(prod.replace_daily_slice(t.production_daily, staged, first, last), f"{folder}/production_daily")
-    return staged
+def _store(spark: SparkSession, source_dir: str, store: str | None, name: str) -> Store:
+    """The store in the given folder, or a new one that begins with the source tables."""
+    return Store(spark, store or run_folder(spark, name), source_dir)
+
+
+def _replace_days(spark: SparkSession, source_dir: str, store: str | None, as_of, first: dt.date, last: dt.date, name: str) -> DataFrame:
+    """Summarise [first, last] anew in place of the stored rows of these days; returns the new rows."""
+    t = _store(spark, source_dir, store, name)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    changes.summarise_dates(t, days, as_of)
+    t.publish()
+    return t.read("production_daily", days).where(F.col("report_date").isin(days))
 
 
 def daily_production_events_once(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -112,15 +118,15 @@ def daily_production_events_once(spark: SparkSession, source_dir: str, as_of=DEF
                                  count_events_once=True)
 
 
-def backfill_production(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True) -> DataFrame:
-    """The last 31 days' summary; with ``write`` those dates are replaced in a new
-    version of the stored summary (dates without events cleared, others kept)."""
+def backfill_production(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True,
+                        store: str | None = None) -> DataFrame:
+    """The last 31 days' summary; with ``write`` those dates are replaced in the
+    stored summary (dates without events cleared, others kept)."""
     t = Tables(spark, source_dir)
-    fresh = prod.backfill_production(t.extraction_event, t.lab_sample, as_of)
     if not write:
-        return fresh
+        return prod.backfill_production(t.extraction_event, t.lab_sample, as_of)
     today = today_of(as_of)
-    return _replace_days(spark, t, fresh, today - dt.timedelta(days=30), today, "backfill_production")
+    return _replace_days(spark, source_dir, store, as_of, today - dt.timedelta(days=30), today, "backfill_production")
 
 
 def rebuild_production_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -131,19 +137,17 @@ def rebuild_production_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT
     return write_and_read(out, f"{run_folder(spark, 'rebuild_production_daily')}/production_daily") if write else out
 
 
-def refresh_grades(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
+def refresh_grades(spark: SparkSession, source_dir: str, write: bool = True, store: str | None = None) -> DataFrame:
     """Stored summary with grades of touched site-days recomputed; with ``write``
-    only the touched rows are written (as an update set) beside the new table."""
+    only the days whose grades changed are written."""
     t = Tables(spark, source_dir)
-    out = prod.refresh_grades(t.production_daily, t.lab_sample, t.extraction_event)
     if not write:
-        return out
-    folder = run_folder(spark, "refresh_grades")
-    touched = prod.touched_grades(t.lab_sample, t.extraction_event)
-    write_parquet(t.production_daily.join(touched, ["report_date", "site_id"], "left_semi")
-                  .join(touched, ["report_date", "site_id"]).drop("avg_grade")
-                  .withColumnRenamed("new_grade", "avg_grade"), f"{folder}/updated_rows")
-    return write_and_read(out, f"{folder}/production_daily")
+        return prod.refresh_grades(t.production_daily, t.lab_sample, t.extraction_event)
+    t = _store(spark, source_dir, store, "refresh_grades")
+    grades = stage(prod.touched_grades(t.lab_sample, t.extraction_event), "touched-grades")
+    t.update("production_daily", prod.with_grades(t.production_daily, grades), "report_date")
+    t.publish()
+    return t.production_daily
 
 
 def reconcile_production_daily(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -151,16 +155,20 @@ def reconcile_production_daily(spark: SparkSession, source_dir: str, as_of=DEFAU
     return prod.reconcile_production_daily(t.production_daily, t.extraction_event, t.lab_sample, as_of)
 
 
-def replace_daily_slice(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                        from_date="2025-11-01", to_date="2025-11-20", write: bool = True) -> DataFrame:
+def replace_daily_slice(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, from_date="2025-11-01",
+                        to_date="2025-11-20", write: bool = True, store: str | None = None) -> DataFrame:
     """The stored summary with a date range replaced by fresh rows. With ``write``
-    the result is a complete new version in its own folder: readers of the old
-    version never see a half-replaced slice, and a re-run writes the same rows."""
+    only the files of these dates change, and readers see the old or the new
+    version whole; a re-run writes the same rows."""
+    first, last = parse_day(from_date), parse_day(to_date)
+    if write:
+        t = _store(spark, source_dir, store, "replace_daily_slice")
+        changes.summarise_dates(t, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)], as_of)
+        t.publish()
+        return t.production_daily
     t = Tables(spark, source_dir)
-    fresh = prod.summarise_days(t.extraction_event, t.lab_sample, as_of,
-                                parse_day(from_date), parse_day(to_date))
-    out = prod.replace_daily_slice(t.production_daily, fresh, from_date, to_date)
-    return write_and_read(out, f"{run_folder(spark, 'replace_daily_slice')}/production_daily") if write else out
+    fresh = prod.summarise_days(t.extraction_event, t.lab_sample, as_of, first, last)
+    return prod.replace_daily_slice(t.production_daily, fresh, from_date, to_date)
 
 
 # ---- forecasts ----------------------------------------------------------------
@@ -169,17 +177,17 @@ def forecast_7day(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     return fc.forecast_7day(Tables(spark, source_dir).production_daily, as_of)
 
 
-def publish_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True) -> DataFrame:
+def publish_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True,
+                     store: str | None = None) -> DataFrame:
     """Stored forecasts with future dates of sites with history replaced; with
-    ``write`` the new rows and the resulting table are stored."""
+    ``write`` only the dates whose forecasts changed are written."""
     t = Tables(spark, source_dir)
-    daily = t.production_daily
-    new_rows = fc.forecast_7day(daily, as_of)
     if not write:
-        return fc.publish_forecast(t.forecast_7day, new_rows, daily, as_of)
-    folder = run_folder(spark, "publish_forecast")
-    staged = write_and_read(new_rows, f"{folder}/new_rows")
-    return write_and_read(fc.publish_forecast(t.forecast_7day, staged, daily, as_of), f"{folder}/forecast_7day")
+        return fc.publish_forecast(t.forecast_7day, fc.forecast_7day(t.production_daily, as_of), t.production_daily, as_of)
+    t = _store(spark, source_dir, store, "publish_forecast")
+    changes.publish_forecasts(t, as_of)
+    t.publish()
+    return t.forecast_7day
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str, from_date="2025-10-01",
@@ -306,28 +314,16 @@ def _record(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
                                      t.crew, t.public_holidays)
 
 
-def record_extractions(spark: SparkSession, source_dir: str, username: str = "svc_ingest",
-                       write: bool = True) -> DataFrame:
-    """Judge and store extraction calls. With ``write``, the judged calls and the
-    scored accepted calls are staged once; the new events (by event date), the
-    rejects, one audit entry per call that reached the calendar and the anomaly
-    rows of flagged events are derived from them into a new run folder."""
+def record_extractions(spark: SparkSession, source_dir: str, username: str = "svc_ingest", write: bool = True,
+                       store: str | None = None) -> DataFrame:
+    """Judge and store extraction calls: new events, rejected calls, one audit entry per call that reached the
+    calendar and a log row per flagged event. Calls handled before keep their result and are not stored again."""
     if not write:
         return _record(spark, source_dir)["result"]
-    t = Tables(spark, source_dir)
-    folder = run_folder(spark, "record_extractions")
-    judged = write_and_read(ingest.judge_requests(t.extraction_request, t.mine_site, t.equipment, t.crew,
-                                                  t.public_holidays), f"{folder}/judged")
-    first_event = next_id(spark, t.extraction_event, "event_id", FIRST_IDS["extraction_event"])
-    scored = write_and_read(ingest.number_and_score(judged, t.extraction_event, first_event), f"{folder}/calls")
-    write_by_date(ingest.event_rows(scored), f"{folder}/extraction_event", "event_date", "event_id")
-    refused = judged.where(F.col("reason").isNotNull()).select("request_seq", "reason")
-    calls = t.extraction_request.dropDuplicates(["request_seq"])  # as they came, with unrounded tonnes
-    write_parquet(calls.join(refused, "request_seq"), f"{folder}/rejected_requests")
-    write_parquet(ingest.request_audit(judged, username), f"{folder}/audit_log")
-    first_log = next_id(spark, t.anomaly_log, "log_id", FIRST_IDS["anomaly_log"])
-    write_parquet(anomalies.with_log_ids(ingest.call_anomalies(scored), first_log), f"{folder}/anomaly_log")
-    return ingest.call_results(judged, scored)
+    t = _store(spark, source_dir, store, "record_extractions")
+    changes.record_requests(t, username)
+    t.publish()
+    return t.read_or_empty("request_result", changes.REQUEST_RESULT).join(t.extraction_request, "request_seq", "left_semi")
 
 
 def request_audit(spark: SparkSession, source_dir: str, username: str = "svc_ingest") -> DataFrame:
@@ -381,19 +377,16 @@ def calendar_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return control.calendar_gate(t.event_change, t.public_holidays)
 
 
-def apply_event_changes(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
-    """Apply change statements; with ``write`` the new event table (by event
-    date), the audit entries and the refused statements are stored."""
-    t, st, rows = _resolve(spark, source_dir)
-    result = control.applied_events(t.extraction_event, rows)
+def apply_event_changes(spark: SparkSession, source_dir: str, write: bool = True, store: str | None = None) -> DataFrame:
+    """The event table after all change statements; with ``write`` only the changed days of the stored table are
+    rewritten, and the audit entries and refused statements are kept."""
     if not write:
-        return result
-    folder = run_folder(spark, "apply_event_changes")
-    write_parquet(control.statement_audit(st), f"{folder}/audit_log")
-    write_parquet(control.refused_statements(st), f"{folder}/refused_statements")
-    write_by_date(result.withColumn("event_date", F.to_date("event_time")), f"{folder}/extraction_event",
-                  "event_date", "event_id")
-    return spark.read.parquet(f"{folder}/extraction_event").select(*EVENT_COLUMNS)
+        t, _, rows = _resolve(spark, source_dir)
+        return control.applied_events(t.extraction_event, rows)
+    t = _store(spark, source_dir, store, "apply_event_changes")
+    changes.apply_statements(t)
+    t.publish()
+    return t.events.select(*EVENT_COLUMNS)
 
 
 def event_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,20 +414,37 @@ def recent_audit(spark: SparkSession, source_dir: str, limit: int = 50) -> DataF
 
 # ---- nightly run ----------------------------------------------------------------
 
-def nightly_cycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True) -> DataFrame:
+def nightly_cycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, write: bool = True,
+                  store: str | None = None) -> DataFrame:
     """Rebuild yesterday's summary, then forecast and publish; with ``write`` both
-    resulting tables are stored (the summary is staged before forecasting)."""
-    t = Tables(spark, source_dir)
+    become one new version of the stored tables."""
     if not write:
+        t = Tables(spark, source_dir)
         return fc.nightly_cycle(t.extraction_event, t.lab_sample, t.production_daily, t.forecast_7day, as_of)[1]
-    folder = run_folder(spark, "nightly_cycle")
-    yesterday = today_of(as_of) - dt.timedelta(days=1)
-    summary = prod.replace_daily_slice(
-        t.production_daily, prod.daily_production(t.extraction_event, t.lab_sample, as_of, yesterday),
-        yesterday, yesterday)
-    summary = write_and_read(summary, f"{folder}/production_daily")
-    published = fc.publish_forecast(t.forecast_7day, fc.forecast_7day(summary, as_of), summary, as_of)
-    return write_and_read(published, f"{folder}/forecast_7day")
+    t = _store(spark, source_dir, store, "nightly_cycle")
+    changes.summarise_dates(t, [today_of(as_of) - dt.timedelta(days=1)], as_of)
+    changes.publish_forecasts(t, as_of)
+    t.publish()
+    return t.forecast_7day
+
+
+def run_operations(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, username: str = "svc_ingest",
+                   store: str | None = None) -> DataFrame:
+    """Take all waiting requests and change statements through to summaries and forecasts.
+
+    Requests are recorded and statements applied, each date whose events differ afterwards is summarised anew, and
+    forecasts are made from that summary. All of it becomes one new version of the stored tables. A second run with
+    the same feeds and clock changes nothing. Returns summary and forecast figures per day and site.
+    """
+    t = _store(spark, source_dir, store, "run_operations")
+    before = t.extraction_event
+    touched = [ids for ids in (changes.record_requests(t, username), changes.apply_statements(t)) if ids is not None]
+    if touched:
+        ids = reduce(DataFrame.unionByName, touched).distinct()
+        changes.summarise_dates(t, changes.changed_dates(before, t.extraction_event, ids), as_of)
+    changes.publish_forecasts(t, as_of)
+    t.publish()
+    return changes.day_figures(t.production_daily, t.forecast_7day)
 
 
 # ---- continuous forms -------------------------------------------------------------

@@ -1,4 +1,5 @@
-"""Table access over a folder of Parquet tables (one ``<name>.parquet`` each).
+"""Table access over a folder of Parquet tables (one ``<name>.parquet`` each),
+or over a folder that jobs keep their results in (see ``sources.store``).
 
 Every reader is lazy: Catalyst prunes columns and pushes filters into the
 Parquet scan, so a job that needs two columns of the event table reads two.
@@ -6,10 +7,18 @@ Parquet scan, so a job that needs two columns of the event table reads two.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from oreline.sources.versions import newest_version
+
+#: The slice of rows that are not kept by day.
+WHOLE = "all"
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -42,14 +51,28 @@ def read_stream_path(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 class Tables:
-    """Lazy handles on the stored tables of one folder."""
+    """Lazy handles on the stored tables of one folder, in their present version."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        self.version, self.content = newest_version(spark, source_dir)
+
+    def read(self, name: str, days: Iterable[dt.date | None] | None = None) -> DataFrame:
+        """A table's rows; with ``days``, slices of other days are not read (but
+        rows that are not kept by day are)."""
+        entry = self.content["tables"].get(name)
+        if entry is None:
+            return read_table(self.spark, self.content["source"] or self.source_dir, name)
+        wanted = None if days is None else {WHOLE} | {str(d) for d in days}
+        paths = [self._full_path(self.source_dir, p) for slice_, folders in entry["slices"].items() if wanted is None or slice_ in wanted for p in folders]
+        schema = T.StructType.fromJson(entry["schema"])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    @staticmethod
+    def _full_path(root: str, path: str) -> str:
+        """A path of a store's version: inside its folder, unless it is a source table's."""
+        return path if path.startswith("/") or ":" in path.split("/")[0] else f"{root}/{path}"
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -2,41 +2,63 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from oreline.plans import queries
+from oreline.sources.tables import Tables
 from tests.compare import assert_same, rows_of
 
 
-def newest(spark, name: str) -> Path:
-    root = Path(spark.conf.get("oreline.output.dir"))
-    return max(root.glob(f"{name}-*"), key=lambda p: p.stat().st_mtime)
+def contents(folder) -> dict:
+    """Every file of a store with its time of writing."""
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*") if p.is_file()}
 
 
-def test_daily_production_rerun_writes_the_same_table(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    queries.daily_production(spark, folder)
-    first = spark.read.parquet(str(newest(spark, "daily_production") / "production_daily"))
-    queries.daily_production(spark, folder)
-    second = spark.read.parquet(str(newest(spark, "daily_production") / "production_daily"))
-    assert_same(rows_of(first), rows_of(second))
-    day = first.where(F.col("report_date") == "2025-11-14").count()
+def test_daily_production_rerun_writes_the_same_table(spark, data_dir, tmp_path):
+    folder, store = str(data_dir / "sf0.01"), str(tmp_path / "store")
+    queries.daily_production(spark, folder, store=store)
+    first = rows_of(Tables(spark, store).production_daily)
+    queries.daily_production(spark, folder, store=store)
+    second = Tables(spark, store).production_daily
+    assert_same(first, rows_of(second))
+    day = second.where(F.col("report_date") == "2025-11-14").count()
     assert day == queries.daily_production(spark, folder, write=False).count()
 
 
-def test_record_extractions_side_outputs_agree(spark, data_dir):
-    result = queries.record_extractions(spark, str(data_dir / "sf0.01"))
-    out = newest(spark, "record_extractions")
+def test_record_extractions_side_outputs_agree(spark, data_dir, tmp_path):
+    folder, store = str(data_dir / "sf0.01"), str(tmp_path / "store")
+    result = queries.record_extractions(spark, folder, store=store)
+    before, out = Tables(spark, folder), Tables(spark, store)
     accepted = result.where(F.col("status") == "ACCEPTED")
-    events = spark.read.parquet(str(out / "extraction_event"))
-    assert events.count() == accepted.count()
-    assert "event_date" in events.columns
-    audit = spark.read.parquet(str(out / "audit_log"))
+    assert out.extraction_event.count() == before.extraction_event.count() + accepted.count()
     gate = result.where(F.col("reason") == "GATE_CLOSED").count()
-    assert audit.count() == accepted.count() + gate
-    logs = spark.read.parquet(str(out / "anomaly_log"))
-    assert logs.count() == accepted.where(F.col("flagged")).count()
+    assert out.audit_log.count() == accepted.count() + gate
+    logs = out.anomaly_log
+    assert logs.count() == before.anomaly_log.count() + accepted.where(F.col("flagged")).count()
     assert logs.select("log_id").distinct().count() == logs.count()
+    assert out.rejected_request.count() == result.where(F.col("status") == "REJECTED").count()
+
+
+def test_recording_the_same_requests_again_adds_nothing(spark, data_dir, tmp_path):
+    folder, store = str(data_dir / "sf0.001"), str(tmp_path / "store")
+    first = rows_of(queries.record_extractions(spark, folder, store=store))
+    files = contents(store)
+    assert_same(rows_of(queries.record_extractions(spark, folder, store=store)), first)
+    assert contents(store) == files
+
+
+@pytest.mark.parametrize("name", ["refresh_grades", "publish_forecast", "replace_daily_slice"])
+def test_stored_result_equals_the_plain_one_and_other_days_keep_their_files(spark, data_dir, tmp_path, name):
+    folder, store = str(data_dir / "sf0.01"), str(tmp_path / "store")
+    job = getattr(queries, name)
+    stored = rows_of(job(spark, folder, store=store))
+    assert_same(stored, rows_of(job(spark, folder, write=False)))
+    files = contents(store)
+    assert_same(rows_of(job(spark, folder, store=store)), stored)
+    assert files.items() <= contents(store).items()
+    if name != "replace_daily_slice":
+        assert contents(store) == files
 
 
 def test_history_load_accounts_for_every_event(spark, data_dir):
@@ -50,15 +72,17 @@ def test_history_load_accounts_for_every_event(spark, data_dir):
     assert not loaded & (rules | orphans)
 
 
-def test_apply_event_changes_stores_audit_and_refusals(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    queries.apply_event_changes(spark, folder)
-    out = newest(spark, "apply_event_changes")
-    audit = spark.read.parquet(str(out / "audit_log"))
-    refused = spark.read.parquet(str(out / "refused_statements"))
+def test_apply_event_changes_stores_audit_and_refusals(spark, data_dir, tmp_path):
+    folder, store = str(data_dir / "sf0.01"), str(tmp_path / "store")
+    result = queries.apply_event_changes(spark, folder, store=store)
+    assert_same(rows_of(result), rows_of(queries.apply_event_changes(spark, folder, write=False)))
+    out = Tables(spark, store)
     gate = queries.calendar_gate(spark, folder)
     statements = gate.count()
     denied = gate.where(~F.col("allowed")).count()
-    constraint = refused.where(F.col("reason") != "GATE_CLOSED").count()
-    assert audit.count() == statements - constraint
-    assert audit.where(F.col("status") == "DENIED").count() == denied
+    constraint = out.refused_statement.where(F.col("reason") != "GATE_CLOSED").count()
+    assert out.audit_log.count() == statements - constraint
+    assert out.audit_log.where(F.col("status") == "DENIED").count() == denied
+    files = contents(store)
+    queries.apply_event_changes(spark, folder, store=store)
+    assert contents(store) == files
