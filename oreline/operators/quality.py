@@ -203,17 +203,15 @@ def blocked_event_deletes(changes: DataFrame, samples: DataFrame) -> DataFrame:
 
 # ---- master data and history --------------------------------------------------
 
-def master_data_violations(sites: DataFrame, equipment: DataFrame, crew: DataFrame,
-                           holidays: DataFrame) -> DataFrame:
-    """(table_name, row_key, rule) for every broken rule of the master tables."""
+def master_rules(sites: DataFrame, equipment: DataFrame, crew: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each master table with ``rules``, the declared rules that each breaks."""
     specs = {
         "mine_site": (sites, ["site_name"]),
         "equipment": (equipment, ["equip_name", "site_id"]),
         "crew": (crew, ["crew_name"]),
         "public_holidays": (holidays, []),
     }
-    parts = []
-    site_ids = ids_of(sites, "site_id").withColumn("site_known", F.lit(True))
+    found = {}
     for name, (df, not_null) in specs.items():
         key = PRIMARY_KEYS[name]
         per_key = count_per_key(df, key)
@@ -225,11 +223,26 @@ def master_data_violations(sites: DataFrame, equipment: DataFrame, crew: DataFra
         checks.append(("LENGTH", reduce(lambda a, b: a | b,
                                         [too_long(blank_to_null(c), n) for c, n in limits.items()])))
         if name == "equipment":
-            per_key = per_key.join(site_ids, "site_id", "left")
-            checks.append(("FOREIGN_KEY", F.col("site_id").isNotNull() & F.col("site_known").isNull()))
-        parts.append(per_key.select(F.lit(name).alias("table_name"), key_text(key).alias("row_key"),
-                                    F.explode(rule_array(*checks)).alias("rule")))
-    return reduce(DataFrame.unionByName, parts).distinct()
+            per_key = flag_known(per_key, "site_id", sites, "site_id", "site_known")
+            checks.append(("FOREIGN_KEY", F.col("site_id").isNotNull() & ~F.col("site_known")))
+        found[name] = per_key.withColumn("rules", rule_array(*checks)).select(*df.columns, "rules")
+    return found
+
+
+def master_data_violations(ruled: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_key, rule) for every broken rule of the master tables."""
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), key_text(PRIMARY_KEYS[name]).alias("row_key"), F.explode("rules").alias("rule"))
+        for name, df in ruled.items()]).distinct()
+
+
+def set_aside_equipment(ruled: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Master tables in which a machine also breaks a rule if its site does."""
+    fit = ruled["mine_site"].where(F.size("rules") == 0)
+    machines = flag_known(ruled["equipment"], "site_id", fit, "site_id", "site_loaded")
+    lost = F.col("site_id").isNotNull() & ~F.col("site_loaded") & ~F.array_contains("rules", "FOREIGN_KEY")
+    rules = F.concat("rules", rule_array(("SITE_SET_ASIDE", lost)))
+    return ruled | {"equipment": machines.withColumn("rules", rules).select(*ruled["equipment"].columns)}
 
 
 def count_per_key(df: DataFrame, key: list[str]) -> DataFrame:

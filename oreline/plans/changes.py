@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oreline.operators import anomalies, control, ingest
+from oreline.operators import anomalies, control, ingest, quality
 from oreline.operators import forecast as fc
 from oreline.operators import production as prod
 from oreline.operators.ids import next_id
-from oreline.schemas import ANOMALY_LOG, AUDIT_COLUMNS, AUDIT_LOG, EVENT_COLUMNS, FIRST_IDS
+from oreline.schemas import ANOMALY_LOG, AUDIT_COLUMNS, AUDIT_LOG, EVENT_COLUMNS, FIRST_IDS, SAMPLE_COLUMNS
 from oreline.sources.store import Store, stage
 from oreline.sources.tables import unique_events
 
@@ -108,6 +108,28 @@ def publish_forecasts(store: Store, as_of) -> None:
     store.update("forecast_7day", fc.publish_forecast(store.forecast_7day, new, daily, as_of), "forecast_date")
 
 
+def load_masters(store: Store, ruled: dict[str, DataFrame]) -> None:
+    """Store the master rows that break no rule, with empty text as NULL, and set the others aside whole."""
+    for name, df in ruled.items():
+        store.replace_all(name, quality.conformed_master(df.where(F.size("rules") == 0).drop("rules"), name))
+        store.replace_all(f"{name}_set_aside", df.where(F.size("rules") > 0))
+
+
+def load_events(store: Store) -> None:
+    """Store the events that break no rule, once each and by day, and set the others aside with their rules."""
+    checked = quality.event_history_rules(store.extraction_event, store.mine_site, store.equipment, store.crew)
+    checked = stage(checked.dropDuplicates(["event_id"]), "checked-events")
+    store.replace_all("extraction_event", checked.where(F.size("rules") == 0).select(*EVENT_COLUMNS), "event_time")
+    store.replace_all("extraction_event_set_aside", checked.where(F.size("rules") > 0))
+
+
+def load_samples(store: Store) -> None:
+    """Store the samples of stored events that break no rule, once each, and set the others aside with the reason."""
+    judged = stage(prod.judge_lab_samples(store.lab_sample, store.extraction_event), "judged-samples")
+    store.replace_all("lab_sample", judged.where("reason IS NULL").select(*SAMPLE_COLUMNS))
+    store.replace_all("lab_sample_set_aside", judged.where("reason IS NOT NULL").select(*SAMPLE_COLUMNS, "reason"))
+
+
 def day_figures(summary: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Summary and forecast rows side by side: one row per day and site of either."""
     left = summary.select(F.col("report_date").alias("day"), "site_id", "total_tonnes", "avg_grade")

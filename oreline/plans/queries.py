@@ -248,33 +248,45 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.data_quality_report(t.extraction_request, _stored_tables(t))
 
 
-def load_master_data(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
-    """Rule breaks of the master tables; with ``write``, also stores the conformed
-    tables and the violating rows under a new run folder."""
-    t = Tables(spark, source_dir)
-    violations = quality.master_data_violations(t.mine_site, t.equipment, t.crew, t.public_holidays)
-    if not write:
-        return violations
-    folder = run_folder(spark, "master_data")
-    for name in ["mine_site", "equipment", "crew", "public_holidays"]:
-        write_parquet(quality.conformed_master(t.read(name), name), f"{folder}/{name}")
-    return spark.read.parquet(write_parquet(violations, f"{folder}/quarantine")).select(*violations.columns)
+def _master_rules(t: Tables) -> dict[str, DataFrame]:
+    return quality.master_rules(t.mine_site, t.equipment, t.crew, t.public_holidays)
 
 
-def load_extraction_history(spark: SparkSession, source_dir: str, write: bool = True) -> DataFrame:
-    """Clean stored events once each, written partitioned by event date; breaking
-    rows go to a quarantine folder with their rules."""
-    t = Tables(spark, source_dir)
-    ok, bad = quality.load_extraction_history(t.extraction_event, t.mine_site, t.equipment, t.crew)
+def load_master_data(spark: SparkSession, source_dir: str, write: bool = True, store: str | None = None) -> DataFrame:
+    """Rule breaks of the master tables; with ``write``, rows that break none are
+    stored and the others set aside whole."""
+    ruled = _master_rules(Tables(spark, source_dir))
+    if write:
+        t = _store(spark, source_dir, store, "master_data")
+        changes.load_masters(t, ruled)
+        t.publish()
+    return quality.master_data_violations(ruled)
+
+
+def load_extraction_history(spark: SparkSession, source_dir: str, write: bool = True, store: str | None = None) -> DataFrame:
+    """Clean stored events once each; with ``write`` they are stored by day, and
+    breaking rows are set aside with their rules."""
     if not write:
-        return ok
-    folder = run_folder(spark, "extraction_history")
-    ruled = write_and_read(quality.event_history_rules(t.extraction_event, t.mine_site, t.equipment, t.crew)
-                           .dropDuplicates(["event_id"]), f"{folder}/checked")
-    ok = ruled.where(F.size("rules") == 0).select(*EVENT_COLUMNS, F.to_date("event_time").alias("event_date"))
-    write_parquet(ruled.where(F.size("rules") > 0), f"{folder}/quarantine")
-    write_by_date(ok, f"{folder}/extraction_event", "event_date", "event_id")
-    return spark.read.parquet(f"{folder}/extraction_event").select(*ok.columns)
+        t = Tables(spark, source_dir)
+        return quality.load_extraction_history(t.extraction_event, t.mine_site, t.equipment, t.crew)[0]
+    t = _store(spark, source_dir, store, "extraction_history")
+    changes.load_events(t)
+    t.publish()
+    return t.extraction_event.withColumn("event_date", F.to_date("event_time"))
+
+
+def initial_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Set a store up from raw tables: master data, events and samples, each without the rows that break rules or
+    belong to rows set aside before, then 31 daily summaries and the forecasts that follow from them. Returns summary
+    and forecast figures per day and site; every site in them is a loaded one."""
+    t = _store(spark, source_dir, store, "initial_load")
+    changes.load_masters(t, quality.set_aside_equipment(_master_rules(Tables(spark, source_dir))))
+    changes.load_events(t)
+    changes.load_samples(t)
+    t.replace_all("production_daily", prod.backfill_production(t.extraction_event, t.lab_sample, as_of), "report_date")
+    t.replace_all("forecast_7day", fc.forecast_7day(t.production_daily, as_of), "forecast_date")
+    t.publish()
+    return changes.day_figures(t.production_daily, t.forecast_7day)
 
 
 # ---- anomalies ------------------------------------------------------------------

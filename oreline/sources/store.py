@@ -104,6 +104,14 @@ class Store(Tables):
         entry["slices"].setdefault(WHOLE, []).append(folder)
         self.changed = True
 
+    def replace_all(self, name: str, df: DataFrame, day_column: str | None = None) -> None:
+        """Make ``df`` the whole table, kept by day if a column is given."""
+        self.content["tables"][name] = {"schema": df.schema.jsonValue(), "slices": {}}
+        if day_column:
+            self.replace_days(name, df, day_column, [])
+        else:
+            self.append(name, df)
+
     def replace_days(self, name: str, df: DataFrame, day_column: str, days: Iterable[dt.date | None]) -> None:
         """Put the rows of ``df`` in place of all rows of the given days.
 

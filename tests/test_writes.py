@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from oreline.plans import queries
+from oreline.plans import expected_sql, queries
 from oreline.sources.tables import Tables
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, duck, rows_of
 
 
 def contents(folder) -> dict:
@@ -86,3 +86,23 @@ def test_apply_event_changes_stores_audit_and_refusals(spark, data_dir, tmp_path
     files = contents(store)
     queries.apply_event_changes(spark, folder, store=store)
     assert contents(store) == files
+
+
+@pytest.mark.parametrize("folder_name, sites_aside", [("odd", 0), ("sf0.001", 1)])
+def test_initial_load_sets_whole_rows_aside(spark, data_dir, tmp_path, folder_name, sites_aside):
+    folder, store = str(data_dir / folder_name), str(tmp_path / "store")
+    result = queries.initial_load(spark, folder, store=store)
+    assert_same(rows_of(result), duck(data_dir / folder_name, expected_sql("initial_load")))
+    raw, out = Tables(spark, folder), Tables(spark, store)
+    sites = {r.site_id for r in out.mine_site.collect()}
+    assert {r.site_id for r in result.select("site_id").distinct().collect()} <= sites
+    assert {r.site_id for r in out.equipment.select("site_id").distinct().collect()} <= sites
+    for name in ["mine_site", "equipment", "crew", "public_holidays"]:
+        aside = out.read(f"{name}_set_aside")
+        assert out.read(name).count() + aside.count() == raw.read(name).count()
+        assert aside.where(F.size("rules") == 0).count() == 0 and aside.columns == [*raw.read(name).columns, "rules"]
+    assert out.mine_site_set_aside.count() == sites_aside
+    assert (out.equipment_set_aside.where(F.array_contains("rules", "SITE_SET_ASIDE")).count() > 0) == (sites_aside > 0)
+    for name, key in [("extraction_event", "event_id"), ("lab_sample", "sample_id")]:
+        loaded, aside = ({r[0] for r in t.select(key).collect()} for t in (out.read(name), out.read(f"{name}_set_aside")))
+        assert loaded | aside == {r[0] for r in raw.read(name).select(key).collect()} and not loaded & aside
