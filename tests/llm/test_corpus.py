@@ -2,10 +2,12 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from oreline.llm import language_model, line_dedup, quality_classifier, quality_rules, simhash
@@ -72,6 +74,28 @@ def test_near_pairs_equal_brute_force(spark):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_fingerprints_and_groups_equal_brute_force(spark):
+    def fingerprint(text):
+        words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
+        shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    base = sentence(400)
+    texts = [" ".join(edited(base, RNG.randrange(0, 12))) for _ in range(120)] + [" ".join(sentence(30)) for _ in range(40)] + [None, "", "one", "One"]
+    prints = [fingerprint(t) for t in texts]
+    groups = list(range(len(texts)))
+    for i, a in enumerate(prints):
+        for j, b in enumerate(prints[:i]):
+            if (a ^ b).bit_count() <= 4 and groups[i] != groups[j]:
+                low, high = sorted((groups[i], groups[j]))
+                groups = [low if g == high else g for g in groups]
+    got = {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in simhash.link_near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert got == {i: (f, g) for i, (f, g) in enumerate(zip(prints, groups))}
+    assert max(Counter(groups).values()) > 20
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(sentence(3000))
     rows = [(5, text), (3, text + " more"), (9, text.upper()), (2, " ".join(sentence(50))), (4, ""), (6, None), (8, "\t")]
