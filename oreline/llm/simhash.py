@@ -107,7 +107,8 @@ def near_pairs(fingerprints: DataFrame, name: str, max_bits: int = MAX_BITS, gro
 def near_groups(fingerprints: DataFrame, name: str, max_bits: int = MAX_BITS) -> DataFrame:
     """``f`` and ``g`` for each distinct fingerprint: those that near ones link, directly or not, have the same ``g``."""
     together = Window.partitionBy("half", "cell")
-    ends = grid_cells(fingerprints, name).select("f", F.explode(F.array(F.min("f").over(together), F.max("f").over(together))).alias("end"))
+    ends = grid_cells(fingerprints, name).select("f", F.array(F.min("f").over(together), F.max("f").over(together)).alias("ends"))
+    ends = ends.select("f", F.explode("ends").alias("end"))
     first = connected_components(ends.where((F.col("f") != F.col("end")) & near(F.col("f"), F.col("end"), max_bits)), "f", "end")
     grouped = fingerprints.select(F.col(name).alias("f")).join(first, F.col("f") == F.col("node"), "left")
     grouped = cut_lineage(grouped.select("f", F.coalesce("component", "f").alias("g")))
