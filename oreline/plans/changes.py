@@ -54,14 +54,14 @@ def record_requests(store: Store, username: str = "svc_ingest") -> DataFrame | N
     return scored.select("event_id")
 
 
-def apply_statements(store: Store) -> DataFrame | None:
-    """Apply all change statements not handled before to the stored events.
+def apply_statements(store: Store, statements: DataFrame | None = None) -> DataFrame | None:
+    """Apply all change statements (or the given ones) not handled before to the stored events.
 
     Rewrites only days that lose or gain an event. Adds to ``audit_log``, ``refused_statement`` and
     ``statement_result``. Returns the ids of changed events, or None if there were no new statements.
     """
     handled = store.read_or_empty("statement_result", STATEMENT_RESULT)
-    new = store.event_change.join(handled, "statement_id", "left_anti")
+    new = (store.event_change if statements is None else statements).join(handled, "statement_id", "left_anti")
     if new.isEmpty():
         return None
     events = store.extraction_event
@@ -81,15 +81,21 @@ def apply_statements(store: Store) -> DataFrame | None:
     return ids
 
 
-def changed_dates(before: DataFrame, after: DataFrame, ids: DataFrame) -> list[dt.date]:
-    """Dates whose events differ between two states of the event table, given the ids of all events that may differ."""
+def differing_events(before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
+    """Events that differ between two states of the event table, given the ids of all that may: ``old`` and ``new``
+    hold the values, or null where that state lacks the event."""
     def images(events: DataFrame, name: str) -> DataFrame:
         named = events.select(*EVENT_COLUMNS).join(ids, "event_id", "left_semi")
         return unique_events(named).select("event_id", F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"]).alias(name))
 
     both = images(before, "old").join(images(after, "new"), "event_id", "full")
-    differing = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(F.col("old.event_time").alias("x"), F.col("new.event_time").alias("y"))
-    return [d for d in dates_of(differing, "x", "y") if d is not None]
+    return both.where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def changed_dates(differing: DataFrame) -> list[dt.date]:
+    """The dates on which differing events lie in either state."""
+    times = differing.select(F.col("old.event_time").alias("x"), F.col("new.event_time").alias("y"))
+    return [d for d in dates_of(times, "x", "y") if d is not None]
 
 
 def summarise_dates(store: Store, days: list[dt.date], as_of) -> None:

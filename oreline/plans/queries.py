@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oreline.functions.columns import parse_day, today_of
-from oreline.operators import anomalies, control, ids, ingest, quality, reports
+from oreline.operators import anomalies, control, ids, ingest, insights, quality, reports
 from oreline.operators import forecast as fc
 from oreline.operators import production as prod
 from oreline.operators.ids import next_id
@@ -401,6 +401,27 @@ def apply_event_changes(spark: SparkSession, source_dir: str, write: bool = True
     return t.events.select(*EVENT_COLUMNS)
 
 
+def back_out_user(spark: SparkSession, source_dir: str, username: str = "ops_admin", as_of=DEFAULT_AS_OF,
+                  store: str | None = None) -> DataFrame:
+    """Undo one user's change statements as if they had never been submitted, and keep everyone else's.
+
+    All statements are applied once with and once without the user's; a statement may fare differently in the two. The
+    events without them are stored, and the dates on which the two results differ are summarised anew. Returns the
+    events that differ: restored, removed or reverted.
+    """
+    t = _store(spark, source_dir, store, "back_out_user")
+    with_all = Store(spark, run_folder(spark, "all_statements"), source_dir)
+    mine = t.event_change.where(F.lower("username") == username.lower()).select("statement_id").distinct()
+    touched = [ids for ids in (changes.apply_statements(with_all), changes.apply_statements(t, t.event_change.join(mine, "statement_id", "left_anti")))
+               if ids is not None]
+    ids = reduce(DataFrame.unionByName, touched).distinct() if touched else t.extraction_event.select("event_id").where("false")
+    differing = stage(changes.differing_events(with_all.extraction_event, t.extraction_event, ids), "backed-out-events")
+    changes.summarise_dates(t, changes.changed_dates(differing), as_of)
+    t.publish()
+    outcome = F.when(F.col("old").isNull(), "RESTORED").when(F.col("new").isNull(), "REMOVED").otherwise("REVERTED")
+    return differing.select("event_id", outcome.alias("outcome"), "new.*")
+
+
 def event_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full history of every stored event, with the statements that made each version."""
     t, _, rows = _resolve(spark, source_dir)
@@ -453,7 +474,7 @@ def run_operations(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, us
     touched = [ids for ids in (changes.record_requests(t, username), changes.apply_statements(t)) if ids is not None]
     if touched:
         ids = reduce(DataFrame.unionByName, touched).distinct()
-        changes.summarise_dates(t, changes.changed_dates(before, t.extraction_event, ids), as_of)
+        changes.summarise_dates(t, changes.changed_dates(changes.differing_events(before, t.extraction_event, ids)), as_of)
     changes.publish_forecasts(t, as_of)
     t.publish()
     return changes.day_figures(t.production_daily, t.forecast_7day)
@@ -530,3 +551,46 @@ def grade_by_material(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
 def idle_equipment_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
     return reports.idle_equipment_report(t.extraction_event, t.equipment, as_of)
+
+
+# ---- tables side by side ------------------------------------------------------------
+
+def alert_impact(spark: SparkSession, source_dir: str, hours: int = 24) -> DataFrame:
+    """Which site alerts cost production: the site's tonnes before and after each."""
+    t = Tables(spark, source_dir)
+    return insights.alert_impact(t.alert_request, t.extraction_event, hours)
+
+
+def production_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production figures at every level of detail, down from the grand total."""
+    t = Tables(spark, source_dir)
+    return insights.production_cube(t.extraction_event, t.mine_site, t.equipment)
+
+
+def metal_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly tonnes and the dry metal in them, per site and material."""
+    t = Tables(spark, source_dir)
+    return insights.metal_account(t.extraction_event, t.lab_sample)
+
+
+def late_sample_report(spark: SparkSession, source_dir: str, late_days: int = 3) -> DataFrame:
+    """How many samples each lab delivers late, and which summary days changed for it."""
+    t = Tables(spark, source_dir)
+    return insights.late_sample_report(t.lab_sample, t.extraction_event, t.production_daily, late_days)
+
+
+def crew_shift_tonnage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly tonnes per crew and shift."""
+    t = Tables(spark, source_dir)
+    return insights.crew_shift_tonnage(t.extraction_event, t.crew)
+
+
+def site_incidents(spark: SparkSession, source_dir: str, gap_hours: int = 6) -> DataFrame:
+    """Bursts of anomaly and alert log rows per site, each to be looked into once."""
+    t = Tables(spark, source_dir)
+    return insights.site_incidents(t.anomaly_log, t.extraction_event, gap_hours)
+
+
+def month_end_restatement(spark: SparkSession, source_dir: str, close_days: int = 5) -> DataFrame:
+    """How each month's figures have changed since the month was closed."""
+    return insights.month_end_restatement(event_versions(spark, source_dir), Tables(spark, source_dir).lab_sample, close_days)

@@ -1,15 +1,18 @@
 """Order-dependent jobs against step-by-step brute-force versions."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oreline.plans import queries
 from oreline.schemas import EVENT_COLUMNS
-from tests.compare import assert_same, rows_of
+from oreline.sources.tables import Tables
+from tests.compare import assert_same, norm, rows_of
 
 DAY_SUMMARY = """
 WITH e AS (SELECT DISTINCT * FROM extraction_event WHERE CAST(event_time AS DATE) = DATE '{day}'),
@@ -177,6 +180,59 @@ def test_event_versions_equal_statement_by_statement(spark, data_dir, folder_nam
     assert_same(valid, rows_of(queries.apply_event_changes(spark, str(folder), write=False)))
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_month_end_restatement_equals_brute_force(spark, data_dir, folder_name):
+    folder, versions = data_dir / folder_name, []
+    apply_statements(folder, versions=versions)
+    samples = pd.read_parquet(folder / "lab_sample.parquet").drop_duplicates("sample_id")
+    by_event = {int(e): list(g.itertuples(index=False)) for e, g in samples.groupby("event_id")}
+    found = {}
+    for event, _, start, end, _, image in versions:
+        if pd.isna(image.event_time):
+            continue
+        month = image.event_time.date().replace(day=1)
+        closing = dt.datetime.combine((month + dt.timedelta(days=32)).replace(day=1) + dt.timedelta(days=5), dt.time())
+        for kind, valid in enumerate([(start is None or start <= closing) and (end is None or end > closing), end is None]):
+            if valid:
+                tonnes, grades = found.setdefault((month, int(image.site_id)), ([Decimal(0)] * 2, ([], [])))
+                tonnes[kind] += 0 if pd.isna(image.quantity_tonnes) else image.quantity_tonnes
+                grades[kind].extend(s.assay_grade for s in by_event.get(event, []) if not pd.isna(s.assay_grade) and 0 <= s.assay_grade <= 100
+                                    and (kind or s.received_time <= closing))
+
+    def mean(grades):
+        return (sum(grades) / len(grades) if grades else Decimal(0)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+
+    expected = [(*key, *tonnes, *map(mean, grades)) for key, (tonnes, grades) in found.items()]
+    assert_same(rows_of(queries.month_end_restatement(spark, str(folder))), expected)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_backed_out_user_leaves_no_trace(spark, data_dir, tmp_path, folder_name):
+    folder, store = data_dir / folder_name, str(tmp_path / "store")
+    changes = pd.read_parquet(folder / "event_change.parquet")
+    mine = set(changes.statement_id[changes.username.str.lower() == "ops_admin"])
+    others = tmp_path / "others"
+    others.mkdir()
+    for table in folder.glob("*.parquet"):
+        (others / table.name).symlink_to(table)
+    (others / "event_change.parquet").unlink()
+    table = pq.read_table(folder / "event_change.parquet")
+    pq.write_table(table.filter([s not in mine for s in table["statement_id"].to_pylist()]), others / "event_change.parquet")
+    with_all, without = ({tuple(map(norm, r)) for r in apply_statements(f)} for f in (folder, others))
+    got = queries.back_out_user(spark, str(folder), store=store).collect()
+    kept = {r[0] for r in without}
+    expected = {(*r, None) for r in without - with_all} | {(r[0], "REMOVED") for r in with_all if r[0] not in kept}
+    assert {(norm(r.event_id), "REMOVED") if r.outcome == "REMOVED" else (*(norm(r[c]) for c in EVENT_COLUMNS), None) for r in got} == expected
+    before = {r[0] for r in with_all}
+    assert {norm(r.event_id) for r in got if r.outcome == "RESTORED"} == {r[0] for r in without if r[0] not in before}
+    stored = Tables(spark, store)
+    assert {tuple(map(norm, r)) for r in rows_of(stored.events)} == without
+    days = {d for r in with_all ^ without if r[4] for d in [r[4][1][:10]]}
+    fresh = queries.rebuild_production_daily(spark, store, write=False).where(F.to_date("report_date").cast("string").isin(list(days)))
+    assert_same(rows_of(stored.production_daily.where(F.col("report_date").cast("string").isin(list(days)))), rows_of(fresh))
+    assert queries.back_out_user(spark, str(folder), username="nobody").count() == 0
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01"])
 def test_stream_event_changes_equals_batch(spark, data_dir, folder_name):
     folder = data_dir / folder_name
