@@ -270,27 +270,46 @@ def run_event_changes(spark: SparkSession, stream_path: str, tables_dir: str, st
 def run_volume_anomalies(spark: SparkSession, stream_path: str, state_root: str, days: int = 7,
                          max_files: int | None = None) -> DataFrame:
     """Stored events scored as they arrive, each against its site's mean over
-    events arrived no later with event_time on or after date(event) - days.
+    events with no larger id and event_time on or after date(event) - days.
 
-    Per-(site, day) totals of earlier batches are the running state; within a
-    batch, arrival-order window sums are exact (see ``arrival_window_totals``).
+    Only ids decide which events are earlier, so an event that is read late also
+    corrects its successors: those of its site with larger ids are read again and
+    scored anew, and the newest score of an event counts. Where events arrive by
+    rising id there are none. Per-(site, day) totals of earlier batches stand for
+    all other events (see ``arrival_window_totals`` for those within a batch).
     """
     state = BatchState(spark, state_root)
     flags_schema = T.StructType([
         T.StructField("event_id", T.LongType()), T.StructField("site_id", T.LongType()),
         T.StructField("quantity_tonnes", T.DecimalType(12, 3)), T.StructField("mean_tonnes", T.DoubleType()),
         T.StructField("deviation_pct", T.DoubleType()), T.StructField("anomaly_type", T.StringType()),
-        T.StructField("details", T.StringType()), T.StructField("log_time", T.TimestampNTZType())])
+        T.StructField("details", T.StringType()), T.StructField("log_time", T.TimestampNTZType()),
+        T.StructField("flagged", T.BooleanType())])
     totals_schema = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("day", T.DateType()),
                                   T.StructField("ds", T.DecimalType(22, 3)), T.StructField("dn", T.LongType())])
+    events_schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("site_id", T.LongType()),
+                                  T.StructField("event_time", T.TimestampNTZType()),
+                                  T.StructField("quantity_tonnes", T.DecimalType(12, 3)), T.StructField("day", T.DateType())])
+
+    def day_totals(events: DataFrame) -> DataFrame:
+        return events.groupBy("site_id", "day").agg(F.sum("quantity_tonnes").cast(T.DecimalType(22, 3)).alias("ds"),
+                                                    F.count(F.lit(1)).alias("dn"))
 
     def process(df: DataFrame, batch_id: int) -> None:
         ev = (df.where(F.col("quantity_tonnes").isNotNull() & F.col("event_time").isNotNull())
               .select("event_id", "site_id", "event_time", "quantity_tonnes", F.to_date("event_time").alias("day")))
         state.put("batch_events", ev, batch_id)
-        ev = state.get("batch_events", only=batch_id)
+        new = state.get("batch_events", events_schema, only=batch_id)
+        lowest = new.agg(F.min("event_id")).first()[0]
+        firsts = new.groupBy("site_id").agg(F.min("event_id").alias("first_id"))
+        successors = (state.get("batch_events", events_schema, before=batch_id).where(F.col("event_id") > F.lit(lowest))
+                      .join(firsts, "site_id").where("event_id > first_id").select(*events_schema.names))
+        state.put("rescored", successors, batch_id)
+        successors = state.get("rescored", events_schema, only=batch_id)
+        ev = new.withColumn("again", F.lit(False)).unionByName(successors.withColumn("again", F.lit(True)))
         within = arrival_window_totals(ev, days)
-        prior = (state.get("day_totals", totals_schema, before=batch_id)
+        taken_out = day_totals(successors).select("site_id", "day", (-F.col("ds")).cast(T.DecimalType(22, 3)).alias("ds"), (-F.col("dn")).alias("dn"))
+        prior = (state.get("day_totals", totals_schema, before=batch_id).unionByName(taken_out)
                  .groupBy("site_id", "day").agg(F.sum("ds").alias("ds"), F.sum("dn").alias("dn"))
                  .withColumn("kind", F.lit(0)))
         keys = (ev.select("site_id", F.date_sub("day", days).alias("day")).distinct()
@@ -305,15 +324,16 @@ def run_volume_anomalies(spark: SparkSession, stream_path: str, state_root: str,
                   .withColumn("S", F.col("S") + F.coalesce(F.col("ps"), F.lit(0)))
                   .withColumn("N", F.col("N") + F.coalesce(F.col("pn"), F.lit(0))))
         q, S, N = F.col("quantity_tonnes"), F.col("S"), F.col("N")
-        flagged = scored.where(breaks_30pct(q, S, N)).select(
+        breaks = breaks_30pct(q, S, N)
+        flagged = scored.where(breaks | F.col("again")).select(
             "event_id", "site_id", q.cast(T.DecimalType(12, 3)).alias("quantity_tonnes"),
             (S.cast("double") / N.cast("double")).alias("mean_tonnes"),
-            deviation_pct(q, S, N).alias("deviation_pct"), F.lit(VOLUME_DEVIATION).alias("anomaly_type"),
-            deviation_details(F.abs(q * N - S), S).alias("details"), F.col("event_time").alias("log_time"))
+            F.when(breaks, deviation_pct(q, S, N)).alias("deviation_pct"), F.lit(VOLUME_DEVIATION).alias("anomaly_type"),
+            F.when(breaks, deviation_details(F.abs(q * N - S), S)).alias("details"), F.col("event_time").alias("log_time"),
+            breaks.alias("flagged"))
         state.put("flags", flagged, batch_id)
-        state.put("day_totals", ev.groupBy("site_id", "day").agg(
-            F.sum("quantity_tonnes").cast(T.DecimalType(22, 3)).alias("ds"), F.count(F.lit(1)).alias("dn")), batch_id)
+        state.put("day_totals", day_totals(new), batch_id)
 
     stream = _stream(spark, stream_path, max_files).dropDuplicates(["event_id"])
     run_available(stream, process, f"{state_root}/checkpoint")
-    return state.get("flags", flags_schema)
+    return state.latest("flags", ["event_id"], flags_schema).where("flagged").drop("flagged")

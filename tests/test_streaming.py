@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from oreline.plans import queries
+from oreline.plans import expected_sql, queries
 from oreline.streaming import jobs
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, duck, rows_of
 
 
 def split_into(path, folder, parts: int, first: int | None = None) -> list:
@@ -100,6 +100,21 @@ def test_volume_anomaly_stream_batches(spark, sf, tmp_path):
     assert_same(rows_of(got), rows_of(queries.stream_volume_anomalies(spark, str(sf))))
 
 
+def test_volume_anomaly_stream_in_any_reading_order(spark, data_dir, tmp_path):
+    folder = data_dir / "odd"
+    table = pq.read_table(folder / "extraction_event.parquet")
+    events = tmp_path / "events"
+    events.mkdir()
+    order = [3, 0, 4, 2, 1]  # later events first, some batches in between
+    for n, part in enumerate(order):
+        pq.write_table(table.filter(pc.equal(pc.bit_wise_and(pc.shift_right(table["event_id"], 12), 7), part) if part < 4
+                                    else pc.greater_equal(pc.bit_wise_and(pc.shift_right(table["event_id"], 12), 7), 4)),
+                       events / f"part-{n}.parquet")
+        time.sleep(0.05)
+    got = jobs.run_volume_anomalies(spark, str(events), str(tmp_path / "state"), max_files=1)
+    assert_same(rows_of(got), duck(folder, expected_sql("stream_volume_anomalies")))
+
+
 def test_daily_production_streams_equal_rebuild(spark, sf, tmp_path):
     ev, sm = tmp_path / "events", tmp_path / "samples"
     split_into(sf / "extraction_event.parquet", ev, 2)
