@@ -3,7 +3,8 @@
 A page becomes a flat list of text blocks, cut at block-level tags. A block is described by its number
 of words, the share of them inside links (link density), the same two figures of its neighbours, and the
 kind of the nearest container that says something about its role. A decision tree, grown from the small
-table ``labelled_blocks.csv``, tells article text from page furniture.
+table ``labelled_blocks.csv``, tells article text from page furniture: by words and links where no container
+settles it.
 """
 
 from __future__ import annotations
@@ -23,15 +24,18 @@ from pyspark.sql import types as T
 
 from oreline.llm.text import slices
 
+#: What may stand in a tag after its name; quotes count only after an equals sign. Nothing is given back, so that
+#: broken pages take no longer.
+_REST = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 #: Comments, declarations, elements whose content is never text, then any other tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|math|iframe|object|title|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
-    r"(?:/>|>.*?(?:</(?P=raw)\s*>|\Z))"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
-    r"|</?[a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|annotation|iframe|object|title|button)\b" + _REST +
+    r"(?:(?<=/)>(?<!e/>)|>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>" + _REST + r")(?:>|\Z)", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
-                   "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                   "ruby s samp small span strike strong sub sup time tt u var wbr math semantics mrow mi mn mo ms mtext "
+                   "mspace msup msub msubsup mover munder munderover mfrac msqrt mroot mstyle mpadded mtable mtr mtd".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -40,9 +44,15 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe"
     r"|nav\w*|menu|breadcrumbs?|sidebar|widget|footer|masthead|site-header|share|social|related|recommend\w*|comments?|replies"
     r"|disqus|login|search|pagination|toolbar|contentinfo|complementary|alert)(?=$|[\s_-])", re.I)
+#: Words that say where or how something stands. A name of these and furniture words only, such as "cookie-bar", means
+#: furniture; one with other words, such as "alert-levels", may as well name a part of the article.
+LAYOUT_WORDS = frozenset("area bar block body bottom box button buttons card center column container content desktop fixed float form global "
+                         "group has header horizontal icons inline inner item items left links list main mobile module outer page panel posts "
+                         "primary region right row secondary section signup site slot stories sticky thread top unit vertical with wrap wrapper".split())
 WHITE_SPACE = re.compile(r"\s+")
 FEATURES = ("container", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after")
-NONE, MAIN, FURNITURE = 0, 1, 2
+#: Kinds of containers, in the order in which they speak against article text.
+MAIN, NONE, HINTED, FURNITURE = range(4)
 #: A block with so many words outside links is a paragraph.
 PARAGRAPH = 20
 
@@ -69,20 +79,28 @@ class Region:
     start: int
 
 
+def named_furniture(attributes: str) -> tuple[bool, bool]:
+    """Whether the class, id or role of an element names furniture, and whether it at least mentions some."""
+    names = [n for m in NAMED.findall(attributes) for n in m.strip("\"'").split() if FURNITURE_NAMES.search(n)]
+    plain = [all(p in LAYOUT_WORDS or p.isdigit() or FURNITURE_NAMES.search(p) for p in re.split("[_-]+", n.lower())) for n in names]
+    return any(plain), bool(names)
+
+
 def role(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
     """The role of an element's text, given that of what surrounds it, and whether there is a doubtful sign of furniture.
 
-    Forms and names are doubtful: layout wrappers round a whole page have them too, such as "has-sidebar".
+    Forms and names are doubtful: layout wrappers round a whole page have them too, such as "has-sidebar". A name that
+    only mentions furniture leaves its text to the tree.
     """
-    if outer == FURNITURE or tag in FURNITURE_TAGS or tag == "header" and outer != MAIN:
+    if outer == FURNITURE or tag in FURNITURE_TAGS or tag == "header" and outer not in (MAIN, HINTED):
         return FURNITURE, False
-    doubtful = tag == "form"
+    named = mentioned = False
     if attributes and tag not in ("html", "body"):
         if HIDDEN.search(attributes):
             return FURNITURE, False
-        names = " ".join(m.strip("\"'") for m in NAMED.findall(attributes))
-        doubtful = doubtful or bool(FURNITURE_NAMES.search(names))
-    return MAIN if tag in ("article", "main") else outer, doubtful
+        named, mentioned = named_furniture(attributes)
+    kind = MAIN if tag in ("article", "main") else HINTED if mentioned else outer
+    return kind, named or tag == "form"
 
 
 def settle(found: list[Block], regions: list[Region]) -> None:
@@ -215,7 +233,7 @@ def block_tree() -> Tree:
     with resources.files(__package__).joinpath("labelled_blocks.csv").open(encoding="utf-8") as f:
         for row in csv.DictReader(f):
             pages.setdefault(row["page"], []).append(row)
-    containers = {"none": NONE, "main": MAIN, "furniture": FURNITURE}
+    containers = {"main": MAIN, "none": NONE, "hinted": HINTED, "furniture": FURNITURE}
     x = [features([Block("", containers[r["container"]], int(r["words"]), int(r["linked"])) for r in rows]) for rows in pages.values()]
     y = [int(r["article"]) for rows in pages.values() for r in rows]
     return grow(np.vstack(x), np.array(y, float))

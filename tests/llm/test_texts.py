@@ -124,6 +124,23 @@ def test_layout_wrappers_keep_their_article():
     assert html_text.main_text(f"<div class=sidebar><p>{'side ' * 300}</p></div><article>{article}</article>") == expected
 
 
+def test_words_and_links_decide_where_names_do_not():
+    long = " ".join(["word"] * 40)
+    page = (f"<article><h1>Ore news</h1><p>{long}</p><section id=alert-levels><h2>Levels</h2><p>Green means calm.</p></section>"
+            f"<div class=promo-code-table><p>Codes for spring and for autumn</p></div><div class='related-ores-list'><a href=x>Tin</a> <a>Lead and zinc</a></div>"
+            f"<div class=ad-slot>Buy now</div><p>It is <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p></article>")
+    assert html_text.main_text(page) == f"Ore news\n{long}\nLevels\nGreen means calm.\nCodes for spring and for autumn\nIt is x=2."
+    bare = f"<div><a>Home</a></div><div><a>All news</a></div><h1>Ore news of today</h1><p>{long}</p><h2>Tin</h2><p>{long}</p><div><a>Next</a></div><p>All rights reserved by us</p>"
+    assert html_text.main_text(bare) == f"Ore news of today\n{long}\nTin\n{long}"
+
+
+def test_odd_tags():
+    for page, text in [("<p title=it's>Text one here</p><p title=it's>Text two here</p>", "Text one here\nText two here"),
+                       ("<p>a <svg width=1 /> b</p>", "a b"), ("<p title='a>b' x=\"c>d\">one</p>", "one"), ("<p>one <b title='x>y", "one"),
+                       ("<p>kept</p><script a='b' " + "c='d' " * 5000, "kept"), ("<p>x<script>1</script >y</p>", "xy")]:
+        assert html_text.main_text(page) == text
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack(empty, vocabulary_path()).count() == 0
