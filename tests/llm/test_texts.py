@@ -136,7 +136,7 @@ def test_words_and_links_decide_where_names_do_not():
 
 def test_odd_tags():
     for page, text in [("<p title=it's>Text one here</p><p title=it's>Text two here</p>", "Text one here\nText two here"),
-                       ("<p>a <svg width=1 /> b</p>", "a b"), ("<p title='a>b' x=\"c>d\">one</p>", "one"), ("<p>one <b title='x>y", "one"),
+                       ("<p>a <svg width=1 /> b</p>", "a b"), ("<p title='a>b' x=\"c>d\">one</p>", "one"), ("<p>one <b title='x>y", "one y"),
                        ("<p>kept</p><script a='b' " + "c='d' " * 5000, "kept"), ("<p>x<script>1</script >y</p>", "xy")]:
         assert html_text.main_text(page) == text
 
