@@ -19,6 +19,7 @@ from oreline.operators import control, ingest, production
 from oreline.operators.anomalies import arrival_window_totals, with_log_ids
 from oreline.operators.ids import next_id
 from oreline.schemas import EVENT_COLUMNS, FIRST_IDS
+from oreline.sources.store import stage
 from oreline.sources.tables import Tables, read_stream_path, unique_events
 from oreline.streaming.state import BatchState, run_available
 
@@ -119,52 +120,44 @@ def run_extractions(spark: SparkSession, stream_path: str, tables_dir: str, stat
 
 # ---- lab samples and grades ----------------------------------------------------------
 
-def _grade_samples(samples: DataFrame, events: DataFrame) -> DataFrame:
-    """Samples with the event's day and site, and whether they count for grades
-    (a stored event and a grade that is NULL or within 0..100)."""
-    named = samples.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    ev = (unique_events(events.select("event_id", "site_id", "event_time").join(named, "event_id", "left_semi"))
-          .select("event_id", F.col("site_id").alias("ev_site"), F.to_date("event_time").alias("report_date")))
-    s = samples.join(ev, "event_id", "left")
-    ok = F.col("ev_site").isNotNull() & production.valid_grade(F.col("assay_grade"))
-    return s.withColumn("counts", ok).withColumn("site_id", F.col("ev_site")).drop("ev_site")
+#: Event ids in one block of the event days that a stream looks samples up in.
+ID_BLOCK = 1 << 18
 
 
 def run_grade_refresh(spark: SparkSession, stream_path: str, tables_dir: str, state_root: str,
                       max_files: int | None = None) -> DataFrame:
-    """Stored daily grades kept current as samples arrive: each batch
-    recomputes only the site-days its new samples touch."""
+    """Stored daily grades kept current as samples arrive.
+
+    Each batch adds its samples' grades to the totals of their site-days, and no
+    sample is read twice. The day and site of every event are written once per run,
+    in blocks of ids; a batch reads only the blocks that its samples name.
+    """
     t = Tables(spark, tables_dir)
     state = BatchState(spark, state_root)
-    events, daily = t.extraction_event, t.production_daily
+    daily = t.production_daily
+    block = F.floor(F.col("event_id") / ID_BLOCK)
+    days = stage(unique_events(t.extraction_event.select("event_id", "site_id", "event_time"))
+                 .select("event_id", "site_id", F.to_date("event_time").alias("report_date"), block.alias("block"))
+                 .repartitionByRange("block", "event_id"), "event-days", ["block"])
     stream = _stream(spark, stream_path, max_files).dropDuplicates(["sample_id"])
     sample_schema = T.StructType([T.StructField("sample_id", T.LongType()), T.StructField("event_id", T.LongType()),
                                   T.StructField("assay_grade", T.DecimalType(6, 4))])
-    update_schema = T.StructType([T.StructField("report_date", T.DateType()), T.StructField("site_id", T.LongType()),
-                                  T.StructField("new_grade", T.DecimalType(6, 4))])
+    totals_schema = T.StructType([T.StructField("report_date", T.DateType()), T.StructField("site_id", T.LongType()),
+                                  T.StructField("gs", T.DecimalType(28, 4)), T.StructField("gn", T.LongType())])
 
     def process(df: DataFrame, batch_id: int) -> None:
-        judged = _grade_samples(df, events)
-        state.put("rejected", judged.where(F.col("site_id").isNull()), batch_id)
-        state.put("samples", judged.where(F.col("counts")).select("sample_id", "event_id", "assay_grade"), batch_id)
-        touched = judged.where(F.col("counts") & F.col("report_date").isNotNull()) \
-            .select("report_date", "site_id").distinct()
-        # only events of touched site-days, and only their samples, are read again
-        touched_events = (events.select("event_id", "site_id", "event_time")
-                          .withColumn("report_date", F.to_date("event_time"))
-                          .join(touched, ["report_date", "site_id"], "left_semi").drop("report_date"))
-        all_samples = (state.get("samples", sample_schema, upto=batch_id)
-                       .join(touched_events.select("event_id"), "event_id", "left_semi"))
-        grades = production.touched_grades(all_samples, touched_events)
-        stored_keys = daily.select("report_date", "site_id").distinct()
-        state.put("grade_updates", grades.join(stored_keys, ["report_date", "site_id"], "left_semi"), batch_id)
+        state.put("samples", df.select(*sample_schema.names), batch_id)
+        new = state.get("samples", sample_schema, only=batch_id)
+        blocks = [r[0] for r in new.where("event_id IS NOT NULL").select(block).distinct().collect()]  # few: one for many ids
+        found = new.join(days.where(F.col("block").isin(blocks)), "event_id", "left")
+        state.put("rejected", found.where("block IS NULL").select(*sample_schema.names), batch_id)
+        counted = found.where(F.col("report_date").isNotNull() & production.valid_grade(F.col("assay_grade")))
+        state.put("grade_totals", counted.groupBy("report_date", "site_id").agg(
+            F.sum("assay_grade").cast(T.DecimalType(28, 4)).alias("gs"), F.count("assay_grade").alias("gn")), batch_id)
 
     run_available(stream, process, f"{state_root}/checkpoint")
-    updates = state.latest("grade_updates", ["report_date", "site_id"], update_schema)
-    return (daily.join(updates, ["report_date", "site_id"], "left")
-            .select("report_date", "site_id", "total_tonnes",
-                    F.coalesce(F.col("new_grade"), F.col("avg_grade")).cast(T.DecimalType(6, 4)).alias("avg_grade"),
-                    "created_at"))
+    totals = state.get("grade_totals", totals_schema).groupBy("report_date", "site_id").agg(F.sum("gs").alias("gs"), F.sum("gn").alias("gn"))
+    return production.with_grades(daily, totals.select("report_date", "site_id", production.mean_grade(F.col("gs"), F.col("gn")).alias("new_grade")))
 
 
 # ---- daily production from two streams -----------------------------------------------
