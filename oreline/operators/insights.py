@@ -146,3 +146,63 @@ def month_end_restatement(versions: DataFrame, samples: DataFrame, close_days: i
     return tonnes.join(grades, (tonnes["month"] == grades["month"]) & tonnes["site_id"].eqNullSafe(grades["site_id"]), "left").select(
         tonnes["month"], tonnes["site_id"], "reported_tonnes", "current_tonnes",
         mean_grade(F.col("gs"), F.coalesce("gn", F.lit(0))).alias("reported_grade"), mean_grade(F.col("hs"), F.coalesce("hn", F.lit(0))).alias("current_grade"))
+
+
+def lab_agreement(samples: DataFrame) -> DataFrame:
+    """How far each lab's grades lie from those of other labs for the same events."""
+    lab = folded_material(F.col("lab_technician"))
+    known = unique_samples(samples.select("sample_id", "event_id", "assay_grade", "lab_technician")
+                           .where(F.col("assay_grade").between(0, 100))).withColumn("lab", lab).where("lab IS NOT NULL")
+    per_lab = known.groupBy("event_id", "lab").agg(F.avg(F.col("assay_grade").cast("double")).alias("grade"))
+    shared = per_lab.groupBy("event_id").agg(F.sum("grade").alias("total"), F.count("*").alias("labs")).where("labs > 1")
+    apart = per_lab.join(shared, "event_id").select("lab", (F.col("grade") - (F.col("total") - F.col("grade")) / (F.col("labs") - 1)).alias("d"))
+    return apart.groupBy("lab").agg(F.count("*").alias("shared_events"), F.avg("d").alias("mean_difference"),
+                                    F.when(F.count("*") > 1, F.stddev_samp("d") / F.sqrt(F.count("*"))).alias("std_error"))
+
+
+def equipment_stoppages(events: DataFrame, equipment: DataFrame, alerts: DataFrame, factor: float = 8) -> DataFrame:
+    """Times in which a machine stood still far longer than between its usual events, with its site's alerts meanwhile.
+
+    A stoppage meets alerts by site and day, not all alerts of its site.
+    """
+    ev = unique_events(events.select("event_id", "equip_id", "event_time").where("event_time IS NOT NULL"))
+    following = F.lead("event_time").over(Window.partitionBy("equip_id").orderBy("event_time"))
+    gaps = ev.select("equip_id", F.col("event_time").alias("stopped_at"), following.alias("resumed_at")).where("resumed_at IS NOT NULL")
+    gaps = gaps.withColumn("gap", F.timestamp_diff("MICROSECOND", "stopped_at", "resumed_at"))
+    usual = gaps.groupBy("equip_id").agg(F.median("gap").alias("usual"))
+    long = gaps.join(usual, "equip_id").where(F.col("gap") > F.col("usual") * factor)
+    long = long.join(equipment.select("equip_id", "site_id"), "equip_id", "left").select(
+        "equip_id", "stopped_at", "resumed_at", (F.col("gap") / 3.6e9).alias("hours"), "site_id")
+    days = F.sequence(F.to_date("stopped_at"), F.to_date("resumed_at"))
+    asked = alerts.select("site_id", F.to_date("submitted_at").alias("day"), "submitted_at", "alert_type")
+    met = long.select("equip_id", "stopped_at", "resumed_at", "site_id", F.explode(days).alias("day")).join(asked, ["site_id", "day"]).where(
+        "stopped_at <= submitted_at AND submitted_at < resumed_at")
+    seen = met.groupBy("equip_id", "stopped_at", "resumed_at").agg(F.count("*").alias("alerts"), F.sort_array(F.collect_set(F.upper("alert_type"))).alias("alert_types"))
+    return long.join(seen, ["equip_id", "stopped_at", "resumed_at"], "left").select(
+        *long.columns, F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"), F.coalesce("alert_types", F.array().cast("array<string>")).alias("alert_types"))
+
+
+def grade_estimates(events: DataFrame, samples: DataFrame, weight: int = 5) -> DataFrame:
+    """An estimated assay grade for every event, and the measured one where there is one.
+
+    The estimate is the mean grade of other assayed events of the same material, site and machine. Means of few events
+    lean on that of the next wider group, which counts as ``weight`` events. An event's own grade is taken out of all
+    means, so that estimates and assays can be compared. Sums are decimals, which leaves no trace of it.
+    """
+    kind = T.DecimalType(38, 9)
+    measured = unique_samples(samples.select("sample_id", "event_id", "assay_grade").where(F.col("assay_grade").between(0, 100)))
+    measured = measured.groupBy("event_id").agg(F.avg(F.col("assay_grade").cast("double")).alias("assayed_grade"))
+    ev = unique_events(events.select("event_id", "site_id", "equip_id", "material_type"))
+    ev = ev.select("event_id", F.coalesce(folded_material(F.col("material_type")), F.lit("")).alias("material"),
+                   *[F.coalesce(c, F.lit(-1)).alias(c) for c in ("site_id", "equip_id")]).join(measured, "event_id", "left")
+    ev = ev.withColumn("own", F.col("assayed_grade").cast(kind))
+    own, counts = F.coalesce("own", F.lit(0).cast(kind)), F.when(F.col("own").isNotNull(), 1).otherwise(0)
+    total = measured.join(ev.select("event_id"), "event_id", "left_semi").agg(F.sum(F.col("assayed_grade").cast(kind)).alias("s"), F.count("*").alias("n")).first()
+    left = F.lit(total["n"]) - counts
+    ev = ev.withColumn("estimate", F.when(left > 0, (F.lit(total["s"] or 0).cast(kind) - own).cast("double") / left))
+    for key in (["material"], ["material", "site_id"], ["material", "site_id", "equip_id"]):
+        sums = ev.groupBy(*key).agg(F.sum("own").alias("s"), F.count("own").alias("n"))
+        ev = ev.join(sums, key)
+        nearer = ((F.coalesce("s", F.lit(0)) - own).cast("double") + F.col("estimate") * weight) / (F.col("n") - counts + weight)
+        ev = ev.withColumn("estimate", nearer).drop("s", "n")
+    return ev.select("event_id", "assayed_grade", F.col("estimate").alias("estimated_grade"))

@@ -594,3 +594,20 @@ def site_incidents(spark: SparkSession, source_dir: str, gap_hours: int = 6) ->
 def month_end_restatement(spark: SparkSession, source_dir: str, close_days: int = 5) -> DataFrame:
     """How each month's figures have changed since the month was closed."""
     return insights.month_end_restatement(event_versions(spark, source_dir), Tables(spark, source_dir).lab_sample, close_days)
+
+
+def lab_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labs that read higher or lower than others for the same events."""
+    return insights.lab_agreement(Tables(spark, source_dir).lab_sample)
+
+
+def equipment_stoppages(spark: SparkSession, source_dir: str, factor: float = 8) -> DataFrame:
+    """Unusually long standstills of each machine, with the site alerts that fell into them."""
+    t = Tables(spark, source_dir)
+    return insights.equipment_stoppages(t.extraction_event, t.equipment, t.alert_request, factor)
+
+
+def grade_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated assay grades for all events, most of which no lab has sampled."""
+    t = Tables(spark, source_dir)
+    return insights.grade_estimates(t.extraction_event, t.lab_sample)

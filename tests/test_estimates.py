@@ -5,8 +5,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from oreline.operators import forecast
+from oreline.operators import forecast, insights
 from oreline.plans import queries
 from tests.compare import duck
 
@@ -70,3 +71,26 @@ def test_sites_with_few_totals_are_forecast_by_their_mean(spark):
     got = forecast.learned_site_forecast(daily, dt.datetime(2025, 11, 15, 12)).collect()
     assert len(got) == 14
     assert {(r.site_id, float(r.predicted_tonnes)) for r in got} == {(1, 40.0), (2, 20.0)}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_grade_estimates_beat_the_mean(spark, data_dir, folder_name):
+    rows = queries.grade_estimates(spark, str(data_dir / folder_name)).collect()
+    assert len({r.event_id for r in rows}) == len(rows) and all(0 <= r.estimated_grade <= 100 for r in rows)
+    assayed = [(r.assayed_grade, r.estimated_grade) for r in rows if r.assayed_grade is not None]
+    mean = sum(a for a, _ in assayed) / len(assayed)
+    assert sum((a - e) ** 2 for a, e in assayed) < 0.8 * sum((a - mean) ** 2 for a, _ in assayed)
+
+
+def test_grade_estimate_ignores_its_own_samples(spark):
+    events = spark.createDataFrame([(i, i % 3 or None, 7, "Tin" if i % 2 else None) for i in range(1, 9)],
+                                   "event_id bigint, site_id bigint, equip_id bigint, material_type string")
+
+    def estimates(own):
+        samples = spark.createDataFrame([(1, 1, own), (2, 2, 3.3), (3, 5, 4.7), (4, 5, 400.0), (5, 99, 1.0)], "sample_id bigint, event_id bigint, assay_grade double")
+        return {r.event_id: r.estimated_grade for r in insights.grade_estimates(events, samples.withColumn("assay_grade", F.col("assay_grade").cast("decimal(9,4)"))).collect()}
+
+    low, high = estimates(0.1), estimates(99.7)
+    assert low[1] == high[1] and low[3] < high[3] and None not in low.values()
+    alone = spark.createDataFrame([(1, 1, None)], "sample_id bigint, event_id bigint, assay_grade decimal(9,4)")
+    assert {r.estimated_grade for r in insights.grade_estimates(events, alone).collect()} == {None}
