@@ -13,8 +13,8 @@ Three clocks are offered:
   then within the block -- so a site holding a third of all events still
   spreads over many tasks.
 * ``volume_anomalies_replay``: the clock is each event's own time. Previous
-  days come from a range frame over per-(site, day) totals; the same day from a
-  running frame within (site, day).
+  days come from a range frame over per-(site, day) totals; the same day from
+  running sums by the hour and within the hour.
 """
 
 from __future__ import annotations
@@ -100,6 +100,20 @@ def running_totals(df: DataFrame, part: str, order: str, value: Column, counted:
             .drop("_v", "_blk", "_os", "_on"))
 
 
+def running_sums_by_hour(df: DataFrame, part: list[str], time: str, tie: str, values: list[str]) -> DataFrame:
+    """Inclusive running sums ``<v>_run`` of some columns per ``part``, in the order of a time and a tie-breaker.
+
+    Hours are summed first, then each hour within itself, so that a busy site's day spreads over tasks.
+    """
+    hour = df.withColumn("_hour", F.date_trunc("hour", time))
+    before = Window.partitionBy(*part).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    past = hour.groupBy(*part, "_hour").agg(*[F.sum(v).alias(f"_h_{v}") for v in values]).select(
+        *part, "_hour", *[F.coalesce(F.sum(f"_h_{v}").over(before), F.lit(0)).alias(f"_p_{v}") for v in values])
+    within = Window.partitionBy(*part, "_hour").orderBy(time, tie).rowsBetween(Window.unboundedPreceding, 0)
+    sums = hour.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_w_{v}") for v in values])
+    return sums.join(past, [*part, "_hour"]).select(*df.columns, *[(F.col(f"_p_{v}") + F.col(f"_w_{v}")).alias(f"{v}_run") for v in values])
+
+
 def volume_anomalies_on_arrival(events: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7,
                                 block: int = ID_BLOCK) -> DataFrame:
     """Insert-time scoring at one clock: each mean covers in-window events with
@@ -124,13 +138,10 @@ def volume_anomalies_replay(events: DataFrame, days: int = 7) -> DataFrame:
     per_day = per_day.select("site_id", "day",
                              F.coalesce(F.sum("ds").over(prior), F.lit(0)).alias("ps"),
                              F.coalesce(F.sum("dn").over(prior), F.lit(0)).alias("pn"))
-    same_day = (Window.partitionBy("site_id", "day").orderBy("event_time", "event_id")
-                .rowsBetween(Window.unboundedPreceding, 0))
-    run = (ev.withColumn("rs", F.sum("quantity_tonnes").over(same_day))
-           .withColumn("rn", F.count(F.lit(1)).over(same_day))
+    run = (running_sums_by_hour(ev.withColumn("one", F.lit(1)), ["site_id", "day"], "event_time", "event_id", ["quantity_tonnes", "one"])
            .join(per_day, ["site_id", "day"], "inner")
-           .withColumn("S", F.col("ps") + F.col("rs"))
-           .withColumn("N", F.col("pn") + F.col("rn")))
+           .withColumn("S", F.col("ps") + F.col("quantity_tonnes_run"))
+           .withColumn("N", F.col("pn") + F.col("one_run")))
     return scored(run, "S", "N", F.col("event_time"))
 
 

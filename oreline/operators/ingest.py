@@ -12,7 +12,7 @@ That arrival mean has a moving lower bound, so it is split exactly in three:
 * stored events and calls of earlier submission days: each contributes to a
   contiguous range of submission days, so per-(site, day) +/- deltas and one
   running sum over days give every day's total (linear, no pair expansion);
-* calls of the same submission day: a running sum within (site, day).
+* calls of the same submission day: running sums by the hour and within it.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from oreline.functions.columns import (
     gate_reason,
     too_long,
 )
+from oreline.operators.anomalies import running_sums_by_hour
 from oreline.operators.ids import dense_ids, next_id
 from oreline.operators.quality import flag_known
 from oreline.schemas import EVENT_COLUMNS, TONNES
@@ -122,14 +123,11 @@ def arrival_flags(accepted: DataFrame, stored: DataFrame, days: int = WINDOW_DAY
     # Same submission day: running sum in call order, the call itself included.
     threshold = F.date_sub("sub_day", days)
     in_window = F.coalesce(F.to_date("event_time") >= threshold, F.lit(False)) & F.col("quantity_tonnes").isNotNull()
-    same = (Window.partitionBy("site_id", "sub_day").orderBy("submitted_at", "request_seq")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    v = F.when(in_window, F.col("quantity_tonnes"))
-    out = (calls.withColumn("rs", F.coalesce(F.sum(v).over(same), F.lit(0)))
-           .withColumn("rn", F.count(v).over(same))
+    counted_in = calls.withColumn("v", F.when(in_window, F.col("quantity_tonnes"))).withColumn("c", F.when(in_window, 1))
+    out = (running_sums_by_hour(counted_in, ["site_id", "sub_day"], "submitted_at", "request_seq", ["v", "c"])
            .join(totals, ["site_id", "sub_day"], "left"))
-    S = F.coalesce(F.col("bs"), F.lit(0)) + F.col("rs")
-    N = F.coalesce(F.col("bn"), F.lit(0)) + F.col("rn")
+    S = F.coalesce(F.col("bs"), F.lit(0)) + F.col("v_run")
+    N = F.coalesce(F.col("bn"), F.lit(0)) + F.col("c_run")
     out = out.withColumn("S", S).withColumn("N", N)
     return out.withColumn("flagged", breaks_30pct(F.col("quantity_tonnes"), F.col("S"), F.col("N"))) \
         .withColumn("details", deviation_details(F.abs(F.col("quantity_tonnes") * F.col("N") - F.col("S")),
