@@ -127,8 +127,8 @@ class Store(Tables):
             kept = self.read(name, []).where(~day.isin([str(d) for d in days]))
             df = df.unionByName(kept)
         folder = f"{name}/{uuid.uuid4().hex[:12]}"
-        by_day = df.withColumn("day of slice", day).repartitionByRange("day of slice", df.columns[0])
-        write_parquet(by_day, f"{self.source_dir}/{folder}", ["day of slice"])
+        by_day = df.withColumn("day_of_slice", day).hint("rebalance", "day_of_slice")  # few files a day, large days split
+        write_parquet(by_day, f"{self.source_dir}/{folder}", ["day_of_slice"])
         for d in days:
             slices.pop(str(d), None)
         for written in folders_in(self.spark, f"{self.source_dir}/{folder}"):
@@ -143,7 +143,8 @@ class Store(Tables):
         For small tables: both contents are compared row by row.
         """
         old = self.read(name).select(*df.columns)
-        differing = old.exceptAll(df).unionByName(df.exceptAll(old))
+        rows = old.withColumn("surplus", F.lit(1)).unionByName(df.withColumn("surplus", F.lit(-1)))
+        differing = rows.groupBy(*df.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
         days = [r[0] for r in differing.select(F.to_date(day_column)).distinct().collect()]  # one row for each day
         if days:
             day = F.coalesce(F.to_date(day_column).cast("string"), F.lit("None"))

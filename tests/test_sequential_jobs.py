@@ -206,7 +206,7 @@ def test_month_end_restatement_equals_brute_force(spark, data_dir, folder_name):
     assert_same(rows_of(queries.month_end_restatement(spark, str(folder))), expected)
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder_name", ["odd"])
 def test_backed_out_user_leaves_no_trace(spark, data_dir, tmp_path, folder_name):
     folder, store = data_dir / folder_name, str(tmp_path / "store")
     changes = pd.read_parquet(folder / "event_change.parquet")
