@@ -15,8 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oreline.llm.text import words
-from oreline.session import run_folder
+from oreline.session import run_folder, store_step
 
 PERCENT = 80
 #: A set's likely match is sought by the last words of its prefix, so many, and among so many early sets for each. The
@@ -27,18 +26,19 @@ COUNTERS = 1 << 16
 
 
 def line_words(line: Column) -> Column:
-    return words(F.lower(line))
+    """The words in lower case, with an empty one between neighbouring white space; splitting at one character is quick."""
+    return F.split(F.regexp_replace(F.lower(line), r"[\x09-\x0D]", " "), " ")
 
 
 def word_set(line: Column) -> Column:
     """A 64-bit hash of each different word of a line."""
-    return F.array_distinct(F.transform(line_words(line), lambda w: F.xxhash64(w)))
+    return F.array_remove(F.array_distinct(F.transform(line_words(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
 def rarity(docs: DataFrame, text: str) -> Column:
     """A literal array: for each counter its rough logarithm, in the highest bits of a sort key."""
     word = F.explode(line_words(F.col(text))).alias("word")
-    counts = docs.select(word).groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).cast("int").alias("c")).count()
+    counts = docs.select(word).where("word != ''").groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).cast("int").alias("c")).count()
     ranks = [0] * COUNTERS
     for row in counts.collect():  # one row for each counter at most
         ranks[row["c"]] = int(4 * math.log2(row["count"] + 1)) << 55
@@ -53,7 +53,8 @@ def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int) ->
     """
     ranks = rarity(docs, text)
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
-    lines = lines.select("doc", "n", F.hash("line").alias("line"), word_set(F.col("line")).alias("words")).where(F.size("words") > 0)
+    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))  # asking for the number of words would split every line twice
+    lines = lines.select("doc", "n", F.hash("line").alias("line"), word_set(F.col("line")).alias("words"))
 
     def keys(table: Column) -> Column:
         return F.transform("words", lambda h: F.coalesce(F.get(table, h.bitwiseAND(COUNTERS - 1).cast("int")), F.lit(0)) + F.shiftrightunsigned(h, 9))
@@ -67,9 +68,7 @@ def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int) ->
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The table written to the shared folder and read again."""
-    folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return store_step(df, run_folder(df.sparkSession, name))
 
 
 def candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
@@ -126,6 +125,15 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     return again.where(F.col("matched").isNotNull() | (F.struct("doc", "n", "line") != F.col("first"))).select("doc", "n", "line").distinct()
 
 
+def place(n: Column, line: Column) -> Column:
+    """A line's number and hash in one integer; sets of integers are quick to compare."""
+    return F.shiftleft(n.cast("bigint"), 32).bitwiseOR(line.cast("bigint").bitwiseAND(0xFFFFFFFF))
+
+
+def line_number(place: Column) -> Column:
+    return F.shiftright(place, 32).cast("int")
+
+
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", name: str = "removed_lines",
                           percent: int = PERCENT) -> DataFrame:
     """Documents without the lines that match an earlier one, and ``name``, the numbers of those lines.
@@ -137,11 +145,16 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     docs = docs.drop(name)
     repeats = stored(find_repeats(docs, id_column, text_column, percent), "repeated-lines")
-    gone = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "line"))).alias("gone"))
+    gone = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(place(F.col("n"), F.col("line")))).alias("gone"))
     gone = gone.toDF("repeats of document", "repeats found")  # names that a table of documents will hardly have
     text, found = docs[text_column], F.col("repeats found")
-    left = F.filter(F.split(text, "\n"), lambda line, n: ~F.array_contains(found, F.struct(n.alias("n"), F.hash(line).alias("line"))))
+
+    def others(lines: Column) -> Column:
+        left = F.array_except(F.transform(lines, lambda line, n: place(n, F.hash(line))), found)
+        return F.transform(left, lambda p: F.get(lines, line_number(p)))
+
+    left = F.get(F.transform(F.array(F.split(text, "\n")), others), F.lit(0))  # the lambda's argument is split once only
     cleaned = F.when(found.isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_column)
-    removed = F.coalesce(found.getField("n"), F.array().cast("array<int>")).alias(name)
+    removed = F.coalesce(F.transform(found, line_number), F.array().cast("array<int>")).alias(name)
     marked = docs.join(gone, docs[id_column].eqNullSafe(F.col("repeats of document")), "left")
     return marked.select(*[cleaned if c == text_column else docs[c] for c in docs.columns], removed)

@@ -180,3 +180,10 @@ def test_empty_tables(spark):
     for result in (line_dedup.remove_repeated_lines(docs), simhash.keep_one_of_each(docs), quality_rules.apply_rules(docs, labels),
                    quality_classifier.score_quality(docs, labels), language_model.score_texts(docs, "role")):
         assert result.count() == 0
+
+
+def test_many_repeated_lines_of_one_document_go(spark):
+    text = "\n".join(["one line that comes again and again"] * 30_000 + ["another line that comes only once here"])
+    (got,) = line_dedup.remove_repeated_lines(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert got.text.split("\n") == ["one line that comes again and again", "another line that comes only once here"]
+    assert got.removed_lines == list(range(1, 30_000))
