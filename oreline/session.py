@@ -78,6 +78,12 @@ def store_step(df: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def remove_step(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of ``store_step`` that the same run wrote and no longer reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local checkpoint)."""
     checkpoint_root(df.sparkSession)
