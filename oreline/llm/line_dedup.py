@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oreline.session import run_folder, store_step
+from oreline.session import remove_step, run_folder, store_step
 
 PERCENT = 80
 #: A set's likely match is sought by the last words of its prefix, so many, and among so many early sets for each. The
@@ -72,27 +72,47 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a word of both prefixes and that no filter rules out, with their sketches' distance."""
+    """A row for each word that two prefixes share, unless sizes or sketches rule the pair out.
+
+    It has the sketches' ``distance``, both ``sizes`` added and the ``larger``, and the words ``left`` from the shared one on.
+    """
     a, b = earlier.alias("a"), later.alias("b")
     sizes, distance = F.col("a.size") + F.col("b.size"), F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
-    shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))  # at most, if no earlier word is shared
     near = ((F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-            & (shared * (100 + percent) >= sizes * percent) & (distance * (100 + percent) <= sizes * (100 - percent)))
+            & (distance * (100 + percent) <= sizes * (100 - percent)))
     return a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id")) & near).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b"), distance.alias("distance"))
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"), distance.alias("distance"), sizes.alias("sizes"),
+        F.greatest("a.size", "b.size").alias("larger"), F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")).alias("left"))
+
+
+def possible_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that the places and the number of the words shared by their whole prefixes leave possible.
+
+    No word before the first shared one matches. Of the set whose prefix ends first in the order of words, all words of
+    the prefix that match are shared ones, so that only the words behind it can add to their number.
+    """
+    pairs = shared.groupBy("a", "b", "sizes", "larger").agg(F.count("*").alias("shared"), F.max("left").alias("left"))
+    behind = F.expr(f"cast((larger * {percent} + 99) DIV 100 AS int) - 1")
+    return pairs.where(F.least("left", F.col("shared") + behind) * (100 + percent) >= F.col("sizes") * percent).select("a", "b")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The later sets ``b`` of those pairs that reach the similarity, compared by the words of their texts.
 
-    The list of compared lines is stored, so that Spark knows its size and only shuffles the texts if it is long.
+    The list of compared lines is stored, so that Spark knows its size and only shuffles the texts if it is long. So are
+    their words, which both sides of the comparison read.
     """
+    spark = pairs.sparkSession
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id").select("id", "doc", "n", "line")
     wanted = stored(wanted, "compared-lines")
     found = texts.join(wanted, F.col("text of").eqNullSafe(F.col("doc")) & (F.col("at") == F.col("n")) & (F.hash("text") == F.col("line")))
-    found = found.dropDuplicates(["id"]).select("id", word_set(F.col("text")).alias("words"))
+    folder = run_folder(spark, "compared-words")
+    found = store_step(found.dropDuplicates(["id"]).select("id", word_set(F.col("text")).alias("words")), folder)
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
-    return both.where(F.size(F.array_intersect("x", "y")) * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("b").distinct()
+    similar = F.size(F.array_intersect("x", "y")) * (100 + percent) >= (F.size("x") + F.size("y")) * percent
+    matches = stored(both.where(similar).select("b").distinct(), "matches")
+    remove_step(spark, folder)
+    return matches
 
 
 def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERCENT) -> DataFrame:
@@ -103,9 +123,13 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     are joined with all earlier ones, which spares most pairs within large groups of edited copies. Sets so small
     that one more word lowers the similarity too far match equal sets only, which are one set here; they form no pairs.
     """
-    lines = stored(describe_lines(docs, id_column, text, percent), "lines")
+    spark = docs.sparkSession
+    described = run_folder(spark, "described-lines")
+    lines = store_step(describe_lines(docs, id_column, text, percent), described)
     sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "prefix")).alias("first")).select("same", "first.*")
     sets = stored(sets.orderBy("doc", "n", "line").withColumn("id", F.monotonically_increasing_id()), "word-sets")  # ids in the order of lines
+    lines = stored(lines.select("doc", "n", "line", "same"), "lines")  # only distinct sets need their prefixes
+    remove_step(spark, described)
     texts = docs.select(F.col(id_column).alias("text of"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
 
     pairable = sets.where(F.col("size") * (100 - percent) >= percent)
@@ -113,15 +137,15 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     few = pairable.select("id", "size", "sketch", F.lit(0).alias("place"), F.explode(last).alias("word"))
     firsts = few.groupBy("word", F.col("id") % LIKELY_SETS).agg(F.min(F.struct("id", "size", "sketch", "place")).alias("first")).select("word", "first.*")
     likely = candidates(firsts, few, percent).groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
-    matched = stored(verify(stored(likely, "likely-pairs"), sets, texts, percent), "likely-matches")
+    matched = verify(stored(likely, "likely-pairs"), sets, texts, percent)
     start = F.posexplode("prefix").alias("place", "word")
     starts = pairable.select("id", "size", "sketch", start)
     left = pairable.join(matched, F.col("id") == F.col("b"), "left_anti").select("id", "size", "sketch", start)
-    others = stored(candidates(starts, left, percent).select("a", "b").distinct(), "line-pairs")
+    others = stored(possible_pairs(candidates(starts, left, percent), percent), "line-pairs")
     matched = matched.union(verify(others, sets, texts, percent)).select(F.col("b").alias("id"), F.lit(True).alias("matched"))
 
     first = sets.join(matched, "id", "left").select("same", F.struct("doc", "n", "line").alias("first"), "matched")
-    again = lines.select("doc", "n", "line", "same").join(first, "same")
+    again = lines.join(first, "same")
     return again.where(F.col("matched").isNotNull() | (F.struct("doc", "n", "line") != F.col("first"))).select("doc", "n", "line").distinct()
 
 
