@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oreline.llm.text import mix, slices
+from oreline.session import run_folder
 from oreline.sources.store import stage
 
 BREAKS = r"[.,;:!?\x0A-\x0D]+"
 #: Text of the documents in one chunk.
 CHUNK_BYTES = 8 << 20
+#: Chunks that a task writes or reads at a time.
+GROUP_CHUNKS = 2
 #: Bits of the set that tells frequent groups, a multiple of 64.
 BITS = 1 << 24
 #: A chunk's words, its different phrases as rows of places in ``words``, and for each position of the text the
@@ -54,6 +57,17 @@ def word_relation(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, RELATION)
 
 
+def stage_chunks(relation: DataFrame, name: str) -> DataFrame:
+    """Write a relation and read it back, holding few chunks in memory however many a task has.
+
+    Parquet is written and read by row groups. Their size is otherwise first looked at after a hundred rows, and that many
+    chunks can fill an executor.
+    """
+    folder = run_folder(relation.sparkSession, name)
+    relation.write.option("compression", "zstd").option("parquet.block.row.count.limit", GROUP_CHUNKS).parquet(folder)
+    return relation.sparkSession.read.parquet(folder)
+
+
 def unpack(batch: pa.RecordBatch, row: int, size: int) -> tuple[str, pa.Array, np.ndarray, np.ndarray]:
     phrases, starts = (np.frombuffer(batch.column(c)[row].as_buffer(), np.int32) for c in ("phrases", "starts"))
     return batch.column("lang")[row].as_py(), batch.column("words")[row].values, phrases.reshape(-1, size), starts
@@ -155,12 +169,12 @@ def find_phrases(docs: DataFrame, lang_column: str = "lang", text_column: str =
     other columns are ignored. Without any frequent phrase the result is empty.
     """
     source = docs.select(F.coalesce(docs[lang_column].cast("string"), F.lit("und")).alias("lang"), docs[text_column].cast("string").alias("text"))
-    relation = stage(word_relation(source.where("text != ''")), "word-occurrences")
+    relation = stage_chunks(word_relation(source.where("text != ''")), "word-occurrences")
     totals = relation.groupBy("lang").agg(F.sum("n").alias("n"))
     groups = stage(group_counts(relation, 1, least), "frequent-words")
     every = groups
     for size in range(1, longest):
-        relation = stage(longer_phrases(relation, size, groups, room), "phrase-occurrences")
+        relation = stage_chunks(longer_phrases(relation, size, groups, room), "phrase-occurrences")
         groups = stage(group_counts(relation, size + 1, least), "frequent-phrases")
         every = every.unionByName(groups)
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from oreline.llm import phrases
 
 
@@ -59,3 +61,13 @@ def test_no_phrases(spark):
     df = spark.createDataFrame([("en", "a b c"), ("en", None)], "lang string, text string")
     assert phrases.find_phrases(df).count() == 0
     assert phrases.find_phrases(df.where("false")).count() == 0
+
+
+def test_chunks_are_written_and_read_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 1)  # each text becomes a chunk of its own
+    df = spark.createDataFrame([("en", f"a b {i}") for i in range(60)], "lang string, text string").coalesce(1)
+    staged = phrases.stage_chunks(phrases.word_relation(df), "word-occurrences")
+    (file,) = staged.inputFiles()
+    groups = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert staged.count() == 60
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= phrases.GROUP_CHUNKS
