@@ -36,7 +36,7 @@ from oreline.functions.columns import (
 )
 from oreline.operators.reports import site_window_totals
 from oreline.schemas import DEFAULT_AS_OF
-from oreline.session import cut_lineage
+from oreline.sources.store import stage
 from oreline.sources.tables import unique_events
 
 OUTPUT = ["event_id", "site_id", "quantity_tonnes", "mean_tonnes", "deviation_pct",
@@ -46,6 +46,10 @@ OUTPUT = ["event_id", "site_id", "quantity_tonnes", "mean_tonnes", "deviation_pc
 # never holds more rows than this).
 ID_BLOCK = 1 << 16
 
+# Rows of a site, in the order of their ids, that are compared one by one.
+RUN = 64
+SUMS = T.DecimalType(22, 3)
+
 
 def scored(df: DataFrame, s: str, n: str, log_time: Column) -> DataFrame:
     """Keep events breaking the rule against (S, n) and add the log columns."""
@@ -67,22 +71,6 @@ def volume_anomalies(events: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> D
     return scored(ev.join(means, "site_id", "inner"), "tonnes_sum", "events", as_of_literal(as_of))
 
 
-def running_sums(df: DataFrame, part: str, order: str, values: list[str], block: int = ID_BLOCK) -> DataFrame:
-    """Inclusive running sums ``<v>_run`` of the given columns per ``part`` in
-    ascending ``order`` (unique within a part), computed in two levels: block
-    totals and their running offsets, then a running sum inside each block."""
-    v = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    blocks = v.groupBy(part, "_blk").agg(*[F.sum(c).alias(f"_b_{c}") for c in values])
-    before = Window.partitionBy(part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(part, "_blk", *[F.coalesce(F.sum(f"_b_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                            for c in values])
-    within = Window.partitionBy(part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    out = v.join(offsets, [part, "_blk"], "inner")
-    for c in values:
-        out = out.withColumn(f"{c}_run", F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0)))
-    return out.drop("_blk", *[f"_o_{c}" for c in values])
-
-
 def running_totals(df: DataFrame, part: str, order: str, value: Column, counted: Column,
                    block: int = ID_BLOCK) -> DataFrame:
     """Inclusive running sum and count of ``value`` where ``counted``, per ``part``
@@ -159,124 +147,54 @@ def arrival_window_totals(ev: DataFrame, days: int = 7, block: int = ID_BLOCK) -
     non-NULL, ids unique): S and N over rows x of the same site with
     x.event_id <= e.event_id and x.day >= e.day - days.
 
-    A row is *in order* when no earlier-arrived row of its site has a later
-    day. In-order rows have non-decreasing days along the ids, which makes the
-    sums exact with one-dimensional prefix and suffix sums:
-
-    * from in-order x, for any e: (in-order tonnes dated >= e.day - days)
-      minus (in-order tonnes arriving after e), since every in-order row that
-      arrives after e is dated on or after e's day;
-    * from late x to in-order e: the in-order rows a late row reaches form one
-      id range [x.event_id, R], R the last in-order id dated <= x.day + days,
-      so +/- deltas and a running sum over ids cover them;
-    * from late x to late e: the bit-level ``dominance_totals`` over the late
-      rows only (a few percent of the data).
-
-    Running sums are two-level (blocks of ids), so a busy site spreads over
-    many tasks; nothing forms pairs.
+    A site's rows are numbered in the order of their ids and cut into runs of
+    ``RUN`` rows. Within its run a row looks at each row before it; the runs
+    before are summed by day first and then go through ``earlier_run_totals``.
+    So only a small part of the rows is compared beyond its run, whether they
+    arrive in the order of their dates or not. Numbers are given in two levels
+    (blocks of ids), so a busy site spreads over many tasks.
     """
-    d = days
-    # 1. in order or late: the latest day among earlier arrivals of the site
-    blk = F.floor(F.col("event_id") / F.lit(block))
-    x = ev.withColumn("_blk", blk)
-    blocks = x.groupBy("site_id", "_blk").agg(F.max("day").alias("_bmax"))
+    x = ev.withColumn("_blk", F.floor(F.col("event_id") / F.lit(block)))
     before_blocks = Window.partitionBy("site_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("site_id", "_blk", F.max("_bmax").over(before_blocks).alias("_pmax"))
-    before_rows = Window.partitionBy("site_id", "_blk").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
-    x = (x.join(blocks, ["site_id", "_blk"], "inner")
-         .withColumn("_m", F.greatest(F.col("_pmax"), F.max("day").over(before_rows)))
-         .withColumn("in_order", F.col("_m").isNull() | (F.col("day") >= F.col("_m")))
-         .drop("_blk", "_pmax", "_m"))
-    x = cut_lineage(x)
-    q = F.col("quantity_tonnes")
-    inord = x.where(F.col("in_order"))
-    # 2a. in-order tonnes dated on or after each threshold (suffix over days)
-    per_day = (inord.groupBy("site_id", "day").agg(F.sum(q).alias("ds"), F.count(F.lit(1)).alias("dn"),
-                                                   F.max("event_id").alias("dmax"))
-               .withColumn("kind", F.lit(0)))
-    typed = per_day.schema
-    marks = (x.select("site_id", F.date_sub("day", d).alias("day")).distinct()
-             .withColumn("ds", F.lit(None).cast(typed["ds"].dataType)).withColumn("dn", F.lit(None).cast("bigint"))
-             .withColumn("dmax", F.lit(None).cast("bigint")).withColumn("kind", F.lit(1)))
-    down = Window.partitionBy("site_id").orderBy(F.col("day").desc(), "kind").rowsBetween(Window.unboundedPreceding, 0)
-    suffix = (per_day.unionByName(marks)
-              .withColumn("as", F.sum("ds").over(down)).withColumn("an", F.sum("dn").over(down))
-              .where(F.col("kind") == 1).select("site_id", F.col("day").alias("_t"), "as", "an"))
-    # 2b. in-order tonnes arriving up to each row, and in total
-    run = running_totals(x, "site_id", "event_id", q, F.col("in_order"), block)
-    totals = inord.groupBy("site_id").agg(F.sum(q).alias("ts"), F.count(F.lit(1)).alias("tn"))
-    base = (run.withColumn("_t", F.date_sub("day", d)).join(suffix, ["site_id", "_t"], "left")
-            .join(totals, "site_id", "left")
-            .withColumn("S", F.coalesce(F.col("as"), F.lit(0)) - (F.coalesce(F.col("ts"), F.lit(0)) - F.col("run_sum")))
-            .withColumn("N", F.coalesce(F.col("an"), F.lit(0)) - (F.coalesce(F.col("tn"), F.lit(0)) - F.col("run_n")))
-            .select(*ev.columns, "in_order", "S", "N"))
-    # 3. late x to in-order e: one id range per late row
-    late = x.where(~F.col("in_order")).select("event_id", "site_id", "day", "quantity_tonnes")
-    up = Window.partitionBy("site_id").orderBy(F.col("day").asc(), "kind").rowsBetween(Window.unboundedPreceding, 0)
-    reach_marks = (late.select("site_id", F.date_add("day", d).alias("day")).distinct()
-                   .withColumn("ds", F.lit(None).cast(typed["ds"].dataType)).withColumn("dn", F.lit(None).cast("bigint"))
-                   .withColumn("dmax", F.lit(None).cast("bigint")).withColumn("kind", F.lit(1)))
-    reach = (per_day.unionByName(reach_marks).withColumn("R", F.max("dmax").over(up))
-             .where(F.col("kind") == 1).select("site_id", F.col("day").alias("_r"), "R"))
-    ranged = (late.withColumn("_r", F.date_add("day", d)).join(reach, ["site_id", "_r"], "left")
-              .where(F.col("R") >= F.col("event_id")))
-    deltas = (ranged.select("site_id", (F.col("event_id") * 2).alias("k"), q.alias("v"), F.lit(1).alias("c"))
-              .unionByName(ranged.select("site_id", ((F.col("R") + 1) * 2).alias("k"), (-q).alias("v"),
-                                         F.lit(-1).alias("c"))))
-    targets = inord.select("site_id", (F.col("event_id") * 2 + 1).alias("k"),
-                           F.lit(None).cast(deltas.schema["v"].dataType).alias("v"), F.lit(0).alias("c"))
-    swept = running_sums(deltas.unionByName(targets), "site_id", "k", ["v", "c"], 2 * block)
-    late_to_inorder = (swept.where(F.col("k") % 2 == 1)
-                       .select(((F.col("k") - 1) / 2).cast("bigint").alias("event_id"),
-                               F.col("v_run").alias("ls"), F.col("c_run").alias("ln")))
-    # 4. late x to late e
-    late_late = dominance_totals(late, d).select("event_id", F.col("S").alias("lls"), F.col("N").alias("lln"))
-    out = (base.join(late_to_inorder, "event_id", "left").join(late_late, "event_id", "left")
-           .withColumn("S", F.col("S") + F.when(F.col("in_order"), F.coalesce(F.col("ls"), F.lit(0)))
-                       .otherwise(F.col("lls")))
-           .withColumn("N", F.col("N") + F.when(F.col("in_order"), F.coalesce(F.col("ln"), F.lit(0)))
-                       .otherwise(F.col("lln"))))
-    return out.select(*ev.columns, "S", "N")
-
-
-def dominance_totals(ev: DataFrame, days: int = 7) -> DataFrame:
-    """Arrival-order window sums (see ``arrival_window_totals``) for any rows.
-
-    Arrival order and the event's own date are independent, so this is a
-    two-dimensional dominance sum. It is computed exactly over the binary
-    digits of the id: for every pair x < e there is exactly one bit level L at
-    which their ids first differ, x having 0 and e having 1 there. At each
-    level, the "0" half of every id block is aggregated per day and the "1"
-    half asks for a suffix sum over days -- a window over at most a few
-    hundred (site, level, block) rows per key. Work is O(N log(id range)),
-    with no pair expansion and no partition larger than the number of days.
+    blocks = x.groupBy("site_id", "_blk").agg(F.count(F.lit(1)).alias("_n")).select(
+        "site_id", "_blk", F.coalesce(F.sum("_n").over(before_blocks), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("site_id", "_blk").orderBy("event_id"))
+    x = (x.withColumn("_place", place).join(blocks, ["site_id", "_blk"])
+         .select(*ev.columns, F.floor((F.col("_before") + F.col("_place") - 1) / F.lit(RUN)).alias("run")))
+    x = stage(x, "arrival-runs")
+    up_to_row = Window.partitionBy("site_id", "run").orderBy("event_id").rowsBetween(Window.unboundedPreceding, 0)
+    since = F.date_sub("day", days)
+    reached = F.filter(F.collect_list(F.struct("day", "quantity_tonnes")).over(up_to_row), lambda r: r["day"] >= since)
+    within = (x.withColumn("_reached", reached)
+              .withColumn("_s", F.aggregate("_reached", F.lit(0).cast(SUMS), lambda total, r: (total + r["quantity_tonnes"]).cast(SUMS)))
+              .withColumn("_n", F.size("_reached")).drop("_reached"))
+    runs = x.groupBy("site_id", "run", "day").agg(F.sum("quantity_tonnes").alias("ds"), F.count(F.lit(1)).alias("dn"))
+    return (within.join(earlier_run_totals(runs, days), ["site_id", "run", "day"], "left")
+            .select(*ev.columns, (F.col("_s") + F.coalesce("es", F.lit(0))).alias("S"), (F.col("_n") + F.coalesce("en", F.lit(0))).alias("N")))
+
+
+def earlier_run_totals(runs: DataFrame, days: int = 7) -> DataFrame:
+    """For each row of ``runs`` (site_id, run, day, tonnes ds, events dn): es and en,
+    the sums over the site's earlier runs of rows dated on or after day - days.
+
+    Run and day are independent, so this is a two-dimensional dominance sum. It
+    is computed exactly over the binary digits of the run: for every pair x < e
+    there is exactly one bit level L at which their runs first differ, x having
+    0 and e having 1 there. At each level, the "0" half of every block of runs
+    is summed per day and the "1" half asks for a suffix sum over days. Nothing
+    forms pairs, and no window is larger than twice the number of days.
     """
-    span = ev.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-    if span["lo"] is None:
-        return ev.withColumn("S", F.lit(None).cast("decimal(22,3)")).withColumn("N", F.lit(0).cast("bigint"))
-    lo, hi = int(span["lo"]), int(span["hi"])
-    levels = max(1, (hi - lo).bit_length())
-    rel = F.col("event_id") - F.lit(lo)
-    x = (ev.withColumn("rel", rel)
-         .withColumn("L", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-         .withColumn("node", F.expr("shiftright(rel, L + 1)"))
-         .withColumn("side", F.expr("shiftright(rel, L) & 1")))
-    contrib = (x.where(F.col("side") == 0).groupBy("site_id", "L", "node", "day")
-               .agg(F.sum("quantity_tonnes").alias("cs"), F.count(F.lit(1)).alias("cn"))
-               .withColumn("kind", F.lit(0)))
-    queries = x.where(F.col("side") == 1).select("event_id", "site_id", "L", "node",
-                                                 F.date_sub("day", days).alias("day"))
-    markers = (queries.select("site_id", "L", "node", "day").distinct()
-               .withColumn("cs", F.lit(None).cast(contrib.schema["cs"].dataType))
-               .withColumn("cn", F.lit(None).cast("bigint")).withColumn("kind", F.lit(1)))
-    upto = (Window.partitionBy("site_id", "L", "node").orderBy(F.col("day").desc(), F.col("kind"))
-            .rowsBetween(Window.unboundedPreceding, 0))
-    suffix = (contrib.unionByName(markers)
-              .withColumn("ss", F.sum("cs").over(upto)).withColumn("sn", F.sum("cn").over(upto))
-              .where(F.col("kind") == 1).select("site_id", "L", "node", "day", "ss", "sn"))
-    earlier = (queries.join(suffix, ["site_id", "L", "node", "day"], "inner")
-               .groupBy("event_id").agg(F.sum("ss").alias("es"), F.sum("sn").alias("en")))
-    return (ev.join(earlier, "event_id", "left")
-            .withColumn("S", F.col("quantity_tonnes") + F.coalesce(F.col("es"), F.lit(0)))
-            .withColumn("N", F.lit(1) + F.coalesce(F.col("en"), F.lit(0)))
-            .drop("es", "en"))
+    runs = stage(runs, "run-totals")
+    levels = max(1, int(runs.agg(F.max("run")).first()[0] or 0).bit_length())
+    x = (runs.withColumn("L", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+         .withColumn("node", F.expr("shiftright(run, L + 1)"))
+         .withColumn("later", F.expr("(shiftright(run, L) & 1) = 1")))
+    node = ["site_id", "L", "node"]
+    earlier = x.where(~F.col("later")).groupBy(*node, "day").agg(F.sum("ds").alias("ds"), F.sum("dn").alias("dn"))
+    asked = x.where("later").select(*node, "run", F.col("day").alias("of_day"), F.date_sub("day", days).alias("day"))
+    marks = asked.select(*node, "day").distinct()
+    upto = Window.partitionBy(*node).orderBy(F.col("day").desc(), F.col("mark")).rowsBetween(Window.unboundedPreceding, 0)
+    suffix = (earlier.withColumn("mark", F.lit(False)).unionByName(marks.withColumn("mark", F.lit(True)), allowMissingColumns=True)
+              .select(*node, "day", "mark", F.sum("ds").over(upto).alias("es"), F.sum("dn").over(upto).alias("en")).where("mark").drop("mark"))
+    return (asked.join(suffix, [*node, "day"]).groupBy("site_id", "run", F.col("of_day").alias("day"))
+            .agg(F.sum("es").alias("es"), F.sum("en").alias("en")))

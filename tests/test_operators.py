@@ -222,6 +222,20 @@ def test_arrival_window_totals_mostly_in_order(spark):
         assert got[e[0]] == (sum(x[3] for x in xs), len(xs))
 
 
+def test_late_events_are_summed_by_day_before_they_are_compared(spark, monkeypatch):
+    compared = []
+    totals = anomalies.earlier_run_totals
+    monkeypatch.setattr(anomalies, "earlier_run_totals", lambda runs, days: compared.append(runs.count()) or totals(runs, days))
+    # six sources hand in the same forty days one after the other, so that five sixths of the events are late
+    rows = [(i, 1, DAY(2025, 10, 1) + dt.timedelta(days=i % 1200 // 30), D(i % 97)) for i in range(7200)]
+    df = spark.createDataFrame(rows, "event_id bigint, site_id bigint, day date, quantity_tonnes decimal(12,3)")
+    got = {r.event_id: (r.S, r.N) for r in anomalies.arrival_window_totals(df).collect()}
+    for e in rows[::173]:
+        xs = [x for x in rows if x[0] <= e[0] and x[2] >= e[2] - dt.timedelta(days=7)]
+        assert got[e[0]] == (sum(x[3] for x in xs), len(xs))
+    assert compared[0] < len(rows) / 10
+
+
 def test_conform_table_rounds_cuts_and_fills(spark):
     from oreline.operators.quality import conform_table
     from oreline.schemas import EXTRACTION_EVENT
