@@ -150,6 +150,20 @@ def dedupe_lab_samples(samples: DataFrame) -> DataFrame:
 
 # ---- keys and references ------------------------------------------------------
 
+#: Tables that grow with every event.
+FACTS = {"extraction_event", "lab_sample"}
+
+
+def spread_keys(table_name: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Rows of a large table dealt out by key over all shuffle partitions.
+
+    Keys are so small that Spark would otherwise merge partitions until a task holds many millions of them.
+    """
+    if table_name not in FACTS:
+        return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key_cols)
+
+
 def primary_key_problems(table_name: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
     """NULL and repeated keys of one table, with rows and distinct versions per key.
 
@@ -158,7 +172,7 @@ def primary_key_problems(table_name: str, df: DataFrame, key_cols: list[str]) ->
     """
     keyed = df.withColumn("key_value", key_text(key_cols)).withColumn(
         "null_key", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_cols]))
-    counts = (keyed.groupBy("key_value")
+    counts = (spread_keys(table_name, keyed.select("key_value", "null_key"), ["key_value"]).groupBy("key_value")
               .agg(F.count(F.lit(1)).alias("rows"), F.max(F.col("null_key").cast("int")).alias("nk"))
               .where((F.col("rows") > 1) | (F.col("nk") == 1)))
     suspects = keyed.join(counts.select("key_value"), "key_value", "left_semi")
@@ -182,7 +196,8 @@ def check_foreign_keys(tables: dict[str, DataFrame], skip_children: tuple[str, .
     for child, column, parent, parent_col in FOREIGN_KEYS:
         if child not in tables or parent not in tables or child in skip_children:
             continue
-        parent_ids = tables[parent].select(F.col(parent_col).alias(column)).where(F.col(column).isNotNull()).distinct()
+        parent_ids = tables[parent].select(F.col(parent_col).alias(column)).where(F.col(column).isNotNull())
+        parent_ids = spread_keys(parent, parent_ids, [column]).distinct()
         orphans = (tables[child].where(F.col(column).isNotNull())
                    .join(parent_ids, column, "left_anti")
                    .select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),

@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from oreline.operators import quality
 from oreline.plans import queries
 
 BATCH_JOBS = [name for name, fn in inspect.getmembers(queries, inspect.isfunction)
@@ -39,3 +40,10 @@ def test_daily_summary_prunes_to_the_day(spark, data_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(event_time,2025-11-14T00:00)" in text
     assert "LessThan(event_time,2025-11-15T00:00)" in text
+
+
+def test_keys_of_large_tables_use_all_shuffle_partitions(spark):
+    tables = {"extraction_event": spark.range(9).selectExpr("id AS event_id"), "lab_sample": spark.range(12).selectExpr("id AS event_id", "id % 11 AS sample_id")}
+    for check, problems in ((quality.check_primary_keys, 1), (quality.check_foreign_keys, 3)):
+        assert "REPARTITION_BY_NUM" in plan_text(check(tables))
+        assert check(tables).count() == problems
