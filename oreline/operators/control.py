@@ -69,7 +69,8 @@ def _change_rows(changes: DataFrame, events: DataFrame, samples: DataFrame, site
     rows = flag_known(rows, "site_id", sites, "site_id", "site_known")
     rows = flag_known(rows, "equip_id", equipment, "equip_id", "equip_known")
     rows = flag_known(rows, "crew_id", crew, "crew_id", "crew_known")
-    named = rows.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    # The named ids are hashed, since sorting the ids of all events would fill a task's memory.
+    named = rows.select("event_id").where(F.col("event_id").isNotNull()).distinct().hint("shuffle_hash")
     base_ids = (events.select("event_id").join(named, "event_id", "left_semi").distinct()
                 .withColumn("base_exists", F.lit(True)))
     sampled = (samples.select("event_id").join(named, "event_id", "left_semi").distinct()

@@ -3,8 +3,9 @@
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
-from oreline.operators import quality
+from oreline.operators import control, quality
 from oreline.plans import queries
 
 BATCH_JOBS = [name for name, fn in inspect.getmembers(queries, inspect.isfunction)
@@ -42,6 +43,15 @@ def test_daily_summary_prunes_to_the_day(spark, data_dir):
     assert "LessThan(event_time,2025-11-15T00:00)" in text
 
 
+def test_ids_of_all_events_are_not_sorted_for_change_statements(spark):
+    ids = spark.range(9).select(*[F.col("id").alias(c) for c in ("event_id", "site_id", "equip_id", "crew_id", "sample_id", "statement_id")])
+    changes = ids.selectExpr("*", "'UPDATE' AS op", "timestamp_ntz'2025-11-01 00:00:00' AS event_time", "1.5 AS quantity_tonnes",
+                             "'ore' AS material_type", "'ann' AS recorded_by")
+    rows = control._change_rows(changes, ids, ids, ids, ids, ids)
+    assert plan_text(rows).count("ShuffledHashJoin") == 2  # with events and with samples
+    assert rows.where("base_exists AND has_samples").count() == 9
+
+
 def test_keys_of_large_tables_use_all_shuffle_partitions(spark):
     tables = {"extraction_event": spark.range(9).selectExpr("id AS event_id"), "lab_sample": spark.range(12).selectExpr("id AS event_id", "id % 11 AS sample_id")}
     for check, problems in ((quality.check_primary_keys, 1), (quality.check_foreign_keys, 3)):
