@@ -71,11 +71,11 @@ def _change_rows(changes: DataFrame, events: DataFrame, samples: DataFrame, site
     rows = flag_known(rows, "crew_id", crew, "crew_id", "crew_known")
     # The named ids are hashed, since sorting the ids of all events would fill a task's memory.
     named = rows.select("event_id").where(F.col("event_id").isNotNull()).distinct().hint("shuffle_hash")
-    base_ids = (events.select("event_id").join(named, "event_id", "left_semi").distinct()
-                .withColumn("base_exists", F.lit(True)))
-    sampled = (samples.select("event_id").join(named, "event_id", "left_semi").distinct()
-               .withColumn("has_samples", F.lit(True)))
-    rows = (rows.join(base_ids, "event_id", "left").join(sampled, "event_id", "left")
+    stored = (events.select("event_id", F.lit(True).alias("base_exists"), F.lit(False).alias("has_samples"))
+              .unionByName(samples.select("event_id", F.lit(False).alias("base_exists"), F.lit(True).alias("has_samples"))))
+    facts = (stored.join(named, "event_id", "left_semi")
+             .groupBy("event_id").agg(F.max("base_exists").alias("base_exists"), F.max("has_samples").alias("has_samples")))
+    rows = (rows.join(facts, "event_id", "left")
             .withColumn("base_exists", F.coalesce("base_exists", F.lit(False)))
             .withColumn("has_samples", F.coalesce("has_samples", F.lit(False))))
     nulls = F.col("site_id").isNull() | F.col("equip_id").isNull() | F.col("crew_id").isNull()
@@ -140,7 +140,7 @@ def resolve_statements(changes: DataFrame, events: DataFrame, samples: DataFrame
                        equipment: DataFrame, crew: DataFrame, holidays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(statements with ``accepted`` and ``reason``, change rows with ``exists_before``)."""
     st = statements(changes, holidays)
-    rows = _change_rows(changes, events, samples, sites, equipment, crew)
+    rows = cut_lineage(_change_rows(changes, events, samples, sites, equipment, crew))
     repeated = (rows.groupBy("statement_id", "event_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).select("statement_id").distinct().withColumn("repeated", F.lit(True)))
     st = st.join(repeated, "statement_id", "left").withColumn("repeated", F.coalesce("repeated", F.lit(False)))

@@ -57,3 +57,13 @@ def test_keys_of_large_tables_use_all_shuffle_partitions(spark):
     for check, problems in ((quality.check_primary_keys, 1), (quality.check_foreign_keys, 3)):
         assert "REPARTITION_BY_NUM" in plan_text(check(tables))
         assert check(tables).count() == problems
+
+
+def test_stored_facts_are_joined_to_change_rows_once(spark):
+    ids = spark.range(9).select(*[F.col("id").alias(c) for c in ("event_id", "site_id", "equip_id", "crew_id", "sample_id", "statement_id")])
+    changes = ids.selectExpr("*", "'UPDATE' AS op", "timestamp_ntz'2025-11-01 00:00:00' AS event_time", "1.5 AS quantity_tonnes",
+                             "'ore' AS material_type", "'ann' AS recorded_by")
+    rows = control._change_rows(changes, ids.where("event_id < 6"), ids.where("event_id > 3"), ids, ids, ids)
+    assert len([line for line in plan_text(rows).splitlines() if "Join [event_id" in line and "LeftOuter" in line]) == 1
+    facts = {r.event_id: (r.base_exists, r.has_samples) for r in rows.collect()}
+    assert facts == {i: (i < 6, i > 3) for i in range(9)}
