@@ -29,10 +29,10 @@ from oreline.functions.columns import (
 )
 from oreline.operators.ids import dense_ids
 from oreline.operators.ingest import with_holiday_flag
-from oreline.operators.quality import flag_known
+from oreline.operators.quality import flag_known, spread_keys
 from oreline.schemas import AUDIT_COLUMNS, EVENT_COLUMNS
 from oreline.session import cut_lineage
-from oreline.sources.tables import unique_events
+from oreline.sources.tables import may_have_id, unique_events
 
 EFFECT_OPS = ["INSERT", "DELETE"]
 REASONS = ["GATE_CLOSED", "REPEATED_ID", "DUPLICATE_KEY", "NOT_NULL", "UNKNOWN_REFERENCE",
@@ -186,6 +186,22 @@ def resolve_statements(changes: DataFrame, events: DataFrame, samples: DataFrame
     return st, all_rows
 
 
+def _events_by_change(events: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored events, once each, in two parts: those with an id in ``changed``, and all others.
+
+    Most events are stored once and never changed. They are told by their ids alone, so that whole rows are neither
+    shuffled nor sorted for them.
+    """
+    events = events.select(*EVENT_COLUMNS)
+    place = F.row_number().over(Window.partitionBy("event_id").orderBy("event_id"))
+    ids = spread_keys("extraction_event", events.select("event_id"), ["event_id"])
+    repeated = ids.withColumn("place", place).where("place = 2").select("event_id")
+    marked = may_have_id(events, changed.unionByName(repeated), "suspect")
+    suspects = unique_events(marked.where("suspect").drop("suspect"))
+    others = marked.where("NOT suspect").drop("suspect").unionByName(suspects.join(changed, "event_id", "left_anti"))
+    return suspects.join(changed, "event_id", "left_semi"), others
+
+
 def applied_events(events: DataFrame, rows: DataFrame) -> DataFrame:
     """The event table after the accepted statements (rows carry ``accepted`` and
     ``exists_before``): the last effective accepted change per id wins."""
@@ -194,8 +210,7 @@ def applied_events(events: DataFrame, rows: DataFrame) -> DataFrame:
                                                   F.col("statement_id").desc())
     final = (effective.withColumn("_k", F.row_number().over(last)).where(F.col("_k") == 1)
              .select(*EVENT_COLUMNS, F.col("op").alias("_op")))
-    base = unique_events(events.select(*EVENT_COLUMNS))
-    kept = base.join(final.select("event_id"), "event_id", "left_anti")
+    _, kept = _events_by_change(events, final.select("event_id"))
     changed = final.where(F.col("_op") != "DELETE").select(*EVENT_COLUMNS)
     return kept.unionByName(changed)
 
@@ -210,16 +225,14 @@ def event_versions(events: DataFrame, rows: DataFrame) -> DataFrame:
     """
     effective = rows.where(F.col("accepted") & ((F.col("op") == "INSERT") | F.col("exists_before")))
     effective = effective.select(*EVENT_COLUMNS, "op", F.col("submitted_at").alias("valid_from"), "statement_id")
-    base = unique_events(events.select(*EVENT_COLUMNS)).select(
-        "*", F.lit("STORED").alias("op"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("bigint").alias("statement_id"))
-    changed = effective.select("event_id").distinct()
-    history = base.join(changed, "event_id", "left_semi").unionByName(effective)
+    first = [F.lit("STORED").alias("op"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("bigint").alias("statement_id")]
+    changed, others = _events_by_change(events, effective.select("event_id").distinct())
+    history = changed.select("*", *first).unionByName(effective)
     order = Window.partitionBy("event_id").orderBy(F.col("valid_from").asc_nulls_first(), F.col("statement_id").asc_nulls_first())
     image = F.col("op") != "DELETE"
     history = (history.withColumn("version", F.count(F.when(image, 1)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("valid_to", F.lead("valid_from").over(order)).where(image))
-    untouched = base.join(changed, "event_id", "left_anti").select("*", F.lit(1).cast("bigint").alias("version"),
-                                                                   F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    untouched = others.select("*", *first, F.lit(1).cast("bigint").alias("version"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     return history.unionByName(untouched).select("event_id", "version", "valid_from", "valid_to", "statement_id",
                                                  *[c for c in EVENT_COLUMNS if c != "event_id"])
 

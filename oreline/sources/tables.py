@@ -20,6 +20,9 @@ from oreline.sources.versions import newest_version
 #: The slice of rows that are not kept by day.
 WHOLE = "all"
 
+#: Words of 64 bits in the set that tells event ids.
+ID_WORDS = 1 << 20
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -94,6 +97,18 @@ def unique_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def may_have_id(events: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: true for every event whose id is in ``ids`` and for few others.
+
+    The ids are hashed into a bit set whose size does not grow with their number, so whole events need no shuffle.
+    """
+    code = F.xxhash64("event_id")
+    word, bit = F.pmod(code, F.lit(ID_WORDS)).alias("word"), F.expr("shiftleft(1L, CAST(pmod(shiftright(xxhash64(event_id), 32), 64) AS INT))")
+    bits = ids.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = events.withColumn("word", word).join(F.broadcast(bits), "word", "left")
+    return marked.withColumn(name, F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "bits")
+
+
 def unique_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(["sample_id"])
 

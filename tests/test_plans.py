@@ -67,3 +67,16 @@ def test_stored_facts_are_joined_to_change_rows_once(spark):
     assert len([line for line in plan_text(rows).splitlines() if "Join [event_id" in line and "LeftOuter" in line]) == 1
     facts = {r.event_id: (r.base_exists, r.has_samples) for r in rows.collect()}
     assert facts == {i: (i < 6, i > 3) for i in range(9)}
+
+
+@pytest.mark.parametrize("job", [control.applied_events, control.event_versions])
+def test_events_that_no_statement_changed_are_not_shuffled(spark, job):
+    columns = ["CAST(id AS BIGINT) AS event_id", "1L AS site_id", "1L AS equip_id", "1L AS crew_id", "timestamp_ntz'2025-11-01 00:00:00' AS event_time",
+               "CAST(1.5 AS DECIMAL(12,3)) AS quantity_tonnes", "'ore' AS material_type", "CAST(NULL AS BIGINT) AS sample_id", "'ann' AS recorded_by"]
+    stored = spark.range(0, 900, 1, 3).selectExpr(*columns).unionByName(spark.range(5, 6, 1, 1).selectExpr(*columns))  # event 5 comes twice
+    rows = spark.range(7, 8).selectExpr(*columns, "'DELETE' AS op", "true AS accepted", "true AS exists_before", "1L AS statement_id",
+                                        "timestamp_ntz'2025-11-02 00:00:00' AS submitted_at")
+    found = job(stored, rows).select("event_id", F.spark_partition_id().alias("part")).collect()
+    assert sorted(r.event_id for r in found) == [i for i in range(900) if i != 7 or job is control.event_versions]
+    parts = {r.event_id: r.part for r in found if r.event_id not in (5, 7)}
+    assert len({parts[i] for i in range(300, 600)}) == 1  # as they were stored
