@@ -92,11 +92,11 @@ def arrival_flags(accepted: DataFrame, stored: DataFrame, days: int = WINDOW_DAY
         .where(F.col("event_time").isNotNull() & F.col("quantity_tonnes").isNotNull())
     if first_day is not None:
         st = st.where(F.col("event_time") >= day_start(first_day - dt.timedelta(days=days)))
-    st = unique_events(st)
-    stored_end = st.select("site_id", F.date_add(F.to_date("event_time"), days + 1).alias("day"),
-                           (-F.col("quantity_tonnes")).alias("ds"), F.lit(-1).alias("dn"))
-    stored_base = st.groupBy("site_id").agg(F.sum("quantity_tonnes").alias("ds"),
-                                            F.count(F.lit(1)).alias("dn"))
+    total = T.DecimalType(22, 3)
+    st = (unique_events(st).groupBy("site_id", F.to_date("event_time").alias("event_day"))
+          .agg(F.sum("quantity_tonnes").cast(total).alias("ds"), F.count(F.lit(1)).alias("dn")))
+    stored_end = st.select("site_id", F.date_add("event_day", days + 1).alias("day"), (-F.col("ds")).alias("ds"), (-F.col("dn")).alias("dn"))
+    stored_base = st.groupBy("site_id").agg(F.sum("ds").cast(total).alias("ds"), F.sum("dn").alias("dn"))
     stored_base = stored_base.select("site_id", F.lit(dt.date(1900, 1, 1)).alias("day"), "ds", "dn")
     # Calls count on later submission days up to date(event) + days.
     counted = calls.where(F.col("event_time").isNotNull() & F.col("quantity_tonnes").isNotNull())

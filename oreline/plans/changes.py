@@ -17,7 +17,7 @@ from oreline.operators import production as prod
 from oreline.operators.ids import next_id
 from oreline.schemas import ANOMALY_LOG, AUDIT_COLUMNS, AUDIT_LOG, EVENT_COLUMNS, FIRST_IDS, SAMPLE_COLUMNS
 from oreline.sources.store import Store, stage
-from oreline.sources.tables import unique_events
+from oreline.sources.tables import may_have_id, unique_events
 
 REQUEST_RESULT = "request_seq bigint, status string, reason string, event_id bigint, flagged boolean"
 STATEMENT_RESULT = "statement_id bigint, accepted boolean, reason string"
@@ -85,7 +85,8 @@ def differing_events(before: DataFrame, after: DataFrame, ids: DataFrame) -> Dat
     """Events that differ between two states of the event table, given the ids of all that may: ``old`` and ``new``
     hold the values, or null where that state lacks the event."""
     def images(events: DataFrame, name: str) -> DataFrame:
-        named = events.select(*EVENT_COLUMNS).join(ids, "event_id", "left_semi")
+        likely = may_have_id(events.select(*EVENT_COLUMNS), ids, "likely").where("likely").drop("likely")
+        named = likely.join(ids, "event_id", "left_semi")
         return unique_events(named).select("event_id", F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"]).alias(name))
 
     both = images(before, "old").join(images(after, "new"), "event_id", "full")
