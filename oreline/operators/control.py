@@ -69,12 +69,12 @@ def _change_rows(changes: DataFrame, events: DataFrame, samples: DataFrame, site
     rows = flag_known(rows, "site_id", sites, "site_id", "site_known")
     rows = flag_known(rows, "equip_id", equipment, "equip_id", "equip_known")
     rows = flag_known(rows, "crew_id", crew, "crew_id", "crew_known")
-    # The named ids are hashed, since sorting the ids of all events would fill a task's memory.
-    named = rows.select("event_id").where(F.col("event_id").isNotNull()).distinct().hint("shuffle_hash")
+    # Most stored ids are named by no statement. A bit set leaves them out before the shuffle; the few it lets through match no row.
+    named = changes.select("event_id").where(F.col("event_id").isNotNull()).distinct()
     stored = (events.select("event_id", F.lit(True).alias("base_exists"), F.lit(False).alias("has_samples"))
               .unionByName(samples.select("event_id", F.lit(False).alias("base_exists"), F.lit(True).alias("has_samples"))))
-    facts = (stored.join(named, "event_id", "left_semi")
-             .groupBy("event_id").agg(F.max("base_exists").alias("base_exists"), F.max("has_samples").alias("has_samples")))
+    stored = spread_keys("extraction_event", may_have_id(stored, named, "likely").where("likely").drop("likely"), ["event_id"])
+    facts = stored.groupBy("event_id").agg(F.max("base_exists").alias("base_exists"), F.max("has_samples").alias("has_samples"))
     rows = (rows.join(facts, "event_id", "left")
             .withColumn("base_exists", F.coalesce("base_exists", F.lit(False)))
             .withColumn("has_samples", F.coalesce("has_samples", F.lit(False))))

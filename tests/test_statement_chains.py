@@ -66,3 +66,13 @@ def test_statements_that_share_several_ids(spark, frames):
     mixed = [(rng.choice(["INSERT", "INSERT", "DELETE", "UPDATE"]), [(e, rng.choice([1] * 9 + [9])) for e in rng.sample(range(12), rng.randrange(1, 4))])
              for _ in range(150)]
     assert resolve(spark, frames, mixed) == one_by_one(mixed)
+
+
+def test_only_ids_that_statements_name_are_shuffled(spark, frames, monkeypatch):
+    shuffled = []
+    spread = control.spread_keys
+    monkeypatch.setattr(control, "spread_keys", lambda name, df, keys: (shuffled.append(df.count()), spread(name, df, keys))[1])
+    events = spark.range(20_000).select(F.col("id").alias("event_id"))
+    found = resolve(spark, (events, *frames[1:]), [("INSERT", [(5, 1)]), ("INSERT", [(30_000, 1)]), ("DELETE", [(7, 1)])])
+    assert found == {0: False, 1: True, 2: False}
+    assert shuffled and max(shuffled) < 100
