@@ -405,17 +405,21 @@ def back_out_user(spark: SparkSession, source_dir: str, username: str = "ops_adm
                   store: str | None = None) -> DataFrame:
     """Undo one user's change statements as if they had never been submitted, and keep everyone else's.
 
-    All statements are applied once with and once without the user's; a statement may fare differently in the two. The
-    events without them are stored, and the dates on which the two results differ are summarised anew. Returns the
-    events that differ: restored, removed or reverted.
+    All statements are judged once with and once without the user's; a statement may fare differently in the two. The
+    events without them are stored; with them, only events that a statement changes are worked out. The dates on which
+    the two results differ are summarised anew. Returns the events that differ: restored, removed or reverted.
     """
     t = _store(spark, source_dir, store, "back_out_user")
-    with_all = Store(spark, run_folder(spark, "all_statements"), source_dir)
+    source = Store(spark, run_folder(spark, "all_statements"), source_dir)
     mine = t.event_change.where(F.lower("username") == username.lower()).select("statement_id").distinct()
-    touched = [ids for ids in (changes.apply_statements(with_all), changes.apply_statements(t, t.event_change.join(mine, "statement_id", "left_anti")))
-               if ids is not None]
+    judged = changes.judge_statements(source)
+    kept = changes.apply_statements(t, t.event_change.join(mine, "statement_id", "left_anti"))
+    touched = ([judged[2]] if judged else []) + ([kept] if kept is not None else [])
     ids = reduce(DataFrame.unionByName, touched).distinct() if touched else t.extraction_event.select("event_id").where("false")
-    differing = stage(changes.differing_events(with_all.extraction_event, t.extraction_event, ids), "backed-out-events")
+    with_all = changes.named_events(source.extraction_event, ids)
+    if judged:
+        with_all = control.applied_events(with_all, judged[1])
+    differing = stage(changes.differing_events(with_all, t.extraction_event, ids), "backed-out-events")
     changes.summarise_dates(t, changes.changed_dates(differing), as_of)
     t.publish()
     outcome = F.when(F.col("old").isNull(), "RESTORED").when(F.col("new").isNull(), "REMOVED").otherwise("REVERTED")

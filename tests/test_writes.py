@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oreline.plans import expected_sql, queries
+from oreline.sources.store import Store
 from oreline.sources.tables import Tables
 from tests.compare import assert_same, duck, rows_of
 
@@ -106,3 +107,11 @@ def test_initial_load_sets_whole_rows_aside(spark, data_dir, tmp_path, folder_na
     for name, key in [("extraction_event", "event_id"), ("lab_sample", "sample_id")]:
         loaded, aside = ({r[0] for r in t.select(key).collect()} for t in (out.read(name), out.read(f"{name}_set_aside")))
         assert loaded | aside == {r[0] for r in raw.read(name).select(key).collect()} and not loaded & aside
+
+
+def test_backing_out_a_user_rewrites_the_events_once(spark, data_dir, monkeypatch):
+    written = []
+    replace = Store.replace_days
+    monkeypatch.setattr(Store, "replace_days", lambda self, name, *args: (written.append(name), replace(self, name, *args))[1])
+    assert queries.back_out_user(spark, f"{data_dir}/sf0.01").count() > 0
+    assert written.count("extraction_event") == 1
