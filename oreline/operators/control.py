@@ -69,11 +69,15 @@ def _change_rows(changes: DataFrame, events: DataFrame, samples: DataFrame, site
     rows = flag_known(rows, "site_id", sites, "site_id", "site_known")
     rows = flag_known(rows, "equip_id", equipment, "equip_id", "equip_known")
     rows = flag_known(rows, "crew_id", crew, "crew_id", "crew_known")
-    # Most stored ids are named by no statement. A bit set leaves them out before the shuffle; the few it lets through match no row.
+    # Most stored ids are named by no statement. A bit set leaves them out before the shuffle, which few others pass.
     named = changes.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    stored = (events.select("event_id", F.lit(True).alias("base_exists"), F.lit(False).alias("has_samples"))
-              .unionByName(samples.select("event_id", F.lit(False).alias("base_exists"), F.lit(True).alias("has_samples"))))
-    stored = spread_keys("extraction_event", may_have_id(stored, named, "likely").where("likely").drop("likely"), ["event_id"])
+
+    def likely(table: DataFrame, exists: bool) -> DataFrame:
+        found = may_have_id(table.select("event_id"), named, "likely").where("likely")
+        return found.select("event_id", F.lit(exists).alias("base_exists"), F.lit(not exists).alias("has_samples"))
+
+    stored = likely(events, True).unionByName(likely(samples, False)).join(named.hint("shuffle_hash"), "event_id", "left_semi")
+    stored = spread_keys("extraction_event", stored, ["event_id"])
     facts = stored.groupBy("event_id").agg(F.max("base_exists").alias("base_exists"), F.max("has_samples").alias("has_samples"))
     rows = (rows.join(facts, "event_id", "left")
             .withColumn("base_exists", F.coalesce("base_exists", F.lit(False)))
