@@ -98,6 +98,19 @@ def test_byte_bpe_equals_the_tokenizer_and_decodes(docs, expected):
     assert all(bytes(r.bytes).decode() == (TEXTS[r.doc_id] or "") for r in rows)
 
 
+def test_byte_bpe_numbers_pieces_alike_at_both_ends_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BATCH_BYTES", 40)
+    texts = ["orezzle drillux orezzle", "drillux zinqor zinqor", "", "orezzle tailingo drillux", "zinqor tailingo orezzle"] * 3  # made-up words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    with open(vocabulary_path(), encoding="utf-8") as f:
+        tokenizer = Encoder(f.read()).tokenizer
+    for common, remembered in ((0, 1000), (0, 3), (1000, 1000)):
+        monkeypatch.setattr(byte_bpe, "COMMON", common)
+        monkeypatch.setattr(byte_bpe, "REMEMBERED", remembered)
+        got = {r.doc_id: r.ids for r in byte_bpe.encode(docs, vocabulary_path("byte_bpe_50k.tiktoken")).collect()}
+        assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 PAGE = """<html><head><title>No</title></head><body class="home menu"><header><h1>Site</h1></header>
 <div id=cookie-notice>We use cookies, many of them &amp; more.</div><main><article><h2>A &lt;title&gt;</h2><p>Text with a
  <a href=x>link</a>, and   more.<p>Yes.<ul><li>one</ul><aside>Related things</aside><form><label>Mail</label></form></article>
