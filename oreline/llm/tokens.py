@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 
 import numpy as np
 from pyspark import Broadcast
@@ -17,8 +18,8 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Unicode's White_Space characters; Python's own class has four control characters more.
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(rf" ?[{_LETTERS}]+(?=[{_SPACES}!-@\[-`{{-~]|\Z)| ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]")
-#: Pieces remembered by a Python worker; beyond it the memory starts anew, which costs time only.
-_REMEMBERED = 700_000
+#: Pieces after which a Python worker starts a new memory and keeps the last one beside it; smaller ones cost time only.
+_REMEMBERED = 250_000
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -41,18 +42,25 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.seen: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; a null text counts as empty."""
         pieces = [_PIECES.findall(t) if t else [] for t in texts]
         if len(self.seen) > _REMEMBERED:
-            self.seen = {}
-        seen = self.seen
-        new = [p for p in {p for ps in pieces for p in ps} if p not in seen]
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
+            self.before, self.seen = self.seen, {}
+        seen, before, model, others = self.seen, self.before, self.tokenizer.model, []
+        for p in set().union(*pieces).difference(seen):
+            if p in before:
+                seen[p] = before[p]
+            elif p.isascii() and p.lstrip(" ").isalpha():  # one word to the splitter too: only the model is left to apply
+                seen[p] = array("I", [t.id for t in model.tokenize(p.replace(" ", "Ġ"))]).tobytes()
+            else:
+                others.append(p)
+        for at in range(0, len(others), 5000):
+            part = others[at:at + 5000]
             for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                seen[p] = np.array(e.ids, "<u4").tobytes()
+                seen[p] = array("I", e.ids).tobytes()
         return [np.frombuffer(b"".join(map(seen.__getitem__, ps)), "<u4") for ps in pieces]
 
 

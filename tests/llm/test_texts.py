@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oreline.llm import byte_bpe, html_text, packing, token_files
+from oreline.llm import byte_bpe, html_text, packing, token_files, tokens
 from oreline.llm.fingerprints import fingerprint, likeness
 from oreline.llm.tokens import Encoder, vocabulary_path
 
@@ -63,6 +63,26 @@ def test_open_windows_are_joined_when_there_are_too_many():
     assert sum(len(p[3]) for w in windows for p in w) == sum(map(len, docs))
 
 
+def test_single_words_go_straight_to_the_model(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED", 4)
+    with open(vocabulary_path(), encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    whole, split = encoder.tokenizer, []
+
+    class Watched:
+        model = whole.model
+
+        def encode_batch_fast(self, texts, **options):
+            split.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    texts = ["Ores and  more ores", "it's naïve, and so on", None, "ores  ", "and 12 more Ġ"] * 2
+    for text in texts:  # the memory starts anew several times
+        assert encoder.encode([text])[0].tolist() == whole.encode(text or "", add_special_tokens=False).ids
+    assert " naïve" in split and not {"Ores", " ores", " and", " more"} & set(split)
+
+
 def test_token_files_round_trip_and_single_documents(spark, docs, expected, tmp_path):
     folder = str(tmp_path / "tokens")
     token_files.write_token_files(docs, folder, vocabulary_path())
