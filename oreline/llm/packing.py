@@ -22,6 +22,8 @@ from oreline.llm.tokens import encoder, share_vocabulary
 LENGTH = 2048
 #: Open windows kept in memory by a task; with more, they are joined into full ones at once.
 MAX_OPEN = 2000
+#: Text encoded at a time by a task; its pieces take some twenty times as much memory.
+AT_ONCE = 1 << 20
 SCHEMA = ("{id} {type}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
           "`offset` bigint, ids binary")
 
@@ -59,7 +61,7 @@ class SumOfSquares:
                 window = self.windows[level].pop()
                 self.count[level] -= 1
                 self.open -= 1
-            window.append((doc_id, at, total, ids[at:]))
+            window.append((doc_id, at, total, ids[at:].copy()))  # a view would keep the whole document in memory
             if level + size == self.length:
                 full.append(window)
             else:
@@ -132,7 +134,7 @@ def pack(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_colum
         names = [id_column, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", AT_ONCE):
                 full = []
                 texts = part.column("text").to_pylist()
                 for doc_id, ids in zip(part.column("id").to_pylist(), encode(texts)):

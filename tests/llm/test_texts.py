@@ -63,6 +63,13 @@ def test_open_windows_are_joined_when_there_are_too_many():
     assert sum(len(p[3]) for w in windows for p in w) == sum(map(len, docs))
 
 
+def test_an_open_window_keeps_no_whole_document():
+    packer = packing.SumOfSquares(64)
+    packer.place(1, np.zeros(64 * 1000 + 5, np.uint32))
+    ((kept,),) = packer.windows[5]
+    assert kept[1] == 64_000 and len(kept[3]) == 5 and kept[3].base is None
+
+
 def test_single_words_go_straight_to_the_model(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED", 4)
     with open(vocabulary_path(), encoding="utf-8") as f:
