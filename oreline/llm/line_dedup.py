@@ -2,8 +2,8 @@
 
 A line is the set of its words. Two lines match where the Jaccard similarity of their sets reaches a
 threshold. Words are ordered from rare to frequent, so that matching sets must share a word among their
-first few; the lengths of the sets, the places of the shared word and a sketch of the words rule out most
-other pairs, and the remaining ones are compared word by word. Equal sets are joined as one.
+first few; the lengths of the sets and two sketches of their words rule out nearly all other pairs, and the
+remaining ones are compared word by word. Equal sets are joined as one.
 
 Everything here is a Spark expression; no row leaves the JVM.
 """
@@ -46,10 +46,10 @@ def rarity(docs: DataFrame, text: str) -> Column:
 
 
 def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int) -> DataFrame:
-    """Lines with at least one word: document, line number, hash, set signature, size, sketch and prefix.
+    """Lines with at least one word: document, line number, hash, set signature, size, sketches and prefix.
 
-    The sketch holds for each of 64 groups of words whether the line has an odd number of them, so that two
-    sketches never differ in more bits than their lines in words.
+    The sketches hold for each of 128 groups of words whether the line has an odd number of them, so that those of
+    two lines never differ in more bits than the lines in words. One of 64 bits would tell lines of 100 words hardly apart.
     """
     ranks = rarity(docs, text)
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
@@ -61,8 +61,13 @@ def describe_lines(docs: DataFrame, id_column: str, text: str, percent: int) ->
 
     lines = lines.withColumn("words", F.sort_array(F.flatten(F.transform(F.array(ranks), keys)))).withColumn("size", F.size("words"))
     prefix = F.expr(f"slice(words, 1, size - cast((size * {percent} + 99) DIV 100 AS int) + 1)")
-    sketch = F.aggregate("words", F.lit(0).cast("bigint"), lambda a, w: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63).cast("int"))))
-    return lines.select("doc", "n", "line", F.xxhash64("words").alias("same"), "size", sketch.alias("sketch"),
+
+    def sketch(half: int) -> Column:
+        """The groups of the words whose seventh bit is ``half``."""
+        bit = lambda w: F.call_function("shiftleft", F.shiftright(w, 6).bitwiseXOR(1 - half).bitwiseAND(1), w.bitwiseAND(63).cast("int"))
+        return F.aggregate("words", F.lit(0).cast("bigint"), lambda a, w: a.bitwiseXOR(bit(w)))
+
+    return lines.select("doc", "n", "line", F.xxhash64("words").alias("same"), "size", sketch(0).alias("sketch"), sketch(1).alias("other"),
                         F.transform(prefix, lambda w: F.hash(w)).alias("prefix"))
 
 
@@ -72,28 +77,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def candidates(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
-    """A row for each word that two prefixes share, unless sizes or sketches rule the pair out.
+    """A row for each word that two prefixes share, with the sketches' ``distance``, unless sizes or sketches rule the pair out.
 
-    It has the sketches' ``distance``, both ``sizes`` added and the ``larger``, and the words ``left`` from the shared one on.
+    A set with a negative size is one that needs no earlier match any more.
     """
     a, b = earlier.alias("a"), later.alias("b")
-    sizes, distance = F.col("a.size") + F.col("b.size"), F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
-    near = ((F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-            & (distance * (100 + percent) <= sizes * (100 - percent)))
-    return a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id")) & near).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b"), distance.alias("distance"), sizes.alias("sizes"),
-        F.greatest("a.size", "b.size").alias("larger"), F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")).alias("left"))
-
-
-def possible_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs that the places and the number of the words shared by their whole prefixes leave possible.
-
-    No word before the first shared one matches. Of the set whose prefix ends first in the order of words, all words of
-    the prefix that match are shared ones, so that only the words behind it can add to their number.
-    """
-    pairs = shared.groupBy("a", "b", "sizes", "larger").agg(F.count("*").alias("shared"), F.max("left").alias("left"))
-    behind = F.expr(f"cast((larger * {percent} + 99) DIV 100 AS int) - 1")
-    return pairs.where(F.least("left", F.col("shared") + behind) * (100 + percent) >= F.col("sizes") * percent).select("a", "b")
+    size, sought = F.abs("a.size"), F.col("b.size")
+    distance = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) + F.bit_count(F.col("a.other").bitwiseXOR(F.col("b.other")))
+    near = (size * 100 >= sought * percent) & (sought * 100 >= size * percent) & (distance * (100 + percent) <= (size + sought) * (100 - percent))
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id")) & near)
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), distance.alias("distance"))
 
 
 def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -126,7 +119,7 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
     spark = docs.sparkSession
     described = run_folder(spark, "described-lines")
     lines = store_step(describe_lines(docs, id_column, text, percent), described)
-    sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "prefix")).alias("first")).select("same", "first.*")
+    sets = lines.groupBy("same").agg(F.min(F.struct("doc", "n", "line", "size", "sketch", "other", "prefix")).alias("first")).select("same", "first.*")
     sets = stored(sets.orderBy("doc", "n", "line").withColumn("id", F.monotonically_increasing_id()), "word-sets")  # ids in the order of lines
     lines = stored(lines.select("doc", "n", "line", "same"), "lines")  # only distinct sets need their prefixes
     remove_step(spark, described)
@@ -134,14 +127,13 @@ def find_repeats(docs: DataFrame, id_column: str, text: str, percent: int = PERC
 
     pairable = sets.where(F.col("size") * (100 - percent) >= percent)
     last = F.slice("prefix", F.greatest(F.size("prefix") - LIKELY_WORDS + 1, F.lit(1)), F.lit(LIKELY_WORDS))
-    few = pairable.select("id", "size", "sketch", F.lit(0).alias("place"), F.explode(last).alias("word"))
-    firsts = few.groupBy("word", F.col("id") % LIKELY_SETS).agg(F.min(F.struct("id", "size", "sketch", "place")).alias("first")).select("word", "first.*")
+    few = pairable.select("id", "size", "sketch", "other", F.explode(last).alias("word"))
+    firsts = few.groupBy("word", F.col("id") % LIKELY_SETS).agg(F.min(F.struct("id", "size", "sketch", "other")).alias("first")).select("word", "first.*")
     likely = candidates(firsts, few, percent).groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
     matched = verify(stored(likely, "likely-pairs"), sets, texts, percent)
-    start = F.posexplode("prefix").alias("place", "word")
-    starts = pairable.select("id", "size", "sketch", start)
-    left = pairable.join(matched, F.col("id") == F.col("b"), "left_anti").select("id", "size", "sketch", start)
-    others = stored(possible_pairs(candidates(starts, left, percent), percent), "line-pairs")
+    size = F.when(F.col("b").isNull(), F.col("size")).otherwise(-F.col("size")).alias("size")
+    starts = pairable.join(matched, F.col("id") == F.col("b"), "left").select("id", size, "sketch", "other", F.explode("prefix").alias("word"))
+    others = stored(candidates(starts, starts, percent).select("a", "b").distinct(), "line-pairs")  # both sides are shuffled as one
     matched = matched.union(verify(others, sets, texts, percent)).select(F.col("b").alias("id"), F.lit(True).alias("matched"))
 
     first = sets.join(matched, "id", "left").select("same", F.struct("doc", "n", "line").alias("first"), "matched")

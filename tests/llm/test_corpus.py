@@ -57,6 +57,15 @@ def test_short_lines_go_too(spark):
     assert {r.doc_id: r.removed_lines for r in got.collect()} == {1: [], 2: [0, 1, 4]}
 
 
+def test_long_lines_without_likeness_are_not_compared(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.sample(WORDS, min(150, len(set(WORDS)))))) for i in range(60)]
+    lines = line_dedup.describe_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id", "text", 80)
+    starts = lines.withColumnRenamed("doc", "id").withColumn("place", F.lit(0)).withColumn("word", F.explode("prefix")).cache()
+    assert starts.groupBy("word").count().where("count > 1").count() > 50
+    assert line_dedup.candidates(starts, starts, 80).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b").collect()
